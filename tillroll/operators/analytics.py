@@ -121,12 +121,13 @@ def monthly_sales(sales: DataFrame, time_column: str = "sold_at") -> DataFrame:
         "category", "region", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
     )
     keys = ["category", "region", "month"]
+    filled = totals.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("sales").alias("__sales"))
     condition = None
     for key in keys:
-        part = months[key].eqNullSafe(totals[key])
+        part = months[key].eqNullSafe(filled[f"__{key}"])
         condition = part if condition is None else condition & part
-    return months.join(totals, condition, "left").select(
-        months["category"], months["region"], months["month"], F.coalesce(totals["sales"], F.lit(0.0)).alias("sales")
+    return months.join(filled, condition, "left").select(
+        "category", "region", "month", F.coalesce(F.col("__sales"), F.lit(0.0)).alias("sales")
     )
 
 
