@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.reports import matrix_labels
-from tillroll.session import shared_work_dir
+from tillroll.session import materialize
 
 # Scale factor that makes the median absolute deviation estimate a standard
 # deviation for normally distributed values.
@@ -77,8 +77,7 @@ def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     Output: product id, segment, units sold, revenue, mean margin and the
     number of lines.
     """
-    shared_work_dir(sales.sparkSession)
-    profile = product_profiles(sales).checkpoint(eager=True)
+    profile = materialize(product_profiles(sales), "product-profiles")
     shares = [c for c in profile.columns if c.startswith("share__")]
     features = profile.withColumns(
         {

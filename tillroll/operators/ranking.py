@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import shared_work_dir
+from tillroll.session import materialize
 
 # Offsets tables up to this many rows are broadcast; larger ones are joined by
 # a shuffle on (slice, group).
@@ -50,19 +50,18 @@ def number_rows(
     fully determined. Null group values form a group of their own.
 
     The rows are range-partitioned on (group, order) and sorted inside each
-    slice; the slice index and the position in the slice are written to a
-    reliable checkpoint so that the numbers survive lost executors and
-    re-execution. A small table of per-(slice, group) counts gives each
+    slice; the slice index and the position in the slice are written once
+    to a table in the shared work folder, so the numbers survive lost
+    executors and re-execution. A small table of per-(slice, group) counts gives each
     slice the number of the group's rows that precede it.
     """
-    shared_work_dir(df.sparkSession)
     spec = [F.col(c).asc_nulls_last() for c in partition_by] + list(order)
-    sliced = (
+    sliced = materialize(
         df.repartitionByRange(*spec)
         .sortWithinPartitions(*spec)
         .withColumn("__slice", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .withColumn("__pos", F.monotonically_increasing_id()),
+        "numbered-slices",
     )
     group_alias = [f"__g{i}" for i in range(len(partition_by))]
     counts = sliced.groupBy(

@@ -3,20 +3,18 @@
 Charts follow spreadsheet conventions rather than SQL ones: null and NaN are
 both "missing" and sort after every number in either direction, a missing
 cell of the matrix is 0, and rows without a label are left out of the matrix.
-Positions are assigned with :func:`tillroll.operators.ranking.number_rows`,
-so no report ever gathers its rows into a single task.
+A chart has one bar per label, so its table is as small as the number of
+distinct labels; positions are numbered by one window over that table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ranking import number_rows
-
 
 def _missing_last(value: str, descending: bool) -> list[Column]:
     """Order on a double measure with null and NaN after every number."""
@@ -40,9 +38,14 @@ def margin_by_category(summary: DataFrame) -> DataFrame:
 
 
 def with_position(df: DataFrame, order: Sequence[Column], columns: Sequence[str]) -> DataFrame:
-    """Number rows 1, 2, ... in ``order`` as ``position`` and put it first."""
-    numbered = number_rows(df, order, name="position")
-    return numbered.select(F.col("position").cast(T.LongType()).alias("position"), *columns)
+    """Number the rows of a chart table 1, 2, ... in ``order`` as ``position``, put first.
+
+    The table holds one row per label, so a single ordered window is the
+    cheapest plan; tables that grow with the data use
+    :func:`tillroll.operators.ranking.number_rows` instead.
+    """
+    position = F.row_number().over(Window.orderBy(*order)).cast(T.LongType())
+    return df.select(position.alias("position"), *columns)
 
 
 def category_sales_report(category_sales: DataFrame) -> DataFrame:

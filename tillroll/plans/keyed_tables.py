@@ -19,7 +19,7 @@ from tillroll.schema import (
     REGION_QUANTITY_DATASET,
     TOP_PRODUCTS_KEYS,
 )
-from tillroll.session import new_run_dir
+from tillroll.session import materialize, new_run_dir
 from tillroll.sinks import keyed
 from tillroll.sinks.datasets import published_table, publish_datasets
 
@@ -77,7 +77,7 @@ def stale_top_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the four chart datasets of the typed feed into a fresh folder; one row per dataset written."""
     output = new_run_dir(spark, "report_datasets")
-    summary = category_region_summary(spark, tables_dir).checkpoint(eager=True)
+    summary = materialize(category_region_summary(spark, tables_dir), "export-summary")
     datasets = {
         CATEGORY_SALES_DATASET: reports.category_sales_report(summaries.sales_by_category(summary)),
         CATEGORY_MARGIN_DATASET: reports.category_margin_report(reports.margin_by_category(summary)),

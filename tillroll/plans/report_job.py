@@ -14,10 +14,11 @@ are only read, so a run that stops part way leaves them intact and a rerun
 produces exactly what one clean run would. One output failing is reported in
 the status table and does not stop the others.
 
-The sales rows are scanned twice: once for the category-region summary,
-from which every chart dataset is derived, and once for the product totals.
-Both aggregates are small, so they are checkpointed to the shared work
-folder and the later steps read them instead of the sales.
+The sales rows are scanned once: a single grouping-sets aggregate yields
+the category-region summary, from which every chart dataset is derived,
+and the product totals behind the top products. The aggregate is small, so
+it is written once to the shared work folder and every later step reads it
+instead of the sales.
 """
 
 from __future__ import annotations
@@ -43,7 +44,6 @@ from tillroll.operators.reports import (
     sales_matrix,
 )
 from tillroll.operators.summaries import (
-    product_totals_by_region,
     region_category_from_summary,
     region_summary_from_summary,
     sales_by_category,
@@ -56,7 +56,7 @@ from tillroll.schema import (
     SUMMARY_TABLE,
     TOP_PRODUCTS_TABLE,
 )
-from tillroll.session import shared_work_dir
+from tillroll.session import materialize, shared_work_dir
 from tillroll.sinks.datasets import publish_dataset
 from tillroll.sinks.keyed import upsert_summary, upsert_top_products
 from tillroll.sources.readers import scan_with_fallback
@@ -109,11 +109,60 @@ class ReportRun:
     locations: dict[str, str] = field(default_factory=dict)
 
 
+class _StepClock:
+    """Logs how long each step of a run took."""
+
+    def __init__(self) -> None:
+        self.last = time.perf_counter()
+
+    def done(self, step: str) -> None:
+        now = time.perf_counter()
+        log.info("report step %s took %.2fs", step, now - self.last)
+        self.last = now
+
+
 def _failure(exc: Exception) -> str:
     first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
     return f"failed: {type(exc).__name__}: {first_line}"[:500]
 
 
+def _scan_once(sales: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The category-region summary, the product totals and the input row count from one scan.
+
+    One ``GROUPING SETS`` aggregate computes both groupings: every task
+    aggregates its rows for both before the shuffle, so the source is read
+    and parsed once. The small result is written once to the shared work
+    folder and split by grouping id.
+    """
+    both = sales.groupingSets(
+        [["category", "region"], ["region", "product_id", "product_name"]],
+        "category",
+        "region",
+        "product_id",
+        "product_name",
+    ).agg(
+        F.sum("total_amount").alias("total_sales"),
+        F.avg("profit_margin").alias("avg_profit_margin"),
+        F.sum("quantity").alias("total_quantity"),
+        F.count(F.lit(1)).alias("rows"),
+        F.grouping_id().alias("grouping"),
+    )
+    stored = materialize(both, "run-aggregates")
+    by_category = F.col("grouping") == F.lit(3)
+    summary = stored.where(by_category).select(
+        "category", "region", "total_sales", "avg_profit_margin", "total_quantity"
+    )
+    totals = stored.where(~by_category).select(
+        "region",
+        "product_id",
+        "product_name",
+        F.col("total_quantity").alias("units_sold"),
+        F.col("total_sales").alias("total_revenue"),
+    )
+    input_rows = stored.where(by_category).agg(F.coalesce(F.sum("rows"), F.lit(0))).first()[0]
+    return summary, totals, int(input_rows)
+
+
 def run_sales_report(
     spark: SparkSession,
     source: SalesSource,
@@ -128,32 +177,29 @@ def run_sales_report(
     there (for the keyed tables, the distinct keys of this run's batch).
     """
     previous = previous or StoredTables()
+    clock = _StepClock()
     shared_work_dir(spark)
     raw, reader = scan_with_fallback(spark, source.table, source.csv_paths, source.database)
     sales = normalize_sales(raw)
     run_dir = f"{output_root.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    counted = (
-        sales.groupBy("category", "region")
-        .agg(
-            F.sum("total_amount").alias("total_sales"),
-            F.avg("profit_margin").alias("avg_profit_margin"),
-            F.sum("quantity").alias("total_quantity"),
-            F.count(F.lit(1)).alias("__rows"),
-        )
-        .checkpoint(eager=True)
-    )
-    summary = counted.drop("__rows")
-    top = top_products(product_totals_by_region(sales), k).checkpoint(eager=True)
+    summary, totals, input_rows = _scan_once(sales)
+    clock.done("aggregate sales")
+    top = materialize(top_products(totals, k), "run-top-products")
+    clock.done("top products")
     region_summary = region_summary_from_summary(summary)
 
+    summary_rows, region_rows = summary.agg(
+        F.count(F.lit(1)), F.count_distinct("region") + F.max(F.col("region").isNull().cast("int"))
+    ).first()
     row_counts = {
-        "input": int(counted.agg(F.coalesce(F.sum("__rows"), F.lit(0))).first()[0]),
-        "summary_by_category_region": summary.count(),
-        "summary_by_region": region_summary.count(),
+        "input": input_rows,
+        "summary_by_category_region": int(summary_rows),
+        "summary_by_region": int(region_rows or 0),
         "top5": top.count(),
     }
     log.info("report run %s read %s rows with %s: %s", run_dir, row_counts["input"], reader, row_counts)
+    clock.done("row counts")
 
     statuses: list[tuple[str, str, int]] = []
     locations: dict[str, str] = {}
@@ -164,6 +210,7 @@ def run_sales_report(
             write(location)
             statuses.append((name, "ok", batch.count()))
             locations[name] = location
+            clock.done(name)
         except Exception as exc:  # one failed output must not stop the others
             log.exception("output %s failed", name)
             statuses.append((name, _failure(exc), 0))
@@ -183,6 +230,7 @@ def run_sales_report(
             statuses.append((name, "ok" if published.location else "skipped: no rows", published.row_count))
             if published.location:
                 locations[name] = published.location
+            clock.done(name)
         except Exception as exc:  # one failed output must not stop the others
             log.exception("dataset %s failed", name)
             statuses.append((name, _failure(exc), 0))

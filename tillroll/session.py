@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +39,18 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
+
+    Later steps read the written table instead of recomputing ``df``, and
+    the lineage is cut: a lost executor costs a re-read, not a re-run of
+    the plan that produced it.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def local_session(cores: int = 4, shuffle_partitions: int = 8, app_name: str = "tillroll") -> SparkSession:
     """A local session for development runs: UTC, adaptive execution, no web UI."""
     return (
