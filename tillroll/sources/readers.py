@@ -18,6 +18,11 @@ log = logging.getLogger(__name__)
 # values that need them and doubled inside them.
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "multiLine": "false"}
 
+# Read options that keep a quoted empty field ("") as an empty string and
+# only an unquoted empty field as null. The null marker is a control
+# character that does not occur in exported text.
+KEEP_EMPTY_STRINGS = {"nullValue": "\u0000", "emptyValue": ""}
+
 
 class NoSourceError(RuntimeError):
     """None of the configured sales sources could be opened."""
@@ -35,13 +40,17 @@ def scan_catalog_table(spark: SparkSession, table: str, database: str | None = N
     return df
 
 
-def scan_csv_strings(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
+def scan_csv_strings(
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", keep_empty_strings: bool = False
+) -> DataFrame:
     """Headed CSV under ``paths`` with every column read as text.
 
-    Leading zeros, white space and accents are kept; empty fields read as
-    null. No inference pass runs over the data.
+    Leading zeros, white space and accents are kept. Empty fields read as
+    null; with ``keep_empty_strings`` a quoted empty field (``""``) reads as
+    an empty string instead. No inference pass runs over the data.
     """
-    df = spark.read.options(**{**CSV_OPTIONS, "sep": sep}).option("inferSchema", "false").csv(_paths(paths))
+    options = {**CSV_OPTIONS, "sep": sep, **(KEEP_EMPTY_STRINGS if keep_empty_strings else {})}
+    df = spark.read.options(**options).option("inferSchema", "false").csv(_paths(paths))
     df.schema
     return df
 

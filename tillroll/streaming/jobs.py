@@ -27,10 +27,9 @@ from tillroll.operators.export import summary_batch
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import top_products
 from tillroll.operators.summaries import product_totals_by_region, summary_by_category_region
-from tillroll.schema import SALE_ROWS_SCHEMA, SUMMARY_KEYS, TEXT_FEED_SCHEMA
+from tillroll.schema import SALE_ROWS_SCHEMA, STORED_SUMMARY_SCHEMA, SUMMARY_KEYS, TEXT_FEED_SCHEMA
 from tillroll.sinks.keyed import merge_by_key, read_stored
-from tillroll.schema import STORED_SUMMARY_SCHEMA
-from tillroll.sources.readers import CSV_OPTIONS
+from tillroll.sources.readers import CSV_OPTIONS, KEEP_EMPTY_STRINGS
 
 BATCH_ID = "batch_id"
 
@@ -41,6 +40,7 @@ def sales_file_stream(
     schema: T.StructType = SALE_ROWS_SCHEMA,
     files_per_trigger: int | None = None,
     file_format: str = "parquet",
+    keep_empty_strings: bool = True,
 ) -> DataFrame:
     """A stream of the sales rows in files landing under ``source`` (a folder or glob).
 
@@ -51,7 +51,8 @@ def sales_file_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     if file_format == "csv":
-        return reader.options(**CSV_OPTIONS).csv(source)
+        options = {**CSV_OPTIONS, **(KEEP_EMPTY_STRINGS if keep_empty_strings else {})}
+        return reader.options(**options).csv(source)
     return reader.format(file_format).load(source)
 
 
@@ -179,7 +180,8 @@ def start_text_feed_ingest(
 ) -> StreamingQuery:
     """Append the canonical rows of every CSV export landing under ``landing`` to ``output_dir``.
 
-    Files are read with a fixed all-text schema. The file source's log in
+    Files are read with a fixed all-text schema; a quoted empty field stays
+    an empty string, so empty labels keep their own groups. The file source's log in
     the checkpoint and the file sink's log in ``output_dir`` make each
     landed file count exactly once across stops and restarts.
     """
