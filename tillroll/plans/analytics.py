@@ -27,3 +27,8 @@ def category_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def anomalous_sale_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales lines with unusual amount, units or margin for their product and region."""
     return analytics.anomalous_sales(_sales_with(spark, tables_dir, "sale_id", "sold_at"))
+
+
+def monthly_category_region_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales per category, region and month of sale time, months without sales filled with 0."""
+    return analytics.monthly_sales(_sales_with(spark, tables_dir, "sold_at"))
