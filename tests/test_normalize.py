@@ -121,3 +121,19 @@ def test_column_sources(spark):
         "quantity": "quantity_sold",
         "profit_margin": "profit",
     }
+
+
+def test_repeated_rows_null_position_and_nan(spark):
+    from tillroll.operators.validation import repeated_rows
+
+    rows = [
+        (1, None, "x", float("nan")),
+        (1, None, "x", float("nan")),
+        (1, "x", None, float("nan")),
+        (2, "a", "b", 0.0),
+        (2, "a", "b", -0.0),
+        (3, "a", "b", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "sale_id long, p string, q string, v double")
+    got = sorted((r.sale_id, r.copies) for r in repeated_rows(df, report=("sale_id",)).collect())
+    assert got == [(1, 2), (2, 2)]
