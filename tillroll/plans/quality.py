@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import approximate, summaries, validation
+from tillroll.operators.normalize import normalize_sales
 from tillroll.plans.typed_feed import SALES_TABLE, typed_sales
 from tillroll.sources.readers import read_table
 
@@ -47,3 +48,24 @@ def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 def approx_top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate five best-selling products per region from bounded-memory counters."""
     return approximate.approx_top_products(typed_sales(spark, tables_dir))
+
+
+def sale_id_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale ids of the typed feed that were delivered again with different values."""
+    return validation.sale_id_corrections(read_table(spark, tables_dir, SALES_TABLE))
+
+
+def late_arrivals_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per region: rows, rows without a sale time, rows ingested over a day after the sale, delays."""
+    return validation.late_arrivals(read_table(spark, tables_dir, SALES_TABLE))
+
+
+def latest_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed feed with one row per sale id: the last delivered version."""
+    return validation.latest_versions(read_table(spark, tables_dir, SALES_TABLE))
+
+
+def deduplicated_category_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category-region summary over the latest version of every sale, repeats and superseded rows left out."""
+    latest = validation.latest_versions(read_table(spark, tables_dir, SALES_TABLE))
+    return summaries.summary_by_category_region(normalize_sales(latest))
