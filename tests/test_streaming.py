@@ -115,3 +115,38 @@ def test_replayed_batches_do_not_double_count(spark, landing, tmp_path):
         q.awaitTermination()
     total = jobs.current_summary(spark, out).agg({"total_quantity": "sum"}).first()[0]
     assert total == sum(r[8] for r in _rows(0, 100))
+
+
+def test_hourly_sales_close_hours_and_drop_late_rows(spark, tmp_path):
+    # Invented sales in sale-time order, then one row far older than the lateness allowance.
+    folder = tmp_path / "landing"
+    in_order = [
+        (i, START + timedelta(minutes=20 * i), START + timedelta(minutes=20 * i + 1), "Books", ["North", "South"][i % 2],
+         "SKU-1", "Atlas", float(i), 1, 10.0)
+        for i in range(60)
+    ]
+    late = [(999, START, START + timedelta(hours=30), "Books", "North", "SKU-1", "Atlas", 1000.0, 1, 10.0)]
+    spark.createDataFrame(in_order[:30], SALE_ROWS_SCHEMA).coalesce(1).write.parquet(str(folder / "wave=00"))
+    out, checkpoint = str(tmp_path / "hourly"), str(tmp_path / "checkpoint")
+
+    def start():
+        stream = jobs.sales_file_stream(spark, f"{folder}/*/*.parquet", files_per_trigger=1)
+        return jobs.start_hourly_region_sales(stream, out, checkpoint, lateness="1 hour")
+
+    first = start()
+    first.awaitTermination()
+    spark.createDataFrame(in_order[30:], SALE_ROWS_SCHEMA).coalesce(1).write.parquet(str(folder / "wave=01"))
+    spark.createDataFrame(late, SALE_ROWS_SCHEMA).coalesce(1).write.parquet(str(folder / "wave=02"))
+    second = start()
+    second.awaitTermination()
+    written = {(r.region, r.hour_start): (r.total_sales, r.sales_lines) for r in spark.read.parquet(out).collect()}
+    brute = {}
+    for row in in_order:
+        hour = row[1].replace(minute=0, second=0, microsecond=0)
+        total, lines = brute.get((row[4], hour), (0.0, 0))
+        brute[(row[4], hour)] = (total + row[7], lines + 1)
+    last_closed = max(r[1] for r in in_order) - timedelta(hours=2)
+    for key, value in brute.items():
+        if key[1] < last_closed:
+            assert written[key] == value
+    assert all(value == brute[key] for key, value in written.items())
