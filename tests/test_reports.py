@@ -148,3 +148,23 @@ def test_bounded_rows(sales):
     order = [F.col(c).asc_nulls_last() for c in ("region", "product_id", "product_name")]
     preview = reports.bounded_rows(totals, n=3, columns=["region", "product_id"], order_by=order).collect()
     assert [tuple(r) for r in preview] == [("North", "P1"), ("North", "P2"), ("North", "P3")]
+
+
+def test_top_products_by_region_from_sales(sales):
+    from tillroll.operators.ranking import top_products_by_region
+
+    direct = sorted(map(tuple, top_products_by_region(sales, 2).collect()), key=str)
+    composed = sorted(map(tuple, top_products(summaries.product_totals_by_region(sales), 2).collect()), key=str)
+    assert direct == composed
+
+
+def test_export_report_tables_skips_empty(spark):
+    from tillroll.session import new_run_dir
+    from tillroll.sinks.datasets import export_report_tables
+
+    folder = new_run_dir(spark, "export")
+    written = export_report_tables(
+        {"some": spark.createDataFrame([(1,)], "a int"), "none": spark.createDataFrame([], "a int")}, folder
+    )
+    assert list(written) == ["some"] and written["some"].endswith("/some")
+    assert spark.read.parquet(written["some"]).count() == 1

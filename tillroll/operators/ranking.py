@@ -101,3 +101,12 @@ def rank_products(product_totals: DataFrame) -> DataFrame:
 def top_products(product_totals: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best-selling product totals per region with their rank."""
     return top_k_within(product_totals, product_order(), ("region",), k)
+
+
+def top_products_by_region(sales: DataFrame, k: int = 5) -> DataFrame:
+    """Product totals of canonical sales rows, then the ``k`` best sellers per region."""
+    totals = sales.groupBy("region", "product_id", "product_name").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.sum("total_amount").alias("total_revenue"),
+    )
+    return top_products(totals, k)

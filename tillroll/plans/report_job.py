@@ -56,7 +56,7 @@ from tillroll.schema import (
     SUMMARY_TABLE,
     TOP_PRODUCTS_TABLE,
 )
-from tillroll.session import materialize, shared_work_dir
+from tillroll.session import WorkTables, shared_work_dir
 from tillroll.sinks.datasets import publish_dataset
 from tillroll.sinks.keyed import upsert_summary, upsert_top_products
 from tillroll.sources.readers import scan_with_fallback
@@ -126,7 +126,7 @@ def _failure(exc: Exception) -> str:
     return f"failed: {type(exc).__name__}: {first_line}"[:500]
 
 
-def _scan_once(sales: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+def _scan_once(sales: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame, int]:
     """The category-region summary, the product totals and the input row count from one scan.
 
     One ``GROUPING SETS`` aggregate computes both groupings: every task
@@ -147,7 +147,7 @@ def _scan_once(sales: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         F.count(F.lit(1)).alias("rows"),
         F.grouping_id().alias("grouping"),
     )
-    stored = materialize(both, "run-aggregates")
+    stored = work.write(both, "run-aggregates")
     by_category = F.col("grouping") == F.lit(3)
     summary = stored.where(by_category).select(
         "category", "region", "total_sales", "avg_profit_margin", "total_quantity"
@@ -183,9 +183,24 @@ def run_sales_report(
     sales = normalize_sales(raw)
     run_dir = f"{output_root.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
-    summary, totals, input_rows = _scan_once(sales)
+    with WorkTables(spark) as work:
+        return _publish(spark, sales, reader, run_dir, previous, k, work, clock)
+
+
+def _publish(
+    spark: SparkSession,
+    sales: DataFrame,
+    reader: str,
+    run_dir: str,
+    previous: StoredTables,
+    k: int,
+    work: WorkTables,
+    clock: _StepClock,
+) -> ReportRun:
+    """Aggregate once, then write the six outputs; intermediates live in ``work``."""
+    summary, totals, input_rows = _scan_once(sales, work)
     clock.done("aggregate sales")
-    top = materialize(top_products(totals, k), "run-top-products")
+    top = work.write(top_products(totals, k), "run-top-products")
     clock.done("top products")
     region_summary = region_summary_from_summary(summary)
 

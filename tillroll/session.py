@@ -51,6 +51,35 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class WorkTables:
+    """Intermediate tables of one job, written to the shared work folder and removed when it ends.
+
+    Only the folders this object wrote are removed, and only on leaving the
+    ``with`` block, once nothing reads them any more.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = new_run_dir(self.spark, purpose)
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *exc_info) -> None:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+        self.paths.clear()
+
+
 def local_session(cores: int = 4, shuffle_partitions: int = 8, app_name: str = "tillroll") -> SparkSession:
     """A local session for development runs: UTC, adaptive execution, no web UI."""
     return (

@@ -85,3 +85,16 @@ def published_table(spark: SparkSession, results: list[Published]) -> DataFrame:
         raise RuntimeError("; ".join(f"{r.dataset}: {r.error}" for r in failed))
     rows = [(r.dataset, r.location, r.row_count) for r in results if r.location is not None]
     return spark.createDataFrame(rows, PUBLISHED_SCHEMA)
+
+
+def export_report_tables(reports: Mapping[str, DataFrame], output_dir: str) -> dict[str, str]:
+    """Publish chart datasets under ``output_dir``; returns where each non-empty one went.
+
+    Empty datasets are skipped; a dataset that fails raises after the others
+    have been written.
+    """
+    results = publish_datasets(reports, output_dir)
+    failed = [r for r in results if r.error is not None]
+    if failed:
+        raise RuntimeError("; ".join(f"{r.dataset}: {r.error}" for r in failed))
+    return {r.dataset: r.location for r in results if r.location is not None}
