@@ -24,9 +24,9 @@ from pyspark.sql import types as T
 
 from tillroll.session import materialize
 
-# Offsets tables up to this many rows are broadcast; larger ones are joined by
-# a shuffle on (slice, group).
-MAX_BROADCAST_OFFSET_ROWS = 2_000_000
+# Offsets tables up to this many rows (a few megabytes) are broadcast; larger
+# ones are joined by a shuffle on (slice, group).
+MAX_BROADCAST_OFFSET_ROWS = 100_000
 
 
 def product_order() -> list[Column]:
