@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from decimal import Decimal as D
 
 import pytest
 
@@ -150,3 +151,16 @@ def test_hourly_sales_close_hours_and_drop_late_rows(spark, tmp_path):
         if key[1] < last_closed:
             assert written[key] == value
     assert all(value == brute[key] for key, value in written.items())
+
+
+def test_stored_summary_keeps_one_row_per_key_after_a_replay(spark, tmp_path):
+    out = str(tmp_path / "out")
+    ddl = "category string, region string, total_sales decimal(38,18), avg_profit_margin decimal(38,18), total_quantity long, batch_id long"
+    # Invented tables: batch 1 written twice, the second time with a last-digit difference in one sum.
+    first = [("Books", "North", D("10"), D("1"), 3, 1), ("Toys", "UNKNOWN_REGION", D("5"), D("2"), 1, 1)]
+    second = [("Books", "North", D("10.000000000001"), D("1"), 3, 1), ("Toys", "UNKNOWN_REGION", D("5"), D("2"), 1, 1)]
+    older = [("Books", "North", D("7"), D("1"), 2, 0)]
+    for rows in (older, first, second):
+        spark.createDataFrame(rows, ddl).write.mode("append").partitionBy("batch_id").parquet(f"{out}/stored")
+    table = jobs.current_stored_summary(spark, out).collect()
+    assert sorted((r.category, r.region) for r in table) == [("Books", "North"), ("Toys", "UNKNOWN_REGION")]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.export import summary_batch
+from tillroll.operators.export import keep_one_per_key, summary_batch
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import top_products
 from tillroll.operators.summaries import product_totals_by_region, summary_by_category_region
@@ -164,10 +164,16 @@ def start_summary_upsert_stream(
 
 
 def current_stored_summary(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored summary table as written by the last finished micro-batch."""
+    """The stored summary table as written by the last finished micro-batch.
+
+    A micro-batch replayed after a stop may have written its table twice;
+    exactly one row per key is kept.
+    """
     versions = spark.read.parquet(f"{output_dir}/stored")
     last = versions.agg(F.max(BATCH_ID)).first()[0]
-    return versions.where(F.col(BATCH_ID) == last).drop(BATCH_ID).distinct()
+    table = versions.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)
+    preference = [F.col(c).desc_nulls_last() for c in ("total_sales", "avg_profit_margin", "total_quantity")]
+    return keep_one_per_key(table, SUMMARY_KEYS, preference)
 
 
 def start_text_feed_ingest(
