@@ -82,20 +82,19 @@ def sales_matrix(long_sales: DataFrame, categories: Sequence[str] | None = None)
     Rows without a region or category are dropped; a cell with no sales, or
     whose total is null or NaN, is 0. Regions ascend; the category columns
     follow ``categories`` or, by default, every label present in code-point
-    order. Labels that differ only in case stay separate columns, so each
-    cell is a conditional sum over the (small) long-form table rather than a
-    column reference resolved by name.
+    order. Labels that differ only in case stay separate columns: the pivot
+    compares values exactly and the zero fill goes by position, not by name.
     """
     labelled = long_sales.where(F.col("region").isNotNull() & F.col("category").isNotNull())
     labels = list(categories) if categories is not None else matrix_labels(labelled)
-    cell = F.nanvl(F.col("total_sales").cast(T.DoubleType()), F.lit(0.0))
-    cells = [
-        F.coalesce(F.sum(F.when(F.col("category") == F.lit(label), cell)), F.lit(0.0)).alias(label)
-        for label in labels
-    ]
-    if not cells:
-        return labelled.select("region").distinct().orderBy("region")
-    return labelled.groupBy("region").agg(*cells).orderBy(F.col("region").asc())
+    if not labels:
+        grid = labelled.select("region").distinct()
+    else:
+        cell = F.nanvl(F.col("total_sales").cast(T.DoubleType()), F.lit(0.0))
+        grid = labelled.groupBy("region").pivot("category", labels).agg(F.sum(cell)).na.fill(0.0)
+    # One row per region: the grid is as small as the region labels, so it is
+    # sorted in a single partition rather than range-partitioned.
+    return grid.coalesce(1).sortWithinPartitions(F.col("region").asc())
 
 
 def bounded_rows(

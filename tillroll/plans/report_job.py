@@ -14,6 +14,9 @@ are only read, so a run that stops part way leaves them intact and a rerun
 produces exactly what one clean run would. One output failing is reported in
 the status table and does not stop the others.
 
+Once the aggregates exist the outputs are independent, so their small
+jobs are submitted side by side and share the executors.
+
 The sales rows are scanned once: a single grouping-sets aggregate yields
 the category-region summary, from which every chart dataset is derived,
 and the product totals behind the top products. The aggregate is small, so
@@ -27,6 +30,7 @@ import logging
 import time
 import uuid
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -216,39 +220,58 @@ def _publish(
     log.info("report run %s read %s rows with %s: %s", run_dir, row_counts["input"], reader, row_counts)
     clock.done("row counts")
 
-    statuses: list[tuple[str, str, int]] = []
-    locations: dict[str, str] = {}
-
-    def keyed(name: str, write, batch: DataFrame) -> None:
+    def keyed(name: str, write, batch: DataFrame) -> tuple[str, int, str | None]:
         location = f"{run_dir}/{name}"
-        try:
-            write(location)
-            statuses.append((name, "ok", batch.count()))
-            locations[name] = location
-            clock.done(name)
-        except Exception as exc:  # one failed output must not stop the others
-            log.exception("output %s failed", name)
-            statuses.append((name, _failure(exc), 0))
+        write(location)
+        return "ok", batch.count(), location
 
-    keyed(SUMMARY_TABLE, lambda loc: upsert_summary(summary, loc, previous.summary), summary_batch(summary))
-    keyed(TOP_PRODUCTS_TABLE, lambda loc: upsert_top_products(top, loc, previous.top_products), top_products_batch(top))
+    def dataset(name: str, build) -> tuple[str, int, str | None]:
+        published = publish_dataset(name, build(), run_dir)
+        return ("ok" if published.location else "skipped: no rows"), published.row_count, published.location
 
-    datasets = {
-        CATEGORY_SALES_DATASET: lambda: category_sales_report(sales_by_category(summary)),
-        CATEGORY_MARGIN_DATASET: lambda: category_margin_report(margin_by_category(summary)),
-        REGION_QUANTITY_DATASET: lambda: region_quantity_report(region_summary),
-        HEATMAP_DATASET: lambda: sales_matrix(region_category_from_summary(summary)),
-    }
-    for name, build in datasets.items():
+    def attempt(name: str, step) -> tuple[str, int, str | None]:
         try:
-            published = publish_dataset(name, build(), run_dir)
-            statuses.append((name, "ok" if published.location else "skipped: no rows", published.row_count))
-            if published.location:
-                locations[name] = published.location
+            result = step()
             clock.done(name)
+            return result
         except Exception as exc:  # one failed output must not stop the others
-            log.exception("dataset %s failed", name)
-            statuses.append((name, _failure(exc), 0))
-
+            log.exception("output %s failed", name)
+            return _failure(exc), 0, None
+
+    independent = {
+        SUMMARY_TABLE: lambda: keyed(
+            SUMMARY_TABLE, lambda loc: upsert_summary(summary, loc, previous.summary), summary_batch(summary)
+        ),
+        TOP_PRODUCTS_TABLE: lambda: keyed(
+            TOP_PRODUCTS_TABLE,
+            lambda loc: upsert_top_products(top, loc, previous.top_products),
+            top_products_batch(top),
+        ),
+        CATEGORY_SALES_DATASET: lambda: dataset(
+            CATEGORY_SALES_DATASET, lambda: category_sales_report(sales_by_category(summary))
+        ),
+        CATEGORY_MARGIN_DATASET: lambda: dataset(
+            CATEGORY_MARGIN_DATASET, lambda: category_margin_report(margin_by_category(summary))
+        ),
+        REGION_QUANTITY_DATASET: lambda: dataset(REGION_QUANTITY_DATASET, lambda: region_quantity_report(region_summary)),
+    }
+    heatmap = attempt("heatmap labels", lambda: (sales_matrix(region_category_from_summary(summary)), 0, None))
+    matrix = heatmap[0] if not isinstance(heatmap[0], str) else None
+    # Labels differing only in case need case-sensitive names while written,
+    # a session-wide switch, so such a matrix is written on its own.
+    alone = matrix is not None and len({c.lower() for c in matrix.columns}) < len(matrix.columns)
+    if matrix is not None and not alone:
+        independent[HEATMAP_DATASET] = lambda: dataset(HEATMAP_DATASET, lambda: matrix)
+    # The outputs only read the small aggregates, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
+        futures = {name: pool.submit(attempt, name, step) for name, step in independent.items()}
+        results = {name: future.result() for name, future in futures.items()}
+    if matrix is None:
+        results[HEATMAP_DATASET] = heatmap
+    elif alone:
+        results[HEATMAP_DATASET] = attempt(HEATMAP_DATASET, lambda: dataset(HEATMAP_DATASET, lambda: matrix))
+
+    statuses = [(name, results[name][0], results[name][1]) for name in OUTPUTS]
+    locations = {name: results[name][2] for name in OUTPUTS if results[name][2] is not None}
     status = spark.createDataFrame(statuses, STATUS_SCHEMA)
     return ReportRun(run_dir, reader, status, row_counts, locations)

@@ -48,7 +48,12 @@ def publish_dataset(name: str, df: DataFrame, output_dir: str) -> Published:
     if df.isEmpty():
         return Published(name, None, 0)
     location = f"{output_dir.rstrip('/')}/{name}"
-    with case_sensitive_names(df.sparkSession):
+    folded = {c.lower() for c in df.columns}
+    if len(folded) < len(df.columns):
+        with case_sensitive_names(df.sparkSession):
+            df.write.mode("errorifexists").parquet(location)
+            rows = df.sparkSession.read.parquet(location).count()
+    else:
         df.write.mode("errorifexists").parquet(location)
         rows = df.sparkSession.read.parquet(location).count()
     return Published(name, location, rows)
