@@ -4,7 +4,7 @@
 * Amount quantiles per category: Greenwald-Khanna summaries
   (``percentile_approx``).
 * Best sellers per region: mergeable Misra-Gries summaries. Every task
-  keeps at most ``m`` weighted counters per region while it reads its rows,
+  keeps at most ``2m`` weighted counters per region while it reads its rows,
   so memory per task is bounded whatever the number of products; Spark then
   adds the summaries of all tasks by key. Each estimate undercounts a
   product's units by at most ``N / (m + 1)``, where ``N`` is the region's
@@ -76,7 +76,10 @@ def _misra_gries(counters: int):
             weights = batch.groupby(keys, sort=False)["quantity"].sum()
             kept = weights if kept is None else kept.add(weights, fill_value=0)
             sizes = kept.groupby(level=["region_label", "region_null"]).size()
-            if (sizes > counters).any():
+            # Cutting back only past twice the budget keeps the error bound
+            # (each cut lowers at least counters + 1 counters by the same
+            # amount) while cutting rarely; memory stays within 2 x counters.
+            if (sizes > 2 * counters).any():
                 kept = _decrement(kept, counters)
         if kept is not None and len(kept):
             out = kept.rename("units").reset_index()
