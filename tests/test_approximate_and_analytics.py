@@ -126,3 +126,23 @@ def test_segments_give_every_product_one_segment(sales):
     assert segments.count() == products
     assert segments.select("product_id").distinct().count() == products
     assert {r.segment for r in segments.select("segment").distinct().collect()} <= set(range(4))
+
+
+def test_segments_separate_clearly_different_products(spark):
+    # Invented catalogue: cheap high-volume products sold in the north, dear rare ones in the south.
+    rows = []
+    for p in range(12):
+        for line in range(20):
+            rows.append(("Books", "North", f"CHEAP{p}", "Cheap", 2.0 + (line % 3) * 0.1, 30 + line % 4, 10.0))
+    for p in range(12):
+        for line in range(3):
+            rows.append(("Garden", "South", f"DEAR{p}", "Dear", 900.0 + line, 1, 40.0))
+    df = spark.createDataFrame(
+        rows,
+        "category string, region string, product_id string, product_name string, "
+        "total_amount double, quantity long, profit_margin double",
+    )
+    segments = {r.product_id: r.segment for r in analytics.product_segments(df, k=2).collect()}
+    cheap = {segments[f"CHEAP{p}"] for p in range(12)}
+    dear = {segments[f"DEAR{p}"] for p in range(12)}
+    assert len(cheap) == 1 and len(dear) == 1 and cheap != dear

@@ -9,6 +9,7 @@ import pytest
 import tillroll.plans
 from tests.compare import assert_same_rows
 from tillroll.plans import feeds, keyed_tables, quality, typed_feed
+from tillroll.sinks.datasets import case_sensitive_names
 
 PLAN_MODULES = (typed_feed, feeds, keyed_tables, quality)
 SQL_FILES = sorted(Path(tillroll.plans.__file__).parent.glob("*.sql"))
@@ -32,3 +33,27 @@ def test_query_matches_reference_sql(spark, data_root, sql_file, scale):
 def test_every_reference_sql_has_a_query():
     for sql_file in SQL_FILES:
         assert callable(_query(sql_file.stem))
+
+
+def test_exported_datasets_round_trip(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    written = {r.dataset: r for r in keyed_tables.export_report_datasets(spark, tables).collect()}
+    assert set(written) == {
+        "total_sales_by_category",
+        "avg_profit_margin_by_category",
+        "total_quantity_by_region",
+        "heatmap_region_category",
+    }
+    folder = Path(tillroll.plans.__file__).parent
+    for dataset, sql_name in (
+        ("total_sales_by_category", "category_sales_report"),
+        ("avg_profit_margin_by_category", "category_margin_report"),
+        ("total_quantity_by_region", "region_quantity_report"),
+    ):
+        stored = spark.read.parquet(written[dataset].location)
+        assert stored.count() == written[dataset].row_count
+        assert_same_rows(stored, (folder / f"{sql_name}.sql").read_text(), tables)
+    with case_sensitive_names(spark):
+        heat = spark.read.parquet(written["heatmap_region_category"].location)
+        assert heat.count() == written["heatmap_region_category"].row_count
+        assert heat.columns[0] == "region"
