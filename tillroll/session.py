@@ -17,8 +17,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a laptop or a
-    test) is a fresh local folder created and set as the checkpoint folder.
+    every executor can reach; a cluster session without it is refused. Only
+    a local-mode session without it (a laptop or a test) gets a fresh local
+    folder, set as its checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,10 +28,15 @@ def shared_work_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None) or sc.getConf().get(CHECKPOINT_DIR_CONF, None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local"):
         local = tempfile.mkdtemp(prefix="tillroll-work-")
         log.warning("%s is not set; using local folder %s", CHECKPOINT_DIR_CONF, local)
         sc.setCheckpointDir(local)
+    else:
+        raise RuntimeError(
+            f"set {CHECKPOINT_DIR_CONF} to a folder every executor can reach; "
+            "intermediate tables cannot live on one machine's disk"
+        )
     return sc.getCheckpointDir().rstrip("/")
 
 
