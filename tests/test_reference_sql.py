@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 import tillroll.plans
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duckdb_rows
 from tillroll.plans import feeds, keyed_tables, quality, typed_feed
 from tillroll.sinks.datasets import case_sensitive_names
 
@@ -57,3 +57,25 @@ def test_exported_datasets_round_trip(spark, data_root):
         heat = spark.read.parquet(written["heatmap_region_category"].location)
         assert heat.count() == written["heatmap_region_category"].row_count
         assert heat.columns[0] == "region"
+
+
+def test_report_run_outputs_match_reference_sql(spark, data_root):
+    from tillroll.plans.report_job import SalesSource, StoredTables, run_sales_report
+    from tillroll.session import new_run_dir
+
+    tables = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{tables}/sale_rows.parquet").createOrReplaceTempView("report_run_sales")
+    previous = StoredTables(f"{tables}/summary_snapshot.parquet", f"{tables}/top_products_snapshot.parquet")
+    run = run_sales_report(spark, SalesSource(table="report_run_sales"), new_run_dir(spark, "runs"), previous)
+    folder = Path(tillroll.plans.__file__).parent
+    checks = {
+        "sales_summary": "upsert_category_region_summary",
+        "sales_top5_by_region": "upsert_top_products",
+        "total_sales_by_category": "category_sales_report",
+        "avg_profit_margin_by_category": "category_margin_report",
+        "total_quantity_by_region": "region_quantity_report",
+    }
+    for output, sql_name in checks.items():
+        assert_same_rows(spark.read.parquet(run.locations[output]), (folder / f"{sql_name}.sql").read_text(), tables)
+    counts = {r.output: r.row_count for r in run.status.collect()}
+    assert counts["total_sales_by_category"] == len(duckdb_rows((folder / "category_sales_report.sql").read_text(), tables)[1])
