@@ -16,8 +16,30 @@ Layout:
   keyed-table upserts and dataset exports.
 * ``plans`` - whole jobs and the named queries over a folder of tables.
 * ``streaming`` - the same reports kept current with Structured Streaming.
+
+The most used entry points are importable from here.
 """
 
+from tillroll.operators.normalize import normalize_sales
+from tillroll.operators.ranking import rank_products, top_products, top_products_by_region
+from tillroll.operators.summaries import (
+    product_totals_by_region,
+    summary_by_category_region,
+    summary_by_region,
+)
+from tillroll.plans.report_job import SalesSource, StoredTables, run_sales_report
 from tillroll.schema import CANONICAL_COLUMNS
 
-__all__ = ["CANONICAL_COLUMNS"]
+__all__ = [
+    "CANONICAL_COLUMNS",
+    "SalesSource",
+    "StoredTables",
+    "normalize_sales",
+    "product_totals_by_region",
+    "rank_products",
+    "run_sales_report",
+    "summary_by_category_region",
+    "summary_by_region",
+    "top_products",
+    "top_products_by_region",
+]
