@@ -69,3 +69,8 @@ def deduplicated_category_region_summary(spark: SparkSession, tables_dir: str) -
     """The category-region summary over the latest version of every sale, repeats and superseded rows left out."""
     latest = validation.latest_versions(read_table(spark, tables_dir, SALES_TABLE))
     return summaries.summary_by_category_region(normalize_sales(latest))
+
+
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and region labels of the typed feed spelt in several ways, with rows per spelling."""
+    return validation.label_variants(typed_sales(spark, tables_dir))
