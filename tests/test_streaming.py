@@ -164,3 +164,42 @@ def test_stored_summary_keeps_one_row_per_key_after_a_replay(spark, tmp_path):
         spark.createDataFrame(rows, ddl).write.mode("append").partitionBy("batch_id").parquet(f"{out}/stored")
     table = jobs.current_stored_summary(spark, out).collect()
     assert sorted((r.category, r.region) for r in table) == [("Books", "North"), ("Toys", "UNKNOWN_REGION")]
+
+
+def test_compaction_keeps_the_current_summary(spark, landing, tmp_path):
+    folder, land = landing
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def start():
+        stream = jobs.sales_file_stream(spark, f"{folder}/*/*.parquet", files_per_trigger=1)
+        return jobs.start_summary_stream(stream, out, checkpoint)
+
+    def summary_rows():
+        return sorted(
+            (
+                (r.category, r.region, r.total_quantity, None if r.total_sales is None or r.total_sales != r.total_sales else round(r.total_sales, 6))
+                for r in jobs.current_summary(spark, out).collect()
+            ),
+            key=repr,
+        )
+
+    def batch_rows():
+        expected = summary_by_category_region(normalize_sales(spark.read.parquet(f"{folder}/*/*.parquet")))
+        return sorted(
+            (
+                (r.category, r.region, r.total_quantity, None if r.total_sales is None or r.total_sales != r.total_sales else round(r.total_sales, 6))
+                for r in expected.collect()
+            ),
+            key=repr,
+        )
+
+    land(0, 0, 200)
+    land(1, 200, 200)
+    start().awaitTermination()
+    before = summary_rows()
+    covered = jobs.compact_changes(spark, out, ("category", "region"))
+    assert covered is not None and covered >= 0
+    assert summary_rows() == before == batch_rows()
+    land(2, 400, 250)
+    start().awaitTermination()
+    assert summary_rows() == batch_rows()

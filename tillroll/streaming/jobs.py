@@ -11,11 +11,13 @@ micro-batch appends the rows whose totals it changed, tagged with its batch
 id. A micro-batch replayed after a stop recomputes the same rows from the
 same input and state, so a reader that takes the latest row per key gets
 the same answer whether or not a replay happened, and no file ever has to
-be deleted or overwritten.
+be deleted or overwritten. :func:`compact_changes` folds a long log into a
+snapshot so that readers scan the snapshot and the few changes after it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +34,7 @@ from tillroll.sinks.keyed import merge_by_key, read_stored
 from tillroll.sources.readers import CSV_OPTIONS, KEEP_EMPTY_STRINGS
 
 BATCH_ID = "batch_id"
+PRODUCT_KEYS = ("region", "product_id", "product_name")
 
 
 def sales_file_stream(
@@ -67,6 +70,60 @@ def _append_changes(path: str):
     return write
 
 
+SNAPSHOTS = "snapshots"
+
+
+def _committed_snapshots(spark: SparkSession, output_dir: str) -> list[tuple[int, str]]:
+    """(last batch covered, folder) of every snapshot Spark finished writing, oldest first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{SNAPSHOTS}")
+    filesystem = root.getFileSystem(conf)
+    if not filesystem.exists(root):
+        return []
+    found = []
+    for status in filesystem.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and filesystem.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(name[len("upto="):].split("-")[0]), status.getPath().toString()))
+    return sorted(found)
+
+
+def change_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every logged change still needed: the newest snapshot plus the changes logged after it."""
+    changes = spark.read.parquet(f"{output_dir}/changes")
+    snapshots = _committed_snapshots(spark, output_dir)
+    if not snapshots:
+        return changes
+    upto, folder = snapshots[-1]
+    return spark.read.parquet(folder).unionByName(changes.where(F.col(BATCH_ID) > F.lit(upto)))
+
+
+def compact_changes(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> int | None:
+    """Fold the change log into a snapshot holding the latest row per key; returns the last batch covered.
+
+    The newest logged batch may still be being written by a running stream,
+    so the snapshot covers every batch before it; batches run one after
+    another, so all of those are complete. The snapshot goes to a new
+    folder and is used only once Spark has committed it; the change log
+    itself is left as it is.
+    """
+    log = change_log(spark, output_dir)
+    newest = log.agg(F.max(BATCH_ID)).first()[0]
+    if newest is None or newest < 1:
+        return None
+    upto = int(newest) - 1
+    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_ID).desc())
+    latest = (
+        log.where(F.col(BATCH_ID) <= F.lit(upto))
+        .withColumn("__latest", F.row_number().over(window))
+        .where("__latest = 1")
+        .drop("__latest")
+    )
+    latest.write.mode("errorifexists").parquet(f"{output_dir}/{SNAPSHOTS}/upto={upto}-{uuid.uuid4().hex[:8]}")
+    return upto
+
+
 def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most recent row per key of a change log, without the batch id.
 
@@ -99,7 +156,7 @@ def start_summary_stream(
 
 def current_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The category-region summary as of the last finished micro-batch."""
-    return latest_rows(spark.read.parquet(f"{output_dir}/changes"), SUMMARY_KEYS)
+    return latest_rows(change_log(spark, output_dir), SUMMARY_KEYS)
 
 
 def start_product_totals_stream(
@@ -124,7 +181,7 @@ def current_top_products(spark: SparkSession, output_dir: str, k: int = 5) -> Da
     A product can leave the top ``k`` when others overtake it or returns
     lower its total; only the current top ``k`` is returned.
     """
-    totals = latest_rows(spark.read.parquet(f"{output_dir}/changes"), ("region", "product_id", "product_name"))
+    totals = latest_rows(change_log(spark, output_dir), PRODUCT_KEYS)
     return top_products(totals, k)
 
 
@@ -152,7 +209,7 @@ def start_summary_upsert_stream(
     def upsert(batch: DataFrame, batch_id: int) -> None:
         _append_changes(changes)(batch, batch_id)
         spark = batch.sparkSession
-        log = spark.read.parquet(changes).where(F.col(BATCH_ID) <= batch_id)
+        log = change_log(spark, output_dir).where(F.col(BATCH_ID) <= batch_id)
         stored = read_stored(spark, stored_path, STORED_SUMMARY_SCHEMA)
         merged = merge_by_key(summary_batch(latest_rows(log, SUMMARY_KEYS)), stored, SUMMARY_KEYS)
         merged.write.mode("append").parquet(f"{output_dir}/stored/{BATCH_ID}={batch_id}")
