@@ -6,7 +6,7 @@ Every function takes the session and the folder holding ``sale_rows.parquet``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import reports, summaries
@@ -88,18 +88,39 @@ def region_category_matrix_all_labels(spark: SparkSession, tables_dir: str) -> D
 
 
 def run_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the input and of the three main results."""
-    raw = read_table(spark, tables_dir, SALES_TABLE)
-    sales = normalize_sales(raw)
-    return summaries.row_counts(
-        {
-            "input": raw,
-            "summary_by_category_region": summaries.summary_by_category_region(sales),
-            "summary_by_region": summaries.summary_by_region(sales),
-            "top5": top_products(summaries.product_totals_by_region(sales), 5),
-        }
+    """Rows of the input and of the three main results, from one scan.
+
+    A grouping-sets aggregate forms the category-region groups, the region
+    groups and the product totals together, counting input rows on the way.
+    Counting those groups per kind (and products per region, of which the
+    top five keeps at most five) gives every figure in one chain of
+    aggregates.
+    """
+    groups = typed_sales(spark, tables_dir).groupingSets(
+        [["category", "region"], ["region"], ["region", "product_id", "product_name"]],
+        "category",
+        "region",
+        "product_id",
+        "product_name",
+    ).agg(F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("grouping"))
+    product_rows = F.col("grouping") == 8
+    per_kind = groups.groupBy(F.when(product_rows, F.col("region")).alias("product_region"), "grouping").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum("rows").alias("rows")
     )
 
+    def of(grouping: int, value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("grouping") == grouping, value)), F.lit(0)).cast("long")
+
+    counts = per_kind.agg(
+        of(11, F.col("rows")).alias("input"),
+        of(3, F.col("groups")).alias("summary_by_category_region"),
+        of(11, F.col("groups")).alias("summary_by_region"),
+        of(8, F.least(F.col("groups"), F.lit(5))).alias("top5"),
+    )
+    names = ["input", "summary_by_category_region", "summary_by_region", "top5"]
+    pairs = ", ".join(f"'{name}', `{name}`" for name in names)
+    return counts.select(F.expr(f"stack({len(names)}, {pairs})").alias("table_name", "row_count"))
+
 
 def bounded_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20,000 product totals by (region, product id, name): the preview cap."""
