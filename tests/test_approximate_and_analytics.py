@@ -6,7 +6,6 @@ import math
 from datetime import datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -101,23 +100,29 @@ def test_forecast_fills_months_without_sales(spark):
     assert monthly == [("2025-01-01", 30.0), ("2025-02-01", 0.0), ("2025-03-01", 30.0)]
 
 
-def test_anomalies_match_pandas(spark):
+def test_anomalies_match_numpy(spark):
     rng = np.random.default_rng(3)
     amounts = rng.normal(50, 5, 200).round(2).tolist()
     amounts[17] = 500.0
+    amounts[42] = 20.0
     rows = [(i, "Books", "North", "SKU-1", "Atlas", amounts[i], 2, 30.0) for i in range(200)]
+    # Invented second group: one value for most lines, so only the wide range measures spread.
+    south = [10.0 if i < 150 else 10.0 + i for i in range(199)] + [2000.0]
+    rows += [(1000 + i, "Books", "South", "SKU-1", "Atlas", south[i], 2, 30.0) for i in range(200)]
     df = spark.createDataFrame(
         rows,
         "sale_id long, category string, region string, product_id string, product_name string, "
         "total_amount double, quantity long, profit_margin double",
     )
-    flagged = analytics.anomalous_sales(df).collect()
-    series = pd.Series(amounts)
-    median = series.median()
-    mad = (series - median).abs().median()
-    expected = set(series.index[((series - median).abs() / (1.4826 * mad)) > 3.5])
-    assert {r.sale_id for r in flagged if r.total_amount_flag} == expected
-    assert 17 in expected
+    flagged = {r.sale_id for r in analytics.anomalous_sales(df).collect() if r.total_amount_flag}
+    expected = set()
+    for region, first_id in (("North", 0), ("South", 1000)):
+        values = np.array([r[5] for r in rows if r[2] == region])
+        q05, q25, q50, q75, q95 = (np.quantile(values, q, method="inverted_cdf") for q in (0.05, 0.25, 0.5, 0.75, 0.95))
+        scale = (q75 - q25) / 1.349 if q75 > q25 else (q95 - q05) / 3.29
+        expected |= {first_id + i for i, v in enumerate(values) if abs(v - q50) / scale > 3.5}
+    assert flagged == expected
+    assert 17 in expected and 1199 in expected
 
 
 def test_segments_give_every_product_one_segment(sales):

@@ -7,10 +7,11 @@
   monthly sales with the ``regr_slope`` / ``regr_intercept`` aggregates and
   extends it one month; months without sales count as zero.
 * Unusual lines are flagged with a robust z-score against their product and
-  region: distance from the group median in units of the median absolute
-  deviation. Group statistics come from mergeable quantile sketches, so a
-  product with a tenth of all rows is summarised in every task before the
-  shuffle, and they are joined back to the lines by key.
+  region: distance from the group median in units of a spread estimated
+  from the interquartile range. Group statistics come from one pass of
+  mergeable quantile sketches, so a product with a tenth of all rows is
+  summarised in every task before the shuffle, and they are joined back to
+  the lines by key once.
 """
 
 from __future__ import annotations
@@ -25,11 +26,10 @@ from pyspark.sql import types as T
 from tillroll.operators.reports import matrix_labels
 from tillroll.session import materialize
 
-# Scale factor that makes the median absolute deviation estimate a standard
-# deviation for normally distributed values.
-MAD_TO_SIGMA = 1.4826
-# Scale factor for the mean absolute deviation, used when the median one is 0.
-MEAN_AD_TO_SIGMA = 1.2533
+# Widths, in standard deviations of a normal distribution, of the
+# interquartile range and of the 5th-95th percentile range.
+IQR_TO_SIGMA = 1.349
+WIDE_RANGE_TO_SIGMA = 3.29
 
 
 def _profile_label(col: str) -> F.Column:
@@ -168,35 +168,32 @@ def sales_forecast(sales: DataFrame, history_months: int = 12) -> DataFrame:
 def anomalous_sales(sales: DataFrame, threshold: float = 3.5, min_lines: int = 8) -> DataFrame:
     """Sales lines whose amount, units or margin sit far from their (product, region) median.
 
-    A measure is flagged when its robust z-score exceeds ``threshold`` in a
-    group with at least ``min_lines`` lines. Returns the flagged lines with
-    the three scores and flags.
+    The robust z-score of a value is its distance from the group median over
+    the group's spread, estimated from the interquartile range (divided by
+    1.349, the ratio for normally distributed values) or, where half the
+    lines share one value, from the 5th-95th percentile range (divided by
+    3.29). A measure is flagged when the score exceeds ``threshold`` in a
+    group with at least ``min_lines`` lines; a group whose values barely vary
+    flags nothing. All quantiles of a group come from one mergeable sketch
+    pass, and the statistics are joined back to the lines once. Returns the
+    flagged lines with the three scores and flags.
     """
     measures = ("total_amount", "quantity", "profit_margin")
     keys = ["product_id", "region"]
     clean = sales.where(F.col("product_id").isNotNull())
     usable = {m: F.nanvl(F.col(m).cast(T.DoubleType()), F.lit(None).cast(T.DoubleType())) for m in measures}
-    medians = clean.groupBy(*keys).agg(
+    levels = [0.05, 0.25, 0.5, 0.75, 0.95]
+    stats = clean.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__lines"),
-        *[F.percentile_approx(usable[m], 0.5, 1000).alias(f"__med_{m}") for m in measures],
+        *[F.percentile_approx(usable[m], levels, 1000).alias(f"__q_{m}") for m in measures],
     )
-    joined = clean.join(medians, keys, "inner")
-    spread = joined.groupBy(*keys).agg(
-        *[
-            F.percentile_approx(F.abs(usable[m] - F.col(f"__med_{m}")), 0.5, 1000).alias(f"__mad_{m}")
-            for m in measures
-        ],
-        *[F.avg(F.abs(usable[m] - F.col(f"__med_{m}"))).alias(f"__mean_ad_{m}") for m in measures],
-    )
-    stats = medians.join(spread, keys, "inner")
     scored = clean.join(stats, keys, "inner")
     columns = {}
     for m in measures:
-        scale = F.when(F.col(f"__mad_{m}") > 0, F.col(f"__mad_{m}") * MAD_TO_SIGMA).when(
-            F.col(f"__mean_ad_{m}") > 0, F.col(f"__mean_ad_{m}") * MEAN_AD_TO_SIGMA
-        )
-        score = (usable[m] - F.col(f"__med_{m}")) / scale
-        columns[f"{m}_score"] = F.when(F.col("__lines") >= min_lines, score)
+        q = F.col(f"__q_{m}")
+        iqr, wide = q[3] - q[1], q[4] - q[0]
+        scale = F.when(iqr > 0, iqr / F.lit(IQR_TO_SIGMA)).when(wide > 0, wide / F.lit(WIDE_RANGE_TO_SIGMA))
+        columns[f"{m}_score"] = F.when(F.col("__lines") >= min_lines, (usable[m] - q[2]) / scale)
     flagged = scored.withColumns(columns).withColumns(
         {f"{m}_flag": F.coalesce(F.abs(F.col(f"{m}_score")) > threshold, F.lit(False)) for m in measures}
     )
