@@ -39,35 +39,46 @@ def _profile_label(col: str) -> F.Column:
 
 
 def product_profiles(sales: DataFrame) -> DataFrame:
-    """One row per product id: volume, price, margin and its units' shares by region and category."""
-    positive = sales.where(F.col("product_id").isNotNull())
-    labelled = positive.withColumn("__region", _profile_label("region")).withColumn(
-        "__category", _profile_label("category")
+    """One row per product id: volume, price, margin and its units' shares by region and category.
+
+    One scan: a grouping-sets aggregate forms the per-product totals and the
+    per-product units by folded region and by folded category together; it
+    is written once to the shared work folder, and the share columns are
+    pivoted from that small table.
+    """
+    labelled = (
+        sales.where(F.col("product_id").isNotNull())
+        .withColumn("__region", _profile_label("region"))
+        .withColumn("__category", _profile_label("category"))
     )
-    totals = labelled.groupBy("product_id").agg(
-        F.sum("quantity").alias("units_sold"),
-        F.sum(F.nanvl("total_amount", F.lit(0.0))).alias("revenue"),
-        F.avg(F.nanvl("profit_margin", F.lit(None).cast(T.DoubleType()))).alias("avg_margin"),
-        F.count(F.lit(1)).alias("lines"),
+    grouped = materialize(
+        labelled.groupingSets(
+            [["product_id"], ["product_id", "__region"], ["product_id", "__category"]],
+            "product_id",
+            "__region",
+            "__category",
+        ).agg(
+            F.sum("quantity").alias("units_sold"),
+            F.sum(F.nanvl("total_amount", F.lit(0.0))).alias("revenue"),
+            F.avg(F.nanvl("profit_margin", F.lit(None).cast(T.DoubleType()))).alias("avg_margin"),
+            F.count(F.lit(1)).alias("lines"),
+            F.sum(F.abs(F.col("quantity"))).alias("moved"),
+            F.grouping_id().alias("__grouping"),
+        ),
+        "product-profile-groups",
     )
-    shares = []
-    for column in ("__region", "__category"):
-        labels = matrix_labels(labelled, column)
-        units = labelled.groupBy("product_id").pivot(column, labels).agg(F.sum(F.abs(F.col("quantity"))))
-        total = sum((F.coalesce(F.col(f"`{lab}`"), F.lit(0)) for lab in labels), F.lit(0))
-        renamed = units.select(
+    profile = grouped.where(F.col("__grouping") == 3).select("product_id", "units_sold", "revenue", "avg_margin", "lines")
+    for column, grouping in (("__region", 1), ("__category", 2)):
+        parts = grouped.where(F.col("__grouping") == grouping)
+        labels = matrix_labels(parts, column)
+        units = parts.groupBy("product_id").pivot(column, labels).agg(F.sum("moved")).na.fill(0)
+        named = units.toDF("product_id", *[f"share{column}_{i}" for i in range(len(labels))])
+        total = sum((F.col(f"share{column}_{i}") for i in range(len(labels))), F.lit(0))
+        shares = named.select(
             "product_id",
-            *[
-                (F.coalesce(F.col(f"`{lab}`"), F.lit(0)) / F.greatest(total, F.lit(1))).alias(
-                    f"share{column}_{i}"
-                )
-                for i, lab in enumerate(labels)
-            ],
+            *[(F.col(f"share{column}_{i}") / F.greatest(total, F.lit(1))).alias(f"share{column}_{i}") for i in range(len(labels))],
         )
-        shares.append(renamed)
-    profile = totals
-    for share in shares:
-        profile = profile.join(share, "product_id", "left")
+        profile = profile.join(shares, "product_id", "left")
     return profile.na.fill(0.0)
 
 
@@ -77,7 +88,7 @@ def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
     Output: product id, segment, units sold, revenue, mean margin and the
     number of lines.
     """
-    profile = materialize(product_profiles(sales), "product-profiles")
+    profile = product_profiles(sales)
     shares = [c for c in profile.columns if c.startswith("share__")]
     features = profile.withColumns(
         {
