@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -119,25 +119,32 @@ def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
 
 
 def monthly_sales(sales: DataFrame, time_column: str = "sold_at") -> DataFrame:
-    """Sales per (category, region, month), every month from a group's first to last filled with 0."""
+    """Sales per (category, region, month), every month from a group's first to last filled with 0.
+
+    One chain over one scan: each month with sales also emits the empty
+    months up to the group's next month with sales, found with ``lead`` over
+    the group's months (a window holding one row per month).
+    """
     with_month = sales.where(F.col(time_column).isNotNull()).withColumn(
         "month", F.trunc(F.col(time_column).cast(T.DateType()), "month")
     )
     totals = with_month.groupBy("category", "region", "month").agg(
         F.sum(F.nanvl("total_amount", F.lit(0.0))).alias("sales")
     )
-    span = totals.groupBy("category", "region").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    months = span.select(
-        "category", "region", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    following = F.lead("month").over(Window.partitionBy("category", "region").orderBy("month"))
+    spans = totals.withColumn("__gap_end", F.coalesce(F.add_months(following, -1), F.col("month")))
+    filled = spans.select(
+        "category",
+        "region",
+        "month",
+        "sales",
+        F.explode(F.sequence(F.col("month"), F.col("__gap_end"), F.expr("INTERVAL 1 MONTH"))).alias("__month"),
     )
-    keys = ["category", "region", "month"]
-    filled = totals.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("sales").alias("__sales"))
-    condition = None
-    for key in keys:
-        part = months[key].eqNullSafe(filled[f"__{key}"])
-        condition = part if condition is None else condition & part
-    return months.join(filled, condition, "left").select(
-        "category", "region", "month", F.coalesce(F.col("__sales"), F.lit(0.0)).alias("sales")
+    return filled.select(
+        "category",
+        "region",
+        F.col("__month").alias("month"),
+        F.when(F.col("__month") == F.col("month"), F.col("sales")).otherwise(F.lit(0.0)).alias("sales"),
     )
 
 
