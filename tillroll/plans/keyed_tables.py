@@ -10,15 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import export, reports, summaries
+from tillroll.operators import export
 from tillroll.plans.typed_feed import category_region_summary, top_products_by_region
-from tillroll.schema import (
-    CATEGORY_MARGIN_DATASET,
-    CATEGORY_SALES_DATASET,
-    HEATMAP_DATASET,
-    REGION_QUANTITY_DATASET,
-    TOP_PRODUCTS_KEYS,
-)
+from tillroll.plans.report_job import chart_datasets
+from tillroll.schema import TOP_PRODUCTS_KEYS
 from tillroll.session import materialize, new_run_dir
 from tillroll.sinks import keyed
 from tillroll.sinks.datasets import published_table, publish_datasets
@@ -78,11 +73,4 @@ def export_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the four chart datasets of the typed feed into a fresh folder; one row per dataset written."""
     output = new_run_dir(spark, "report_datasets")
     summary = materialize(category_region_summary(spark, tables_dir), "export-summary")
-    datasets = {
-        CATEGORY_SALES_DATASET: reports.category_sales_report(summaries.sales_by_category(summary)),
-        CATEGORY_MARGIN_DATASET: reports.category_margin_report(reports.margin_by_category(summary)),
-        REGION_QUANTITY_DATASET: reports.region_quantity_report(summaries.region_summary_from_summary(summary)),
-        HEATMAP_DATASET: reports.sales_matrix(summaries.region_category_from_summary(summary)),
-    }
-    return published_table(spark, publish_datasets(datasets, output))
-
+    return published_table(spark, publish_datasets(chart_datasets(summary), output))

@@ -29,7 +29,7 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -61,7 +61,7 @@ from tillroll.schema import (
     TOP_PRODUCTS_TABLE,
 )
 from tillroll.session import WorkTables, shared_work_dir
-from tillroll.sinks.datasets import publish_dataset
+from tillroll.sinks.datasets import Published, publish_datasets
 from tillroll.sinks.keyed import upsert_summary, upsert_top_products
 from tillroll.sources.readers import scan_with_fallback
 
@@ -130,6 +130,17 @@ def _failure(exc: Exception) -> str:
     return f"failed: {type(exc).__name__}: {first_line}"[:500]
 
 
+def chart_datasets(summary: DataFrame, region_summary: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The four chart datasets of a category-region summary, as builders keyed by dataset name."""
+    regions = region_summary if region_summary is not None else region_summary_from_summary(summary)
+    return {
+        CATEGORY_SALES_DATASET: lambda: category_sales_report(sales_by_category(summary)),
+        CATEGORY_MARGIN_DATASET: lambda: category_margin_report(margin_by_category(summary)),
+        REGION_QUANTITY_DATASET: lambda: region_quantity_report(regions),
+        HEATMAP_DATASET: lambda: sales_matrix(region_category_from_summary(summary)),
+    }
+
+
 def _scan_once(sales: DataFrame, work: WorkTables) -> tuple[DataFrame, DataFrame, int]:
     """The category-region summary, the product totals and the input row count from one scan.
 
@@ -220,56 +231,44 @@ def _publish(
     log.info("report run %s read %s rows with %s: %s", run_dir, row_counts["input"], reader, row_counts)
     clock.done("row counts")
 
-    def keyed(name: str, write, batch: DataFrame) -> tuple[str, int, str | None]:
-        location = f"{run_dir}/{name}"
-        write(location)
-        return "ok", batch.count(), location
-
-    def dataset(name: str, build) -> tuple[str, int, str | None]:
-        published = publish_dataset(name, build(), run_dir)
-        return ("ok" if published.location else "skipped: no rows"), published.row_count, published.location
-
-    def attempt(name: str, step) -> tuple[str, int, str | None]:
+    def keyed(name: str, write, batch_of) -> tuple[str, int, str | None]:
         try:
-            result = step()
+            location = f"{run_dir}/{name}"
+            write(location)
+            result = ("ok", batch_of().count(), location)
             clock.done(name)
             return result
         except Exception as exc:  # one failed output must not stop the others
             log.exception("output %s failed", name)
             return _failure(exc), 0, None
 
-    independent = {
-        SUMMARY_TABLE: lambda: keyed(
-            SUMMARY_TABLE, lambda loc: upsert_summary(summary, loc, previous.summary), summary_batch(summary)
-        ),
-        TOP_PRODUCTS_TABLE: lambda: keyed(
+    def charts() -> list[Published]:
+        published = publish_datasets(chart_datasets(summary, region_summary), run_dir)
+        clock.done("chart datasets")
+        return published
+
+    # The outputs only read the small aggregates, so their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        summary_out = pool.submit(
+            keyed, SUMMARY_TABLE, lambda loc: upsert_summary(summary, loc, previous.summary), lambda: summary_batch(summary)
+        )
+        top_out = pool.submit(
+            keyed,
             TOP_PRODUCTS_TABLE,
             lambda loc: upsert_top_products(top, loc, previous.top_products),
-            top_products_batch(top),
-        ),
-        CATEGORY_SALES_DATASET: lambda: dataset(
-            CATEGORY_SALES_DATASET, lambda: category_sales_report(sales_by_category(summary))
-        ),
-        CATEGORY_MARGIN_DATASET: lambda: dataset(
-            CATEGORY_MARGIN_DATASET, lambda: category_margin_report(margin_by_category(summary))
-        ),
-        REGION_QUANTITY_DATASET: lambda: dataset(REGION_QUANTITY_DATASET, lambda: region_quantity_report(region_summary)),
-    }
-    heatmap = attempt("heatmap labels", lambda: (sales_matrix(region_category_from_summary(summary)), 0, None))
-    matrix = heatmap[0] if not isinstance(heatmap[0], str) else None
-    # Labels differing only in case need case-sensitive names while written,
-    # a session-wide switch, so such a matrix is written on its own.
-    alone = matrix is not None and len({c.lower() for c in matrix.columns}) < len(matrix.columns)
-    if matrix is not None and not alone:
-        independent[HEATMAP_DATASET] = lambda: dataset(HEATMAP_DATASET, lambda: matrix)
-    # The outputs only read the small aggregates, so their jobs run side by side.
-    with ThreadPoolExecutor(max_workers=len(independent)) as pool:
-        futures = {name: pool.submit(attempt, name, step) for name, step in independent.items()}
-        results = {name: future.result() for name, future in futures.items()}
-    if matrix is None:
-        results[HEATMAP_DATASET] = heatmap
-    elif alone:
-        results[HEATMAP_DATASET] = attempt(HEATMAP_DATASET, lambda: dataset(HEATMAP_DATASET, lambda: matrix))
+            lambda: top_products_batch(top),
+        )
+        chart_out = pool.submit(charts)
+        results = {SUMMARY_TABLE: summary_out.result(), TOP_PRODUCTS_TABLE: top_out.result()}
+        for published in chart_out.result():
+            if published.error is not None:
+                log.error("dataset %s failed: %s", published.dataset, published.error)
+                first_line = published.error.strip().splitlines()[0] if published.error.strip() else ""
+                results[published.dataset] = (f"failed: {first_line}"[:500], 0, None)
+            elif published.location is None:
+                results[published.dataset] = ("skipped: no rows", 0, None)
+            else:
+                results[published.dataset] = ("ok", published.row_count, published.location)
 
     statuses = [(name, results[name][0], results[name][1]) for name in OUTPUTS]
     locations = {name: results[name][2] for name in OUTPUTS if results[name][2] is not None}

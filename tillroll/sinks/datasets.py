@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -48,8 +49,7 @@ def publish_dataset(name: str, df: DataFrame, output_dir: str) -> Published:
     if df.isEmpty():
         return Published(name, None, 0)
     location = f"{output_dir.rstrip('/')}/{name}"
-    folded = {c.lower() for c in df.columns}
-    if len(folded) < len(df.columns):
+    if _needs_case_sensitive_names(df):
         with case_sensitive_names(df.sparkSession):
             df.write.mode("errorifexists").parquet(location)
             rows = df.sparkSession.read.parquet(location).count()
@@ -59,15 +59,44 @@ def publish_dataset(name: str, df: DataFrame, output_dir: str) -> Published:
     return Published(name, location, rows)
 
 
-def publish_datasets(reports: Mapping[str, DataFrame], output_dir: str) -> list[Published]:
-    """Publish every dataset; one failure is recorded and does not stop the others."""
-    results = []
-    for name, df in reports.items():
+def _needs_case_sensitive_names(df: DataFrame) -> bool:
+    return len({c.lower() for c in df.columns}) < len(df.columns)
+
+
+def publish_datasets(
+    reports: Mapping[str, DataFrame | Callable[[], DataFrame]], output_dir: str
+) -> list[Published]:
+    """Publish every dataset, in the order given; one failure is recorded and does not stop the others.
+
+    A dataset may be given as a DataFrame or as a function building it, so
+    that an error while building is that dataset's failure alone. The
+    datasets' small jobs run side by side; a dataset whose column names
+    differ only in case is written afterwards on its own, because writing it
+    switches the session to case-sensitive names.
+    """
+
+    def build(name: str, report) -> DataFrame:
+        return report() if callable(report) else report
+
+    def publish(name: str, df: DataFrame) -> Published:
         try:
-            results.append(publish_dataset(name, df, output_dir))
+            return publish_dataset(name, df, output_dir)
         except Exception as exc:  # each output reports its own failure
-            results.append(Published(name, None, 0, f"{type(exc).__name__}: {exc}"))
-    return results
+            return Published(name, None, 0, f"{type(exc).__name__}: {exc}")
+
+    def first_pass(name: str, report) -> Published | DataFrame:
+        try:
+            df = build(name, report)
+        except Exception as exc:  # each output reports its own failure
+            return Published(name, None, 0, f"{type(exc).__name__}: {exc}")
+        return df if _needs_case_sensitive_names(df) else publish(name, df)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
+        futures = {name: pool.submit(first_pass, name, report) for name, report in reports.items()}
+        outcomes = {name: future.result() for name, future in futures.items()}
+    return [
+        outcome if isinstance(outcome, Published) else publish(name, outcome) for name, outcome in outcomes.items()
+    ]
 
 
 PUBLISHED_SCHEMA = T.StructType(
