@@ -117,3 +117,11 @@ def test_csv_strings_can_keep_empty_strings(spark, tmp_path):
     kept = sorted((r.sale_region, r.category) for r in scan_csv_strings(spark, str(folder), keep_empty_strings=True).collect())
     assert plain == [("North", None), ("South", None)]
     assert kept == [("North", ""), ("South", None)]
+
+
+def test_command_line_runs_the_report(spark, landed_csv, capsys):
+    from tillroll.cli import main
+
+    code = main(["--csv", landed_csv, "--output", new_run_dir(spark, "cli")])
+    assert code == 0
+    assert '"row_counts"' in capsys.readouterr().out
