@@ -111,3 +111,59 @@ def test_fixed_decimal_matches_python(spark, values):
         else:
             wide = Context(prec=60)
             assert result == Decimal(repr(value)).quantize(Decimal("1e-18"), rounding=ROUND_HALF_UP, context=wide)
+
+
+digits = st.text(alphabet="0123456789", min_size=1, max_size=12)
+padding = st.sampled_from(["", " ", "  ", "\t"])
+
+
+@st.composite
+def decimal_texts(draw):
+    """A plain decimal number spelt out from its parts, with the value it must parse to."""
+    sign = draw(st.sampled_from(["", "+", "-"]))
+    whole = draw(digits)
+    fraction = draw(st.one_of(st.just(""), digits.map(lambda d: "." + d)))
+    exponent = draw(st.one_of(st.just(""), st.integers(-5, 5).map(lambda e: f"e{e}")))
+    text = draw(padding) + sign + whole + fraction + exponent + draw(padding)
+    return text, float(sign + whole + fraction + exponent)
+
+
+@st.composite
+def whole_texts(draw):
+    """A whole number with an optional fraction, with the integer part it must give (None past 64 bits)."""
+    sign = draw(st.sampled_from(["", "+", "-"]))
+    whole = draw(st.text(alphabet="0123456789", min_size=1, max_size=21))
+    fraction = draw(st.one_of(st.just(""), digits.map(lambda d: "." + d)))
+    value = int(sign + whole)
+    expected = value if -(2**63) <= value < 2**63 else None
+    return draw(padding) + sign + whole + fraction + draw(padding), expected
+
+
+# Invented dirty values: currency signs, commas, letters and exponents where they do not belong.
+dirty = st.text(alphabet="0123456789.$,€ abcE-", min_size=1, max_size=10).filter(
+    lambda t: any(ch in t for ch in "$,€abc") or t.strip() == ""
+)
+
+
+@SETTINGS
+@given(valid=st.lists(decimal_texts(), max_size=15), invalid=st.lists(dirty, max_size=10))
+def test_text_to_double_matches_its_definition(spark, valid, invalid):
+    from tillroll.functions.parsing import text_to_double
+
+    values = [text for text, _ in valid] + invalid
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(text_to_double(F.col("v"))).collect()]
+    assert got[: len(valid)] == [value for _, value in valid]
+    assert got[len(valid) :] == [None] * len(invalid)
+
+
+@SETTINGS
+@given(valid=st.lists(whole_texts(), max_size=15), invalid=st.lists(dirty, max_size=10))
+def test_text_to_whole_number_matches_its_definition(spark, valid, invalid):
+    from tillroll.functions.parsing import text_to_whole_number
+
+    values = [text for text, _ in valid] + invalid
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(text_to_whole_number(F.col("v"))).collect()]
+    assert got[: len(valid)] == [value for _, value in valid]
+    assert got[len(valid) :] == [None] * len(invalid)
