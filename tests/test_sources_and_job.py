@@ -113,8 +113,8 @@ def test_csv_strings_can_keep_empty_strings(spark, tmp_path):
     folder = tmp_path / "quoted"
     folder.mkdir()
     (folder / "export.csv").write_text('category,sale_region\n"",North\n,South\n', encoding="utf-8")
-    plain = sorted((r.sale_region, r.category) for r in scan_csv_strings(spark, str(folder)).collect())
-    kept = sorted((r.sale_region, r.category) for r in scan_csv_strings(spark, str(folder), keep_empty_strings=True).collect())
+    plain = sorted((r.sale_region, r.category) for r in scan_csv_strings(spark, str(folder), keep_empty_strings=False).collect())
+    kept = sorted((r.sale_region, r.category) for r in scan_csv_strings(spark, str(folder)).collect())
     assert plain == [("North", None), ("South", None)]
     assert kept == [("North", ""), ("South", None)]
 

@@ -41,13 +41,14 @@ def scan_catalog_table(spark: SparkSession, table: str, database: str | None = N
 
 
 def scan_csv_strings(
-    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", keep_empty_strings: bool = False
+    spark: SparkSession, paths: str | Sequence[str], sep: str = ",", keep_empty_strings: bool = True
 ) -> DataFrame:
     """Headed CSV under ``paths`` with every column read as text.
 
-    Leading zeros, white space and accents are kept. Empty fields read as
-    null; with ``keep_empty_strings`` a quoted empty field (``""``) reads as
-    an empty string instead. No inference pass runs over the data.
+    Leading zeros, white space and accents are kept. An unquoted empty field
+    reads as null and a quoted one (``""``) as an empty string, so an export
+    that tells them apart keeps them apart; with ``keep_empty_strings`` off
+    both read as null. No inference pass runs over the data.
     """
     options = {**CSV_OPTIONS, "sep": sep, **(KEEP_EMPTY_STRINGS if keep_empty_strings else {})}
     df = spark.read.options(**options).option("inferSchema", "false").csv(_paths(paths))
