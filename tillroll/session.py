@@ -57,6 +57,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop ``FileSystem`` and ``Path`` for ``path``, for listing and removing folders."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm_path
+
+
 class WorkTables:
     """Intermediate tables of one job, written to the shared work folder and removed when it ends.
 
@@ -78,11 +84,9 @@ class WorkTables:
         return self
 
     def __exit__(self, *exc_info) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths:
-            folder = jvm.org.apache.hadoop.fs.Path(path)
-            folder.getFileSystem(conf).delete(folder, True)
+            filesystem, folder = hadoop_path(self.spark, path)
+            filesystem.delete(folder, True)
         self.paths.clear()
 
 

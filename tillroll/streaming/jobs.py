@@ -30,6 +30,7 @@ from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import top_products
 from tillroll.operators.summaries import product_totals_by_region, summary_by_category_region
 from tillroll.schema import SALE_ROWS_SCHEMA, STORED_SUMMARY_SCHEMA, SUMMARY_KEYS, TEXT_FEED_SCHEMA
+from tillroll.session import hadoop_path
 from tillroll.sinks.keyed import merge_by_key, read_stored
 from tillroll.sources.readers import CSV_OPTIONS, KEEP_EMPTY_STRINGS
 
@@ -75,17 +76,16 @@ SNAPSHOTS = "snapshots"
 
 def _committed_snapshots(spark: SparkSession, output_dir: str) -> list[tuple[int, str]]:
     """(last batch covered, folder) of every snapshot Spark finished writing, oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(f"{output_dir}/{SNAPSHOTS}")
-    filesystem = root.getFileSystem(conf)
+    filesystem, root = hadoop_path(spark, f"{output_dir}/{SNAPSHOTS}")
     if not filesystem.exists(root):
         return []
     found = []
     for status in filesystem.listStatus(root):
+        folder = status.getPath().toString()
         name = status.getPath().getName()
-        if name.startswith("upto=") and filesystem.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append((int(name[len("upto="):].split("-")[0]), status.getPath().toString()))
+        committed = filesystem.exists(hadoop_path(spark, f"{folder}/_SUCCESS")[1])
+        if name.startswith("upto=") and committed:
+            found.append((int(name[len("upto=") :].split("-")[0]), folder))
     return sorted(found)
 
 
