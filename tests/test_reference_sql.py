@@ -79,3 +79,23 @@ def test_report_run_outputs_match_reference_sql(spark, data_root):
         assert_same_rows(spark.read.parquet(run.locations[output]), (folder / f"{sql_name}.sql").read_text(), tables)
     counts = {r.output: r.row_count for r in run.status.collect()}
     assert counts["total_sales_by_category"] == len(duckdb_rows((folder / "category_sales_report.sql").read_text(), tables)[1])
+
+
+CONVERSION_QUERIES = [
+    "normalize_text_feed",
+    "resolve_total_amount",
+    "resolve_quantity",
+    "resolve_profit_margin",
+    "text_feed_category_region_summary",
+    "sanitize_summary_for_export",
+]
+
+
+@pytest.mark.parametrize("name", CONVERSION_QUERIES)
+def test_conversions_do_not_depend_on_ansi_mode(spark, data_root, name):
+    tables = f"{data_root}/odd"
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(_query(name)(spark, tables), (SQL_FILES[0].parent / f"{name}.sql").read_text(), tables)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
