@@ -14,7 +14,7 @@ from tillroll.operators import export
 from tillroll.plans.typed_feed import category_region_summary, top_products_by_region
 from tillroll.plans.report_job import chart_datasets
 from tillroll.schema import TOP_PRODUCTS_KEYS
-from tillroll.session import materialize, new_run_dir
+from tillroll.session import WorkTables, new_run_dir
 from tillroll.sinks import keyed
 from tillroll.sinks.datasets import published_table, publish_datasets
 
@@ -72,5 +72,6 @@ def stale_top_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the four chart datasets of the typed feed into a fresh folder; one row per dataset written."""
     output = new_run_dir(spark, "report_datasets")
-    summary = materialize(category_region_summary(spark, tables_dir), "export-summary")
-    return published_table(spark, publish_datasets(chart_datasets(summary), output))
+    with WorkTables(spark) as work:
+        summary = work.write(category_region_summary(spark, tables_dir), "export-summary")
+        return published_table(spark, publish_datasets(chart_datasets(summary), output))
