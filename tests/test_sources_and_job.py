@@ -125,3 +125,17 @@ def test_command_line_runs_the_report(spark, landed_csv, capsys):
     code = main(["--csv", landed_csv, "--output", new_run_dir(spark, "cli")])
     assert code == 0
     assert '"row_counts"' in capsys.readouterr().out
+
+
+def test_report_run_reports_an_unwritable_summary(spark, landed_csv, monkeypatch):
+    import tillroll.plans.report_job as report_job
+
+    def refuse(summary, output, stored_path=None):
+        raise PermissionError(f"cannot write {output}")
+
+    monkeypatch.setattr(report_job, "upsert_summary", refuse)
+    run = run_sales_report(spark, SalesSource(csv_paths=[landed_csv]), new_run_dir(spark, "runs"))
+    status = _status(run)
+    assert status["sales_summary"][0].startswith("failed: PermissionError")
+    assert all(status[name][0] == "ok" for name in OUTPUTS[1:])
+    assert "sales_summary" not in run.locations
