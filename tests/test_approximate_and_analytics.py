@@ -83,6 +83,7 @@ def test_approx_quantiles_rank_within_one_percent(sales):
 
 
 def test_forecast_matches_least_squares(spark):
+    # Invented monthly sales with a steady upward trend.
     months = [datetime(2025, m, 15) for m in range(1, 7)]
     amounts = [10.0, 12.0, 15.0, 15.0, 18.0, 21.0]
     rows = [("Books", "North", t, a) for t, a in zip(months, amounts)]
@@ -101,6 +102,7 @@ def test_forecast_fills_months_without_sales(spark):
 
 
 def test_anomalies_match_numpy(spark):
+    # Invented amounts: normally distributed around 50, with two planted outliers.
     rng = np.random.default_rng(3)
     amounts = rng.normal(50, 5, 200).round(2).tolist()
     amounts[17] = 500.0

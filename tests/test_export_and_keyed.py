@@ -15,6 +15,7 @@ from tillroll.operators.export import fill_missing_keys, sanitize_for_export, su
 from tillroll.session import new_run_dir
 from tillroll.sinks.keyed import SameLocationError, stale_items, upsert_summary, upsert_top_products
 
+# Rows below are invented for the tests.
 SUMMARY = "category string, region string, total_sales double, avg_profit_margin double, total_quantity long"
 TOP = "region string, product_id string, product_name string, units_sold long, total_revenue double, rank int"
 

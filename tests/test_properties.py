@@ -18,6 +18,7 @@ CANONICAL = (
     "total_amount double, quantity long, profit_margin double"
 )
 
+# Generated sales rows are invented: label spellings, nulls, NaN and signed zeros on purpose.
 labels = st.sampled_from(["Books", "books", " Books ", "", None, "Toys"])
 regions = st.sampled_from(["North", "north", " North ", "", None, "South"])
 products = st.sampled_from(["P1", "P2", "P10", "", None])

@@ -15,6 +15,7 @@ CANONICAL = (
     "category string, region string, product_id string, product_name string, "
     "total_amount double, quantity long, profit_margin double"
 )
+# Invented sales lines: repeated products, ties, nulls in every measure and key.
 SALES = [
     ("Books", "North", "P1", "Atlas", 100.0, 10, 10.0),
     ("Books", "North", "P1", "Atlas", 50.0, 5, 20.0),
