@@ -97,9 +97,10 @@ def test_top_products_stream_survives_restart(spark, landing, tmp_path):
 
     _run_twice(landing, start)
     expected = top_products(product_totals_by_region(normalize_sales(spark.read.parquet(f"{folder}/*/*.parquet"))))
-    got = jobs.current_top_products(spark, out)
     key = ["region", "rank", "product_id", "units_sold"]
-    assert sorted(map(str, got.select(key).collect())) == sorted(map(str, expected.select(key).collect()))
+    want = sorted(map(str, expected.select(key).collect()))
+    assert sorted(map(str, jobs.current_top_products(spark, out).select(key).collect())) == want
+    assert sorted(map(str, jobs.published_top_products(spark, out).select(key).collect())) == want
 
 
 def test_replayed_batches_do_not_double_count(spark, landing, tmp_path):

@@ -164,19 +164,33 @@ def start_product_totals_stream(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
+    publish_top: int | None = 5,
 ) -> StreamingQuery:
-    """Keep running units and revenue per (region, product id, name) in ``output_dir/changes``."""
+    """Keep running units and revenue per (region, product id, name) in ``output_dir/changes``.
+
+    With ``publish_top`` set, every micro-batch also writes the current best
+    sellers per region, ranked as the batch report ranks them, to
+    ``output_dir/top/batch_id=<id>``; :func:`published_top_products` reads
+    the newest.
+    """
     running = product_totals_by_region(normalize_sales(sales))
+    changes = f"{output_dir}/changes"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _append_changes(changes)(batch, batch_id)
+        if publish_top:
+            spark = batch.sparkSession
+            totals = latest_rows(change_log(spark, output_dir).where(F.col(BATCH_ID) <= batch_id), PRODUCT_KEYS)
+            top_products(totals, publish_top).write.mode("append").parquet(f"{output_dir}/top/{BATCH_ID}={batch_id}")
+
     writer = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_changes(f"{output_dir}/changes"))
+        running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     )
     return _trigger(writer, available_now).start()
 
 
 def current_top_products(spark: SparkSession, output_dir: str, k: int = 5) -> DataFrame:
-    """The ``k`` best sellers per region from the current running totals.
+    """The ``k`` best sellers per region computed from the current running totals.
 
     A product can leave the top ``k`` when others overtake it or returns
     lower its total; only the current top ``k`` is returned.
@@ -185,6 +199,18 @@ def current_top_products(spark: SparkSession, output_dir: str, k: int = 5) -> Da
     return top_products(totals, k)
 
 
+def published_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The best sellers per region as published by the last finished micro-batch.
+
+    A replayed micro-batch may have published twice; one row per region and
+    rank is kept.
+    """
+    versions = spark.read.parquet(f"{output_dir}/top")
+    last = versions.agg(F.max(BATCH_ID)).first()[0]
+    table = versions.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)
+    return keep_one_per_key(table, ("region", "rank"), [F.col("product_id").asc_nulls_last()])
+
+
 def start_summary_upsert_stream(
     sales: DataFrame,
     stored_path: str | None,
