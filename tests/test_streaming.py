@@ -204,3 +204,35 @@ def test_compaction_keeps_the_current_summary(spark, landing, tmp_path):
     land(2, 400, 250)
     start().awaitTermination()
     assert summary_rows() == batch_rows()
+
+
+def test_summary_upsert_stream_across_a_compaction(spark, landing, tmp_path):
+    from tillroll.sinks.keyed import upsert_summary
+
+    folder, land = landing
+    out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    stored = str(tmp_path / "stored")
+    # Invented stored table from an earlier run: one key the stream refreshes, one it never sees.
+    spark.createDataFrame(
+        [("Books", "North", D("1"), D("1"), 1), ("Garden", "West", D("2"), D("2"), 2)],
+        "category string, region string, total_sales decimal(38,18), avg_profit_margin decimal(38,18), total_quantity long",
+    ).write.parquet(stored)
+
+    def start():
+        stream = jobs.sales_file_stream(spark, f"{folder}/*/*.parquet", files_per_trigger=1)
+        return jobs.start_summary_upsert_stream(stream, stored, out, checkpoint)
+
+    land(0, 0, 150)
+    land(1, 150, 150)
+    start().awaitTermination()
+    jobs.compact_changes(spark, out, ("category", "region"))
+    land(2, 300, 150)
+    start().awaitTermination()
+    streamed = jobs.current_stored_summary(spark, out)
+    everything = summary_by_category_region(normalize_sales(spark.read.parquet(f"{folder}/*/*.parquet")))
+    batch = upsert_summary(everything, str(tmp_path / "batch"), stored)
+
+    def rows(df):
+        return sorted((tuple(None if v is None else str(v) for v in r) for r in df.collect()), key=repr)
+
+    assert rows(streamed) == rows(batch)
