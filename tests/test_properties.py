@@ -168,3 +168,37 @@ def test_text_to_whole_number_matches_its_definition(spark, valid, invalid):
     got = [r[0] for r in df.select(text_to_whole_number(F.col("v"))).collect()]
     assert got[: len(valid)] == [value for _, value in valid]
     assert got[len(valid) :] == [None] * len(invalid)
+
+
+@st.composite
+def deliveries(draw):
+    """Invented deliveries: few sale ids, so ids repeat, and few arrival times, so arrivals tie."""
+    count = draw(st.integers(0, 30))
+    rows = []
+    for _ in range(count):
+        rows.append(
+            (
+                draw(st.integers(1, 6)),
+                draw(st.sampled_from([1, 2, 3])),
+                draw(st.sampled_from(["North", "South", None])),
+                draw(st.one_of(st.none(), st.sampled_from([1.5, 2.0, -3.0]))),
+            )
+        )
+    return rows
+
+
+@SETTINGS
+@given(rows=deliveries())
+def test_latest_versions_match_python(spark, rows):
+    from tillroll.operators.validation import latest_versions
+
+    df = spark.createDataFrame(rows, "sale_id long, ingested_at long, region string, total_amount double")
+    got = sorted(tuple(r) for r in latest_versions(df).collect())
+
+    # Latest arrival first, then the other columns greatest first with nulls last.
+    expected = []
+    for sale_id in sorted({r[0] for r in rows}):
+        versions = [r for r in rows if r[0] == sale_id]
+        best = max(versions, key=lambda r: (r[1], r[2] is not None, r[2] or "", r[3] is not None, r[3] if r[3] is not None else 0))
+        expected.append(best)
+    assert got == sorted(expected)
