@@ -202,3 +202,53 @@ def test_latest_versions_match_python(spark, rows):
         best = max(versions, key=lambda r: (r[1], r[2] is not None, r[2] or "", r[3] is not None, r[3] if r[3] is not None else 0))
         expected.append(best)
     assert got == sorted(expected)
+
+
+@st.composite
+def redeliveries(draw):
+    """Invented feed rows drawn from a small pool, so exact repeats and corrections both occur."""
+    pool = draw(
+        st.lists(
+            st.tuples(
+                st.integers(1, 4),
+                st.sampled_from([10, 20]),
+                st.sampled_from(["A", "a", None]),
+                st.sampled_from([0.0, -0.0, 1.5, float("nan"), None]),
+            ),
+            min_size=1,
+            max_size=8,
+        )
+    )
+    return draw(st.lists(st.sampled_from(pool), max_size=30))
+
+
+def _canonical(value):
+    if isinstance(value, float):
+        return "nan" if math.isnan(value) else value + 0.0
+    return value
+
+
+@SETTINGS
+@given(rows=redeliveries())
+def test_repeats_and_corrections_match_python(spark, rows):
+    from tillroll.operators.validation import repeated_rows, sale_id_corrections
+
+    df = spark.createDataFrame(rows, "sale_id long, ingested_at long, label string, amount double")
+    keyed = [tuple(_canonical(v) for v in row) for row in rows]
+    copies = {}
+    for row in keyed:
+        copies[row] = copies.get(row, 0) + 1
+    expected_repeats = sorted((row[0], row[1], n) for row, n in copies.items() if n >= 2)
+    got_repeats = sorted(tuple(r) for r in repeated_rows(df).collect())
+    assert got_repeats == expected_repeats
+
+    versions = {}
+    for row in copies:
+        versions.setdefault(row[0], []).append(row)
+    expected_corrections = sorted(
+        (sale_id, len(vs), sum(copies[v] for v in vs), min(v[1] for v in vs), max(v[1] for v in vs))
+        for sale_id, vs in versions.items()
+        if len(vs) >= 2
+    )
+    got_corrections = sorted(tuple(r) for r in sale_id_corrections(df).collect())
+    assert got_corrections == expected_corrections
