@@ -252,3 +252,38 @@ def test_repeats_and_corrections_match_python(spark, rows):
     )
     got_corrections = sorted(tuple(r) for r in sale_id_corrections(df).collect())
     assert got_corrections == expected_corrections
+
+
+@SETTINGS
+@given(
+    rows=st.lists(
+        st.tuples(
+            st.sampled_from(["North", "South", None]),
+            st.sampled_from(["Books", "Toys", "books", None]),
+            st.one_of(st.none(), st.just(float("nan")), st.floats(-100, 100, allow_nan=False).map(lambda x: round(x, 2))),
+        ),
+        max_size=25,
+    )
+)
+def test_sales_matrix_matches_a_pandas_pivot(spark, rows):
+    import pandas as pd
+
+    from tillroll.operators.reports import sales_matrix
+
+    # Invented long-form totals; the pivot drops null keys and treats null and NaN cells as 0.
+    df = spark.createDataFrame(rows, "region string, category string, total_sales double")
+    got = sales_matrix(df)
+    frame = pd.DataFrame(rows, columns=["region", "category", "total_sales"], dtype=object)
+    frame["total_sales"] = frame["total_sales"].astype(float)
+    frame = frame.dropna(subset=["region", "category"])
+    if frame.empty:
+        assert got.count() == 0
+        return
+    pivot = frame.pivot_table(index="region", columns="category", values="total_sales", aggfunc="sum", fill_value=0)
+    pivot = pivot.reindex(columns=sorted(frame["category"].unique()), fill_value=0)
+    assert got.columns == ["region", *pivot.columns]
+    expected = [(region, *[float(v) for v in values]) for region, values in zip(pivot.index, pivot.values.tolist())]
+    actual = [tuple(r) for r in got.collect()]
+    assert [a[0] for a in actual] == [e[0] for e in expected]
+    for a, e in zip(actual, expected):
+        assert all(math.isclose(x, y, abs_tol=1e-9) for x, y in zip(a[1:], e[1:]))
