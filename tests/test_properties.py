@@ -287,3 +287,26 @@ def test_sales_matrix_matches_a_pandas_pivot(spark, rows):
     assert [a[0] for a in actual] == [e[0] for e in expected]
     for a, e in zip(actual, expected):
         assert all(math.isclose(x, y, abs_tol=1e-9) for x, y in zip(a[1:], e[1:]))
+
+
+@SETTINGS
+@given(
+    totals=st.dictionaries(
+        st.one_of(st.none(), st.sampled_from(["Books", "books", "Toys", " Toys", "", "Garden"])),
+        st.one_of(st.none(), st.just(float("nan")), st.sampled_from([5.0, 1.0, -2.0, 0.0])),
+        max_size=6,
+    )
+)
+def test_category_sales_positions_match_python(spark, totals):
+    from tillroll.operators.reports import category_sales_report
+
+    # Invented per-category totals, including ties, missing totals and a null category.
+    df = spark.createDataFrame(list(totals.items()), "category string, total_sales double")
+    got = [r.category for r in category_sales_report(df).orderBy("position").collect()]
+
+    def key(item):
+        category, total = item
+        missing = total is None or math.isnan(total)
+        return (missing, 0.0 if missing else -total, category is None, category or "")
+
+    assert got == [category for category, _ in sorted(totals.items(), key=key)]
