@@ -310,3 +310,24 @@ def test_category_sales_positions_match_python(spark, totals):
         return (missing, 0.0 if missing else -total, category is None, category or "")
 
     assert got == [category for category, _ in sorted(totals.items(), key=key)]
+
+
+@SETTINGS
+@given(data=rows)
+def test_margin_by_category_matches_python(spark, data):
+    from tillroll.operators.reports import margin_by_category
+
+    summary = summary_by_category_region(spark.createDataFrame(data, CANONICAL))
+    got = {r.category: r.avg_profit_margin for r in margin_by_category(summary).collect()}
+    regional = {}
+    for (category, _region), group in _groups(data, lambda r: (r[0], r[1])).items():
+        if category is None:
+            continue
+        mean = _mean([r[6] for r in group])
+        regional.setdefault(category, [])
+        if mean is not None and not math.isnan(mean):
+            regional[category].append(mean)
+    expected = {c: (sum(v) / len(v) if v else None) for c, v in regional.items()}
+    assert set(got) == set(expected)
+    for category, value in expected.items():
+        assert _same(got[category], value)
