@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import components
@@ -18,8 +18,12 @@ from tillroll.session import shared_work_dir
 
 SLOTS = 1 << 19
 PARITY_BITS = 1024
-#: Frequent shingles are indexed in pairs, each with others of its class.
+#: In large sets, frequent shingles are paired within as many classes.
 CLASSES = 16
+#: Least and greatest number of shingles, and the classes that frequent ones are paired in; 0: not paired.
+BANDS = [(0, 12, 0), (12, 1000, 1), (1000, float("inf"), CLASSES)]
+#: Up to so many ids are sent to every task, which spares a shuffle of all texts.
+IDS_SENT = 1_000_000
 SIGNED = "id long, n_shingles long, low long, high long, parity binary, signatures array<long>, places array<int>"
 
 
@@ -55,30 +59,36 @@ def signatures(shingles: np.ndarray, order: np.ndarray, frequent: int, percent:
     shingles are signatures by themselves. Else both prefixes reach the frequent
     ones; longer by one shingle per class they share one more per class, which
     means a rare shingle or two frequent ones of one class. So frequent
-    shingles are signatures in pairs. Sets too small to share that many have
-    single signatures only; those around the limit have both, as the other set
-    may lie on either side.
+    shingles are signatures in pairs, within one class or, in large sets where
+    that makes too many pairs, within one of ``CLASSES``.
+
+    Two sets share nothing before their first common signature, except for one
+    frequent shingle in each other class. The places are lowered by that much,
+    so no more than ``n - place`` shingles can be common.
     """
     n = len(shingles)
     rank = order[slot(shingles)]
     by_rank = np.argsort(rank, kind="stable")
     prefix = n - -(-percent * n // 100) + 1
-    first = by_rank[:prefix]
-    start = int((rank[first] < frequent).sum())
-    small = (CLASSES + 1) * (100 / percent) ** 2 + 1
-    single = prefix if n < small else start
-    own, places = shingles[first[:single]], np.arange(single)
-    if start == prefix or n < small * percent / 100:
-        return own, places
-    common = shingles[by_rank[start : prefix + CLASSES]]
-    kind = mixed(common) % np.uint64(CLASSES)
-    paired, paired_places = [own], [places]
-    for k in np.unique(kind):
-        at = np.flatnonzero(kind == k)
-        pairs = np.array(list(combinations(at.tolist(), 2)), np.int64).reshape(-1, 2)
-        paired.append(mixed(common[pairs[:, 0]] * np.uint64(3) + common[pairs[:, 1]]))
-        paired_places.append(pairs[:, 0] + start)
-    return np.concatenate(paired), np.concatenate(paired_places)
+    rare = int((rank[by_rank[:prefix]] < frequent).sum())
+    found, places = [shingles[by_rank[:rare]]], [np.arange(rare)]
+    if rare < prefix:
+        for number, (low, high, classes) in enumerate(BANDS):
+            # A similar set may lie in the next band up, so a set counts for that one, too.
+            if not low * percent / 100 <= n < high:
+                continue
+            common = shingles[by_rank[rare : prefix + classes]]
+            if not classes:
+                found.append(common)
+                places.append(np.arange(rare, prefix))
+                continue
+            kind = common % np.uint64(classes)
+            first, second = np.array(list(combinations(range(len(common)), 2)), np.int64).reshape(-1, 2).T
+            alike = kind[first] == kind[second]
+            first, second = first[alike], second[alike]
+            found.append(mixed(common[first] * np.uint64(2 * number + 1) + common[second]))
+            places.append(first + rare - (classes - 1))
+    return np.concatenate(found), np.concatenate(places)
 
 
 def signed_texts(texts: DataFrame, words: int, order: Broadcast, frequent: int, percent: int) -> DataFrame:
@@ -128,7 +138,8 @@ def linked(pairs: DataFrame, texts: DataFrame, parities: DataFrame, words: int,
     parities = parities.select("id", "parity", "n_shingles")
     near = pairs.join(of(parities, "a"), F.col("a") == F.col("a_id")).join(of(parities, "b"), F.col("b") == F.col("b_id"))
     near = near.where(may_be("a_parity", "b_parity", "a_n_shingles", "b_n_shingles")).select("a", "b").distinct().checkpoint()
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
+    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct().checkpoint()
+    wanted = F.broadcast(wanted) if wanted.count() <= IDS_SENT else wanted
     sets = texts.join(wanted, "id", "left_semi").mapInArrow(listed, "id long, set binary").checkpoint()
     sets_a, sets_b = of(sets, "a"), of(sets, "b")
     compared = near.join(sets_a, F.col("a") == F.col("a_id")).join(sets_b, F.col("b") == F.col("b_id"))
@@ -154,6 +165,8 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     each get a row; an id with several texts links by any of them. Rows without an id link with nothing and have no component.
     Shingles are compared by 64-bit hashes. An empty table gives an empty result.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError(f"percent must lie between 50 and 100, not {percent}")
     spark = documents.sparkSession
     shared_work_dir(spark)
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
@@ -174,9 +187,9 @@ def similar_documents(documents: DataFrame, words: int = 3, percent: int = 90) -
     leads = rows.groupBy("signature").agg(lead, F.count("*").alias("rows")).where("rows > 1").drop("rows")
     shared = rows.join(leads, "signature").checkpoint()
 
-    def could_match(n: str, place: str, other_n: str, other_place: str):
-        """No shingle before the shared one's place in one set can match one after it in the other."""
-        most = F.least(place, other_place) + F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
+    def could_match(n: str, place: str, other_n: str, other_place: str) -> Column:
+        """Whether enough shingles are left if this is the first signature that two sets share."""
+        most = F.least(F.col(n) - F.col(place), F.col(other_n) - F.col(other_place))
         return (100 + percent) * most >= percent * (F.col(n) + F.col(other_n))
 
     with_lead = shared.select("id", "n", "place", *(F.col(f"lead.{c}").alias(f"lead_{c}") for c in ("id", "n", "place")))
