@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import portions
 from tillroll.llm.shingles import mixed, word_hashes
 
 #: Usual wordings of the notices of each licence family.
@@ -149,19 +150,16 @@ def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.
     kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                split = [(text or "").split("\n") for text in part["text"].to_pylist()]
-                where = [(d, i) for d, own in zip(part["doc_id"].to_pylist(), split, strict=True) for i in range(len(own))]
-                paragraphs = [line for own in split for line in own]
-                chance = model.probabilities(paragraphs)
-                best = chance[:, :-1].argmax(axis=1)
-                for i in np.flatnonzero(chance[np.arange(len(best)), best] >= least):
-                    family = FAMILIES[best[i]]
-                    if (alike := template_match(paragraphs[i], family)) >= match:
-                        rows.append((*where[i], family, float(chance[i, best[i]]), alike))
+        for batch in portions(batches, 500):
+            split, rows = [(text or "").split("\n") for text in batch["text"].to_pylist()], []
+            where = [(d, i) for d, own in zip(batch["doc_id"].to_pylist(), split, strict=True) for i in range(len(own))]
+            paragraphs = [line for own in split for line in own]
+            chance = model.probabilities(paragraphs)
+            best = chance[:, :-1].argmax(axis=1)
+            for i in np.flatnonzero(chance[np.arange(len(best)), best] >= least):
+                family = FAMILIES[best[i]]
+                if (alike := template_match(paragraphs[i], family)) >= match:
+                    rows.append((*where[i], family, float(chance[i, best[i]]), alike))
             values = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], columns)
 

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import portions
 from tillroll.llm.tokens import encoder
 from tillroll.session import shared_work_dir
 
@@ -24,7 +25,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int, end_id: in
     """Every document's tokens and end id, cut only where they pass ``capacity``: lengths and checksums."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             ids, starts = encoder(tokenizer).encode(batch["text"].to_pylist(), end_id)
             ids = ids.astype("<u4")
             rows = [

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import portions
 from tillroll.session import shared_work_dir
 
 _SETS = ["ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789", ".,;:", "!?", "|", "#$%&*", "\"'()[]{}<>/\\=+-_@^~`"]
@@ -143,7 +144,7 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     """``id, statistics`` for every document, from one pass over the texts."""
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             values = statistics_of(batch["text"].to_pylist())
             lists = pa.ListArray.from_arrays(np.arange(0, values.size + 1, N_STATISTICS, dtype=np.int32), values.ravel())
             yield pa.record_batch([batch["id"], lists], ["id", "statistics"])

@@ -12,6 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import portions
 from tillroll.llm.components import components
 from tillroll.llm.shingles import mixed, shingle_sets
 from tillroll.session import shared_work_dir
@@ -36,10 +37,9 @@ def shingle_frequencies(texts: DataFrame, words: int) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(SLOTS, np.int64)
-        for batch in batches:
+        for batch in portions(batches):
             sets = shingle_sets(batch["text"].to_pylist(), words)
-            for at in range(0, len(sets), 1000):
-                counts += np.bincount(slot(np.concatenate(sets[at : at + 1000])), minlength=SLOTS)
+            counts += np.bincount(slot(np.concatenate(sets)), minlength=SLOTS)
         yield pa.record_batch([pa.array([counts.astype("<u4").tobytes()], pa.binary())], ["counts"])
 
     tables = texts.select("text").mapInArrow(counted, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, "<u4"))
@@ -95,7 +95,7 @@ def signed_texts(texts: DataFrame, words: int, order: Broadcast, frequent: int,
     """Size, a 128-bit hash, parity bits and signatures of every text's shingle set."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = shingle_sets(batch["text"].to_pylist(), words)
             own = [signatures(s, order.value, frequent, percent) if len(s) else (s, s) for s in sets]
             parity = [np.packbits(np.bincount((s % PARITY_BITS).astype(int), minlength=PARITY_BITS) & 1).tobytes() for s in sets]
@@ -130,7 +130,7 @@ def linked(pairs: DataFrame, texts: DataFrame, parities: DataFrame, words: int,
         return pd.Series([100 * both >= percent * (total - both) for both, total in shared], dtype=bool)
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             sets = [s.tobytes() for s in shingle_sets(batch["text"].to_pylist(), words)]
             yield pa.record_batch([batch["id"], pa.array(sets, pa.binary())], ["id", "set"])
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.llm.batches import portions
 from tillroll.llm.tokens import encoder
 
 BLOCK = 1024
@@ -100,7 +101,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = 0
-        for batch in batches:
+        for batch in portions(batches):
             ids, starts = encoder(tokenizer).encode(batch["text"].to_pylist(), end_id)
             doc_ids, at, rows = batch["doc_id"].to_pylist(), 0, []
             while at < len(doc_ids):
