@@ -153,3 +153,44 @@ def test_segments_separate_clearly_different_products(spark):
     cheap = {segments[f"CHEAP{p}"] for p in range(12)}
     dear = {segments[f"DEAR{p}"] for p in range(12)}
     assert len(cheap) == 1 and len(dear) == 1 and cheap != dear
+
+
+def test_anomalies_in_small_unlabelled_and_uniform_groups(spark):
+    schema = "sale_id long, category string, region string, product_id string, total_amount double, quantity long, profit_margin double"
+    # Invented lines: each group below has one amount far from all others.
+    rows = [(i, "Books", None, "SKU-1", 10.0, 1, 30.0) for i in range(199)] + [(1_000, "Books", None, "SKU-1", 1e6, 1, 30.0)]
+    rows += [(2_000, "Books", "North", "SKU-1", 5e5, 1, 30.0), (2_001, "Books", "North", "SKU-1", 10.0, 1, 30.0)]
+    rows += [(3_000, "Books", "North", "SKU-2", 4e5, 1, 30.0), (3_001, "Books", "North", None, 3e5, 1, 30.0)]
+    flagged = analytics.anomalous_sales(spark.createDataFrame(rows, schema)).where("total_amount_flag")
+    assert {r.sale_id for r in flagged.collect()} == {1_000, 2_000, 3_000, 3_001}
+
+
+def test_forecast_keeps_groups_that_stopped_selling(spark):
+    rows = [("Old", "North", datetime(2023, 1, 5), 100.0), ("Ended", "North", datetime(2025, 1, 5), 100.0)]
+    rows += [("Books", "North", datetime(2025, m, 5), 10.0) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "category string, region string, sold_at timestamp, total_amount double")
+    found = {r.category: r.forecast_sales for r in analytics.sales_forecast(df).collect()}
+    assert found["Old"] == 0 and found["Ended"] < 10 and found["Books"] == pytest.approx(10)
+
+
+def test_reconciliation_shows_a_summary_that_loses_sales(spark, sf001, monkeypatch):
+    from tillroll.operators import summaries
+    from tillroll.plans import quality
+
+    typed_sales = quality.typed_sales
+    monkeypatch.setattr(quality, "typed_sales", lambda *args: typed_sales(*args).where("NOT isnan(total_amount)"))
+    whole = {r.source: r.total_sales for r in quality.sales_total_reconciliation(spark, sf001).collect()}
+    by_region = summaries.summary_by_region
+    monkeypatch.setattr(summaries, "summary_by_region", lambda sales: by_region(sales).where("region = 'North'"))
+    broken = {r.source: r.total_sales for r in quality.sales_total_reconciliation(spark, sf001).collect()}
+    assert whole == pytest.approx(dict.fromkeys(whole, whole["input"]))
+    assert {s for s in whole if broken[s] != pytest.approx(whole[s])} == {"region_summary"}
+
+
+def test_a_row_lost_while_normalising_is_an_error(spark, sf001, monkeypatch):
+    from tillroll.operators import validation
+
+    normalize = validation.normalize_sales
+    monkeypatch.setattr(validation, "normalize_sales", lambda df: normalize(df).where("quantity > 1"))
+    with pytest.raises(ValueError, match="when normalised"):
+        validation.unparseable_counts("sale_rows", spark.read.parquet(f"{sf001}/sale_rows.parquet"))

@@ -17,7 +17,7 @@ def _final_plan(df) -> str:
 
 @pytest.mark.parametrize(
     "query",
-    [quality.sales_total_reconciliation, typed_feed.run_row_counts, quality.label_variants, quality.repeated_sale_rows],
+    [typed_feed.run_row_counts, quality.label_variants, quality.repeated_sale_rows],
     ids=lambda q: q.__name__,
 )
 def test_report_scans_the_sales_once(spark, sf001, query):

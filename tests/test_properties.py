@@ -268,7 +268,7 @@ def test_repeats_and_corrections_match_python(spark, rows):
 def test_sales_matrix_matches_a_pandas_pivot(spark, rows):
     import pandas as pd
 
-    from tillroll.operators.reports import sales_matrix
+    from tillroll.operators.reports import column_names, sales_matrix
 
     # Invented long-form totals; the pivot drops null keys and treats null and NaN cells as 0.
     df = spark.createDataFrame(rows, "region string, category string, total_sales double")
@@ -281,7 +281,7 @@ def test_sales_matrix_matches_a_pandas_pivot(spark, rows):
         return
     pivot = frame.pivot_table(index="region", columns="category", values="total_sales", aggfunc="sum", fill_value=0)
     pivot = pivot.reindex(columns=sorted(frame["category"].unique()), fill_value=0)
-    assert got.columns == ["region", *pivot.columns]
+    assert got.columns == ["region", *column_names(pivot.columns)]
     expected = [(region, *[float(v) for v in values]) for region, values in zip(pivot.index, pivot.values.tolist())]
     actual = [tuple(r) for r in got.collect()]
     assert [a[0] for a in actual] == [e[0] for e in expected]

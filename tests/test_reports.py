@@ -91,7 +91,7 @@ def test_sales_matrix_keeps_labels_that_differ_in_case(spark):
         [("N", "Books", 1.0), ("N", "BOOKS", 2.0), ("N", "", float("nan"))], "region string, category string, total_sales double"
     )
     matrix = reports.sales_matrix(long)
-    assert matrix.columns == ["region", "", "BOOKS", "Books"]
+    assert matrix.columns == ["region", "no_label", "BOOKS", "Books_2"]
     assert tuple(matrix.first()) == ("N", 0.0, 2.0, 1.0)
 
 
@@ -169,3 +169,14 @@ def test_export_report_tables_skips_empty(spark):
     )
     assert list(written) == ["some"] and written["some"].endswith("/some")
     assert spark.read.parquet(written["some"]).count() == 1
+
+
+def test_matrix_is_written_and_read_with_default_settings(spark):
+    from tillroll.session import new_run_dir
+
+    labels = ["Books", "BOOKS", "books", "books_2", "", "Region", None]  # invented labels that clash in several ways
+    long = spark.createDataFrame([("N", label, float(i)) for i, label in enumerate(labels)], "region string, category string, total_sales double")
+    path = new_run_dir(spark, "test-matrix")
+    reports.sales_matrix(long).write.parquet(path)
+    row = spark.read.parquet(path).first().asDict()
+    assert row.pop("region") == "N" and sorted(row.values()) == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]

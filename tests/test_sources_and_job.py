@@ -139,3 +139,17 @@ def test_report_run_reports_an_unwritable_summary(spark, landed_csv, monkeypatch
     assert status["sales_summary"][0].startswith("failed: PermissionError")
     assert all(status[name][0] == "ok" for name in OUTPUTS[1:])
     assert "sales_summary" not in run.locations
+
+
+def test_a_failing_top_five_leaves_the_other_outputs_whole(spark, sf001, monkeypatch):
+    from tillroll.plans import report_job
+    from tillroll.session import new_run_dir
+
+    def broken(*_):
+        raise RuntimeError("no ranking")
+
+    monkeypatch.setattr(report_job, "top_products", broken)
+    spark.read.parquet(f"{sf001}/sale_rows.parquet").createOrReplaceTempView("sales_without_ranking")
+    run = report_job.run_sales_report(spark, report_job.SalesSource(table="sales_without_ranking"), new_run_dir(spark, "runs"))
+    status = {r.output: r.status for r in run.status.collect()}
+    assert "no ranking" in status.pop(report_job.TOP_PRODUCTS_TABLE) and set(status.values()) == {"ok"} and len(status) == 5

@@ -3,7 +3,7 @@
 Run it where a SparkSession can be created, for example::
 
     spark-submit --py-files tillroll.zip --conf spark.checkpoint.dir=hdfs:///work/tillroll \\
-        tillroll/cli.py --database salesdb --table salesraw --csv s3://bucket/raw/ \\
+        tillroll/cli.py --database retail --table till_lines --csv s3://bucket/raw/ \\
         --output s3://bucket/reports \\
         --previous-summary s3://bucket/reports/run-.../sales_summary \\
         --previous-top-products s3://bucket/reports/run-.../sales_top5_by_region

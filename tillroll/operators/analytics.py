@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.reports import matrix_labels
-from tillroll.session import materialize
+from tillroll.session import materialize, shared_work_dir
 
 # Widths, in standard deviations of a normal distribution, of the
 # interquartile range and of the 5th-95th percentile range.
 IQR_TO_SIGMA = 1.349
 WIDE_RANGE_TO_SIGMA = 3.29
+# Least spread of a group of sales lines, as a share of its median.
+LEAST_SPREAD = 0.05
 
 
 def _profile_label(col: str) -> F.Column:
@@ -119,12 +121,14 @@ def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
 
 
 def monthly_sales(sales: DataFrame, time_column: str = "sold_at") -> DataFrame:
-    """Sales per (category, region, month), every month from a group's first to last filled with 0.
+    """Sales per (category, region, month), from a group's first month to the latest of all; 0 where nothing sold.
 
     One chain over one scan: each month with sales also emits the empty
     months up to the group's next month with sales, found with ``lead`` over
-    the group's months (a window holding one row per month).
+    the group's months (a window holding one row per month). A group that no
+    longer sells goes on with 0.
     """
+    latest = F.lit(sales.agg(F.trunc(F.max(time_column).cast(T.DateType()), "month")).first()[0]).cast(T.DateType())
     with_month = sales.where(F.col(time_column).isNotNull()).withColumn(
         "month", F.trunc(F.col(time_column).cast(T.DateType()), "month")
     )
@@ -132,7 +136,7 @@ def monthly_sales(sales: DataFrame, time_column: str = "sold_at") -> DataFrame:
         F.sum(F.nanvl("total_amount", F.lit(0.0))).alias("sales")
     )
     following = F.lead("month").over(Window.partitionBy("category", "region").orderBy("month"))
-    spans = totals.withColumn("__gap_end", F.coalesce(F.add_months(following, -1), F.col("month")))
+    spans = totals.withColumn("__gap_end", F.coalesce(F.add_months(following, -1), latest))
     filled = spans.select(
         "category",
         "region",
@@ -155,11 +159,8 @@ def sales_forecast(sales: DataFrame, history_months: int = 12) -> DataFrame:
     latest month in the data; a group with one month forecasts that month's
     sales.
     """
-    monthly = monthly_sales(sales)
-    latest = monthly.agg(F.max("month")).first()[0]
-    if latest is None:
-        latest = "1970-01-01"
-    indexed = monthly.withColumn("latest", F.lit(latest).cast(T.DateType()))
+    latest = sales.agg(F.trunc(F.max("sold_at").cast(T.DateType()), "month")).first()[0]
+    indexed = monthly_sales(sales).withColumn("latest", F.lit(latest).cast(T.DateType()))
     indexed = indexed.withColumn("__t", F.months_between("month", "latest").cast(T.IntegerType()))
     recent = indexed.where(F.col("__t") > -history_months)
     fitted = recent.groupBy("category", "region").agg(
@@ -184,38 +185,49 @@ def sales_forecast(sales: DataFrame, history_months: int = 12) -> DataFrame:
 
 
 def anomalous_sales(sales: DataFrame, threshold: float = 3.5, min_lines: int = 8) -> DataFrame:
-    """Sales lines whose amount, units or margin sit far from their (product, region) median.
+    """Sales lines whose amount, units or margin sit far from what is usual for their product and region.
 
     The robust z-score of a value is its distance from the group median over
     the group's spread, estimated from the interquartile range (divided by
     1.349, the ratio for normally distributed values) or, where half the
     lines share one value, from the 5th-95th percentile range (divided by
-    3.29). A measure is flagged when the score exceeds ``threshold`` in a
-    group with at least ``min_lines`` lines; a group whose values barely vary
-    flags nothing. All quantiles of a group come from one mergeable sketch
-    pass, and the statistics are joined back to the lines once. Returns the
-    flagged lines with the three scores and flags.
+    3.29). The spread is at least ``LEAST_SPREAD`` of the median, so a value
+    far off is flagged even where all others are equal.
+
+    A line is measured against its (product, region); where that has fewer than
+    ``min_lines`` lines, against its product in all regions; where that has
+    too few as well, or the product is unknown, against its category. A null
+    region or category is a label like any other. All quantiles come from one
+    pass of mergeable sketches. Returns the flagged lines with the three
+    scores and flags.
     """
+    shared_work_dir(sales.sparkSession)
     measures = ("total_amount", "quantity", "profit_margin")
-    keys = ["product_id", "region"]
-    clean = sales.where(F.col("product_id").isNotNull())
     usable = {m: F.nanvl(F.col(m).cast(T.DoubleType()), F.lit(None).cast(T.DoubleType())) for m in measures}
     levels = [0.05, 0.25, 0.5, 0.75, 0.95]
-    stats = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("__lines"),
-        *[F.percentile_approx(usable[m], levels, 1000).alias(f"__q_{m}") for m in measures],
-    )
-    scored = clean.join(stats, keys, "inner")
+    quantiles = F.struct(*[F.percentile_approx(usable[m], levels, 1000).alias(m) for m in measures])
+    groups = [["product_id", "region"], ["product_id"], ["category"]]
+    stats = sales.groupingSets(groups, "product_id", "region", "category").agg(
+        F.count(F.lit(1)).alias("__lines"), quantiles.alias("__q"), F.grouping_id().alias("__grouping")
+    ).checkpoint()
+    scored = sales
+    for place, (keys, grouping) in enumerate(zip(groups, (1, 3, 6), strict=True)):
+        own = stats.where(F.col("__grouping") == grouping)
+        if "product_id" in keys:
+            own = own.where((F.col("__lines") >= min_lines) & F.col("product_id").isNotNull())
+        own = own.select(*[F.col(k).alias(f"__{place}_{k}") for k in keys], F.col("__q").alias(f"__q{place}"))
+        same = [F.col(k).eqNullSafe(F.col(f"__{place}_{k}")) for k in keys]
+        scored = scored.join(own, same, "left")
+    scored = scored.withColumn("__q", F.coalesce("__q0", "__q1", "__q2"))
     columns = {}
     for m in measures:
-        q = F.col(f"__q_{m}")
+        q = F.col("__q")[m]
         iqr, wide = q[3] - q[1], q[4] - q[0]
-        scale = F.when(iqr > 0, iqr / F.lit(IQR_TO_SIGMA)).when(wide > 0, wide / F.lit(WIDE_RANGE_TO_SIGMA))
-        columns[f"{m}_score"] = F.when(F.col("__lines") >= min_lines, (usable[m] - q[2]) / scale)
+        spread = F.when(iqr > 0, iqr / F.lit(IQR_TO_SIGMA)).otherwise(wide / F.lit(WIDE_RANGE_TO_SIGMA))
+        columns[f"{m}_score"] = (usable[m] - q[2]) / F.greatest(spread, F.abs(q[2]) * LEAST_SPREAD, F.lit(LEAST_SPREAD))
     flagged = scored.withColumns(columns).withColumns(
         {f"{m}_flag": F.coalesce(F.abs(F.col(f"{m}_score")) > threshold, F.lit(False)) for m in measures}
     )
-    keep = list(sales.columns)
     return flagged.where(" OR ".join(f"{m}_flag" for m in measures)).select(
-        *keep, *[f"{m}_score" for m in measures], *[f"{m}_flag" for m in measures]
+        *sales.columns, *[f"{m}_score" for m in measures], *[f"{m}_flag" for m in measures]
     )

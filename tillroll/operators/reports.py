@@ -76,14 +76,32 @@ def matrix_labels(long_sales: DataFrame, column: str = "category") -> list[str]:
     return sorted(str(r[0]) for r in rows)
 
 
+def column_names(labels: Sequence[str], taken: Sequence[str] = ("region",)) -> list[str]:
+    """A column name for each label, unique whatever the case.
+
+    A label is its own name; an empty one becomes ``no_label``. Where the name
+    is taken already, case aside, the label gets the first free number from 2
+    on: ``BOOKS, Books`` become ``BOOKS, Books_2``.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for label in labels:
+        name, number = label or "no_label", 1
+        while name.lower() in used:
+            number += 1
+            name = f"{label or 'no_label'}_{number}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def sales_matrix(long_sales: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
     """Pivot long-form (region, category, total_sales) into one row per region.
 
     Rows without a region or category are dropped; a cell with no sales, or
     whose total is null or NaN, is 0. Regions ascend; the category columns
     follow ``categories`` or, by default, every label present in code-point
-    order. Labels that differ only in case stay separate columns: the pivot
-    compares values exactly and the zero fill goes by position, not by name.
+    order. Labels that differ only in case stay separate columns, named by
+    ``column_names``.
     """
     labelled = long_sales.where(F.col("region").isNotNull() & F.col("category").isNotNull())
     labels = list(categories) if categories is not None else matrix_labels(labelled)
@@ -91,7 +109,9 @@ def sales_matrix(long_sales: DataFrame, categories: Sequence[str] | None = None)
         grid = labelled.select("region").distinct()
     else:
         cell = F.nanvl(F.col("total_sales").cast(T.DoubleType()), F.lit(0.0))
-        grid = labelled.groupBy("region").pivot("category", labels).agg(F.sum(cell)).na.fill(0.0)
+        grid = labelled.groupBy("region").pivot("category", labels).agg(F.sum(cell))
+        names = column_names(labels)
+        grid = grid.toDF("region", *names).na.fill(0.0, names)
     # One row per region: the grid is as small as the region labels, so it is
     # sorted in a single partition rather than range-partitioned.
     return grid.coalesce(1).sortWithinPartitions(F.col("region").asc())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import approximate, summaries, validation
@@ -24,28 +24,20 @@ def repeated_sale_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grand sales total of the input and of every summary built from it.
 
-    One scan and one chain of aggregates: a grouping-sets aggregate computes
-    the category-region, region and category groups and the grand total side
-    by side, and each reported total is the sum of its own groups. The
-    long-form region-category table has the same groups as the summary.
+    Each total is summed from the summary that the reports publish, so a
+    summary that loses or repeats sales shows in its own row.
     """
-    groups = typed_sales(spark, tables_dir).groupingSets(
-        [["category", "region"], ["region"], ["category"], []], "category", "region"
-    ).agg(F.sum("total_amount").alias("total_sales"), F.grouping_id().alias("grouping"))
-
-    def total_of(grouping: int) -> Column:
-        return F.sum(F.when(F.col("grouping") == grouping, F.col("total_sales")))
-
-    totals = groups.agg(
-        total_of(3).alias("input"),
-        total_of(0).alias("category_region_summary"),
-        total_of(2).alias("region_summary"),
-        total_of(1).alias("sales_by_category"),
-        total_of(0).alias("sales_by_region_category"),
+    sales = typed_sales(spark, tables_dir)
+    summary = summaries.summary_by_category_region(sales)
+    return validation.sales_totals(
+        {
+            "input": sales.select(F.col("total_amount").alias("total_sales")),
+            "category_region_summary": summary,
+            "region_summary": summaries.summary_by_region(sales),
+            "sales_by_category": summaries.sales_by_category(summary),
+            "sales_by_region_category": summaries.sales_by_region_category(sales),
+        }
     )
-    names = ["input", "category_region_summary", "region_summary", "sales_by_category", "sales_by_region_category"]
-    pairs = ", ".join(f"'{name}', `{name}`" for name in names)
-    return totals.select(F.expr(f"stack({len(names)}, {pairs})").alias("source", "total_sales"))
 
 
 def approx_distinct_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,8 +126,7 @@ class _StepClock:
 
 
 def _failure(exc: Exception) -> str:
-    first_line = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
-    return f"failed: {type(exc).__name__}: {first_line}"[:500]
+    return f"failed: {type(exc).__name__}: {exc}"
 
 
 def chart_datasets(summary: DataFrame, region_summary: DataFrame | None = None) -> dict[str, Callable[[], DataFrame]]:
@@ -215,8 +214,12 @@ def _publish(
     """Aggregate once, then write the six outputs; intermediates live in ``work``."""
     summary, totals, input_rows = _scan_once(sales, work)
     clock.done("aggregate sales")
-    top = work.write(top_products(totals, k), "run-top-products")
-    clock.done("top products")
+    top, top_failure = None, None
+    try:
+        top = work.write(top_products(totals, k), "run-top-products")
+        clock.done("top products")
+    except Exception as exc:  # the other outputs do not need it
+        top_failure = exc
     region_summary = region_summary_from_summary(summary)
 
     summary_rows, region_rows = summary.agg(
@@ -226,7 +229,7 @@ def _publish(
         "input": input_rows,
         "summary_by_category_region": int(summary_rows),
         "summary_by_region": int(region_rows or 0),
-        "top5": top.count(),
+        "top5": top.count() if top is not None else 0,
     }
     log.info("report run %s read %s rows with %s: %s", run_dir, row_counts["input"], reader, row_counts)
     clock.done("row counts")
@@ -242,6 +245,11 @@ def _publish(
             log.exception("output %s failed", name)
             return _failure(exc), 0, None
 
+    def write_top(location: str) -> None:
+        if top_failure is not None:
+            raise top_failure
+        upsert_top_products(top, location, previous.top_products)
+
     def charts() -> list[Published]:
         published = publish_datasets(chart_datasets(summary, region_summary), run_dir)
         clock.done("chart datasets")
@@ -252,19 +260,13 @@ def _publish(
         summary_out = pool.submit(
             keyed, SUMMARY_TABLE, lambda loc: upsert_summary(summary, loc, previous.summary), lambda: summary_batch(summary)
         )
-        top_out = pool.submit(
-            keyed,
-            TOP_PRODUCTS_TABLE,
-            lambda loc: upsert_top_products(top, loc, previous.top_products),
-            lambda: top_products_batch(top),
-        )
+        top_out = pool.submit(keyed, TOP_PRODUCTS_TABLE, write_top, lambda: top_products_batch(top))
         chart_out = pool.submit(charts)
         results = {SUMMARY_TABLE: summary_out.result(), TOP_PRODUCTS_TABLE: top_out.result()}
         for published in chart_out.result():
             if published.error is not None:
                 log.error("dataset %s failed: %s", published.dataset, published.error)
-                first_line = published.error.strip().splitlines()[0] if published.error.strip() else ""
-                results[published.dataset] = (f"failed: {first_line}"[:500], 0, None)
+                results[published.dataset] = (f"failed: {published.error}", 0, None)
             elif published.location is None:
                 results[published.dataset] = ("skipped: no rows", 0, None)
             else:

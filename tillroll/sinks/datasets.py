@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,23 +20,6 @@ class Published:
     error: str | None = None
 
 
-@contextmanager
-def case_sensitive_names(spark: SparkSession) -> Iterator[None]:
-    """Resolve column names case-sensitively for the duration of the block.
-
-    A matrix has one column per label, and labels such as ``Books`` and
-    ``BOOKS`` are different columns; Parquet keeps them apart, but Spark's
-    default case-insensitive resolution would reject the schema.
-    """
-    key = "spark.sql.caseSensitive"
-    before = spark.conf.get(key, "false")
-    spark.conf.set(key, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def publish_dataset(name: str, df: DataFrame, output_dir: str) -> Published:
     """Write one dataset to ``output_dir/name`` unless it is empty.
 
@@ -49,18 +31,8 @@ def publish_dataset(name: str, df: DataFrame, output_dir: str) -> Published:
     if df.isEmpty():
         return Published(name, None, 0)
     location = f"{output_dir.rstrip('/')}/{name}"
-    if _needs_case_sensitive_names(df):
-        with case_sensitive_names(df.sparkSession):
-            df.write.mode("errorifexists").parquet(location)
-            rows = df.sparkSession.read.parquet(location).count()
-    else:
-        df.write.mode("errorifexists").parquet(location)
-        rows = df.sparkSession.read.parquet(location).count()
-    return Published(name, location, rows)
-
-
-def _needs_case_sensitive_names(df: DataFrame) -> bool:
-    return len({c.lower() for c in df.columns}) < len(df.columns)
+    df.write.mode("errorifexists").parquet(location)
+    return Published(name, location, df.sparkSession.read.parquet(location).count())
 
 
 def publish_datasets(
@@ -70,33 +42,17 @@ def publish_datasets(
 
     A dataset may be given as a DataFrame or as a function building it, so
     that an error while building is that dataset's failure alone. The
-    datasets' small jobs run side by side; a dataset whose column names
-    differ only in case is written afterwards on its own, because writing it
-    switches the session to case-sensitive names.
+    datasets' small jobs run side by side.
     """
 
-    def build(name: str, report) -> DataFrame:
-        return report() if callable(report) else report
-
-    def publish(name: str, df: DataFrame) -> Published:
-        try:
-            return publish_dataset(name, df, output_dir)
-        except Exception as exc:  # each output reports its own failure
-            return Published(name, None, 0, f"{type(exc).__name__}: {exc}")
-
-    def first_pass(name: str, report) -> Published | DataFrame:
+    def publish(name: str, report: DataFrame | Callable[[], DataFrame]) -> Published:
         try:
-            df = build(name, report)
+            return publish_dataset(name, report() if callable(report) else report, output_dir)
         except Exception as exc:  # each output reports its own failure
             return Published(name, None, 0, f"{type(exc).__name__}: {exc}")
-        return df if _needs_case_sensitive_names(df) else publish(name, df)
 
     with ThreadPoolExecutor(max_workers=max(1, len(reports))) as pool:
-        futures = {name: pool.submit(first_pass, name, report) for name, report in reports.items()}
-        outcomes = {name: future.result() for name, future in futures.items()}
-    return [
-        outcome if isinstance(outcome, Published) else publish(name, outcome) for name, outcome in outcomes.items()
-    ]
+        return list(pool.map(publish, reports, reports.values()))
 
 
 PUBLISHED_SCHEMA = T.StructType(

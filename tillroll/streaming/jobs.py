@@ -284,7 +284,7 @@ def start_hourly_region_sales(
     sales: DataFrame,
     output_dir: str,
     checkpoint_dir: str,
-    lateness: str = "2 hours",
+    lateness: str = "6 hours",
     available_now: bool = True,
 ) -> StreamingQuery:
     """Sales per region per hour of sale time, each hour written once it closes.
