@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.blocks import finite_vectors, fold_copies, search_in_blocks
 
 LEAF = 64
+SMALL = 16
+POOLED = 1024
 
 
 @dataclass
@@ -25,7 +27,11 @@ class Node:
 
 
 def cover_tree(queries: np.ndarray, data: np.ndarray) -> Node:
-    """One tree over both sets: children lie within half their parent's radius of their own centre."""
+    """One tree over both sets: children lie within half their parent's radius of their own centre.
+
+    In many dimensions most such balls hold hardly a point. Those with fewer
+    than ``SMALL`` are pooled into leaves, which keeps the nodes few.
+    """
     points = np.vstack([queries, data])
     squares = (points**2).sum(axis=1)
 
@@ -42,6 +48,7 @@ def cover_tree(queries: np.ndarray, data: np.ndarray) -> Node:
         parent, rest = todo.pop()
         if len(rest) <= LEAF or parent.radius == 0:
             continue
+        pool = []
         while len(rest):
             centres = rest[:LEAF]
             between = squares[rest][:, None] + squares[centres] - 2 * (points[rest] @ points[centres].T)
@@ -51,10 +58,17 @@ def cover_tree(queries: np.ndarray, data: np.ndarray) -> Node:
                     near = free & (distance[:, place] <= parent.radius / 2)
                     near[place] = True
                     free &= ~near
+                    if near.sum() < SMALL:
+                        pool.append(rest[near])
+                        continue
                     child = node(rest[near], centre, distance[near, place])
                     parent.children.append(child)
                     todo.append((child, rest[near]))
             rest = rest[free]
+        loose = np.concatenate([everything[:0], *pool])
+        for at in range(0, len(loose), POOLED):
+            own = loose[at : at + POOLED]
+            parent.children.append(node(own, own[0], np.linalg.norm(points[own] - points[own[0]], axis=1)))
     return root
 
 
@@ -72,6 +86,8 @@ class Search:
             return
         scores, ids = self.queries[queries] @ self.data[data].T, np.broadcast_to(self.ids[data], (len(queries), len(data)))
         scores[self.query_ids[queries][:, None] == ids] = -np.inf
+        useful = (scores >= self.scores[queries, -1:]).any(axis=0)
+        scores, ids = scores[:, useful], ids[:, useful]
         scores, ids = np.hstack([self.scores[queries], scores]), np.hstack([self.found[queries], ids])
         ids = np.where(scores == -np.inf, np.iinfo(np.int64).max, ids)
         best = np.lexsort((ids, -scores), axis=1)[:, : self.k]
