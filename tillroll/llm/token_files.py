@@ -20,6 +20,11 @@ _HEADER = np.dtype([("count", "<u8"), ("blocks", "<u8")])
 _BLOCK = np.dtype([("start", "<u8"), ("least", "<u8"), ("width", "u1"), ("outliers", "<u2")])
 
 
+def _whole(width: int) -> np.dtype:
+    """The smallest whole number type, highest byte first, that holds ``width`` bits."""
+    return np.dtype(next(f">u{size}" for size in (2, 4, 8) if width <= 8 * size))
+
+
 def pack_numbers(values: np.ndarray, percentile: float = 95) -> bytes:
     """Non-negative numbers as patched frame-of-reference blocks.
 
@@ -40,10 +45,12 @@ def pack_numbers(values: np.ndarray, percentile: float = 95) -> bytes:
     high = rest >> index["width"].astype(np.uint64)[:, None]
     index["outliers"] = np.count_nonzero(high, axis=1)
     bodies: list[bytes] = [b""] * blocks
-    for width in np.unique(index["width"]):
+    for width in np.unique(index["width"]).tolist():
         own = np.flatnonzero(index["width"] == width)
-        bits = (rest[own][:, :, None] >> np.arange(width, dtype=np.uint64)).astype(np.uint8) & 1
-        for i, packed in zip(own, np.packbits(bits.reshape(len(own), -1), axis=1), strict=True):
+        whole = _whole(width)
+        bits = np.unpackbits(rest[own].astype(whole).view(np.uint8).reshape(-1, whole.itemsize), axis=1)
+        bits = bits[:, bits.shape[1] - width :].reshape(len(own), -1)
+        for i, packed in zip(own, np.packbits(bits, axis=1), strict=True):
             places = np.flatnonzero(high[i])
             bodies[i] = packed.tobytes() + places.astype("<u2").tobytes() + high[i][places].astype("<u8").tobytes()
     lengths = np.array([len(b) for b in bodies], np.uint64)
@@ -57,12 +64,12 @@ def unpack_numbers(data: bytes) -> np.ndarray:
     index = np.frombuffer(data, _BLOCK, blocks, _HEADER.itemsize)
     body = np.frombuffer(data, np.uint8, offset=_HEADER.itemsize + index.nbytes)
     grid = np.zeros((blocks, BLOCK), np.uint64)
-    for width in np.unique(index["width"]):
-        own = np.flatnonzero(index["width"] == width)
-        packed = index["start"][own].astype(np.int64)[:, None] + np.arange(BLOCK * int(width) // 8)
-        bits = np.unpackbits(body[packed], axis=1).reshape(len(own), BLOCK, int(width))
-        for place in range(int(width)):
-            grid[own] |= bits[:, :, place].astype(np.uint64) << np.uint64(place)
+    for width in np.unique(index["width"]).tolist():
+        own, whole = np.flatnonzero(index["width"] == width), _whole(width)
+        packed = index["start"][own].astype(np.int64)[:, None] + np.arange(BLOCK * width // 8)
+        bits = np.zeros((len(own) * BLOCK, 8 * whole.itemsize), np.uint8)
+        bits[:, bits.shape[1] - width :] = np.unpackbits(body[packed], axis=1).reshape(len(bits), width)
+        grid[own] = np.packbits(bits, axis=1).view(whole).reshape(len(own), BLOCK)
     for i in np.flatnonzero(index["outliers"]):
         n, at = int(index["outliers"][i]), int(index["start"][i]) + BLOCK * int(index["width"][i]) // 8
         places = body[at : at + 2 * n].view("<u2")

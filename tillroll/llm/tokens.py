@@ -9,7 +9,7 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
-WORDS_KEPT = 400_000
+WORDS_KEPT = 700_000
 
 
 def default_tokenizer() -> str:
