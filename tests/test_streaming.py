@@ -154,59 +154,32 @@ def test_hourly_sales_close_hours_and_drop_late_rows(spark, tmp_path):
     assert all(value == brute[key] for key, value in written.items())
 
 
-def test_stored_summary_keeps_one_row_per_key_after_a_replay(spark, tmp_path):
-    out = str(tmp_path / "out")
-    ddl = "category string, region string, total_sales decimal(38,18), avg_profit_margin decimal(38,18), total_quantity long, batch_id long"
-    # Invented tables: batch 1 written twice, the second time with a last-digit difference in one sum.
-    first = [("Books", "North", D("10"), D("1"), 3, 1), ("Toys", "UNKNOWN_REGION", D("5"), D("2"), 1, 1)]
-    second = [("Books", "North", D("10.000000000001"), D("1"), 3, 1), ("Toys", "UNKNOWN_REGION", D("5"), D("2"), 1, 1)]
-    older = [("Books", "North", D("7"), D("1"), 2, 0)]
-    for rows in (older, first, second):
-        spark.createDataFrame(rows, ddl).write.mode("append").partitionBy("batch_id").parquet(f"{out}/stored")
-    table = jobs.current_stored_summary(spark, out).collect()
-    assert sorted((r.category, r.region) for r in table) == [("Books", "North"), ("Toys", "UNKNOWN_REGION")]
-
-
-def test_compaction_keeps_the_current_summary(spark, landing, tmp_path):
+def test_a_replayed_version_replaces_the_first_and_an_unfinished_one_is_ignored(spark, tmp_path):
+    folder = str(tmp_path / "totals")
+    table = jobs.VersionedTable(folder, keep=2)
+    # Invented totals: micro-batch 1 is written twice, and a writer stops part way through micro-batch 2.
+    for batch_id, units in ((0, 5), (1, 7), (1, 7)):
+        table.write(spark.createDataFrame([("North", units)], "region string, units long"), batch_id)
+    (tmp_path / "totals" / "batch-2-stopped").mkdir()
+    assert [tuple(r) for r in jobs.current_table(spark, folder).collect()] == [("North", 7)]
+    assert [tuple(r) for r in table.before(spark, 2).collect()] == [("North", 7)]
+    assert len(list((tmp_path / "totals").glob("batch-*/_SUCCESS"))) == 2
+
+
+def test_totals_read_by_a_micro_batch_do_not_grow_with_the_batches_before(spark, landing, tmp_path):
     folder, land = landing
     out, checkpoint = str(tmp_path / "out"), str(tmp_path / "checkpoint")
-
-    def start():
+    sizes = []
+    for wave in range(4):
+        land(wave, 0, 200)  # the same keys every time
         stream = jobs.sales_file_stream(spark, f"{folder}/*/*.parquet", files_per_trigger=1)
-        return jobs.start_summary_stream(stream, out, checkpoint)
-
-    def summary_rows():
-        return sorted(
-            (
-                (r.category, r.region, r.total_quantity, None if r.total_sales is None or r.total_sales != r.total_sales else round(r.total_sales, 6))
-                for r in jobs.current_summary(spark, out).collect()
-            ),
-            key=repr,
-        )
-
-    def batch_rows():
-        expected = summary_by_category_region(normalize_sales(spark.read.parquet(f"{folder}/*/*.parquet")))
-        return sorted(
-            (
-                (r.category, r.region, r.total_quantity, None if r.total_sales is None or r.total_sales != r.total_sales else round(r.total_sales, 6))
-                for r in expected.collect()
-            ),
-            key=repr,
-        )
-
-    land(0, 0, 200)
-    land(1, 200, 200)
-    start().awaitTermination()
-    before = summary_rows()
-    covered = jobs.compact_changes(spark, out, ("category", "region"))
-    assert covered is not None and covered >= 0
-    assert summary_rows() == before == batch_rows()
-    land(2, 400, 250)
-    start().awaitTermination()
-    assert summary_rows() == batch_rows()
+        jobs.start_summary_stream(stream, out, checkpoint).awaitTermination()
+        sizes.append(jobs.current_summary(spark, out).count())
+    assert sizes == sizes[:1] * 4
+    assert jobs.current_summary(spark, out).agg({"total_quantity": "sum"}).first()[0] == 4 * sum(r[8] for r in _rows(0, 200))
 
 
-def test_summary_upsert_stream_across_a_compaction(spark, landing, tmp_path):
+def test_summary_upsert_stream_across_a_restart(spark, landing, tmp_path):
     from tillroll.sinks.keyed import upsert_summary
 
     folder, land = landing
@@ -225,7 +198,6 @@ def test_summary_upsert_stream_across_a_compaction(spark, landing, tmp_path):
     land(0, 0, 150)
     land(1, 150, 150)
     start().awaitTermination()
-    jobs.compact_changes(spark, out, ("category", "region"))
     land(2, 300, 150)
     start().awaitTermination()
     streamed = jobs.current_stored_summary(spark, out)

@@ -6,35 +6,31 @@ micro-batch took in the checkpoint, and the aggregation state lives in the
 state store under the same checkpoint, so a stopped stream resumes where it
 stopped and no row is lost or counted twice.
 
-Running totals are published as an append-only change log: every
-micro-batch appends the rows whose totals it changed, tagged with its batch
-id. A micro-batch replayed after a stop recomputes the same rows from the
-same input and state, so a reader that takes the latest row per key gets
-the same answer whether or not a replay happened, and no file ever has to
-be deleted or overwritten. :func:`compact_changes` folds a long log into a
-snapshot so that readers scan the snapshot and the few changes after it.
+Running totals are kept as a table that every micro-batch merges its changed
+rows into and writes anew, so its work depends on the totals and its own rows
+and never on how many micro-batches came before. A micro-batch replayed after
+a stop starts from the table its predecessor left and writes the same rows.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.export import keep_one_per_key, summary_batch
+from tillroll.operators.export import summary_batch
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import top_products
 from tillroll.operators.summaries import product_totals_by_region, summary_by_category_region
 from tillroll.schema import SALE_ROWS_SCHEMA, STORED_SUMMARY_SCHEMA, SUMMARY_KEYS, TEXT_FEED_SCHEMA
-from tillroll.session import hadoop_path
+from tillroll.session import hadoop_path, shared_work_dir
 from tillroll.sinks.keyed import merge_by_key, read_stored
 from tillroll.sources.readers import CSV_OPTIONS, KEEP_EMPTY_STRINGS
 
-BATCH_ID = "batch_id"
 PRODUCT_KEYS = ("region", "product_id", "product_name")
 
 
@@ -64,74 +60,76 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
 
 
-def _append_changes(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_ID, F.lit(batch_id).cast(T.LongType())).write.mode("append").parquet(path)
+def _versions(spark: SparkSession, folder: str) -> list[tuple[int, str]]:
+    """(micro-batch, folder) of every version of a table that Spark finished writing, oldest first."""
+    filesystem, root = hadoop_path(spark, folder)
+    if not filesystem.exists(root):
+        return []
+    paths = [status.getPath() for status in filesystem.listStatus(root)]
+    written = [p for p in paths if filesystem.exists(hadoop_path(spark, f"{p.toString()}/_SUCCESS")[1])]
+    return sorted((int(p.getName().split("-")[1]), p.toString()) for p in written)
 
-    return write
 
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete version of a table that a stream keeps in ``folder``."""
+    return spark.read.parquet(_versions(spark, folder)[-1][1])
 
-SNAPSHOTS = "snapshots"
 
+class VersionedTable:
+    """A table written anew by every micro-batch, each time to a folder of its own.
 
-def _committed_snapshots(spark: SparkSession, output_dir: str) -> list[tuple[int, str]]:
-    """(last batch covered, folder) of every snapshot Spark finished writing, oldest first."""
-    filesystem, root = hadoop_path(spark, f"{output_dir}/{SNAPSHOTS}")
-    if not filesystem.exists(root):
-        return []
-    found = []
-    for status in filesystem.listStatus(root):
-        folder = status.getPath().toString()
-        name = status.getPath().getName()
-        committed = filesystem.exists(hadoop_path(spark, f"{folder}/_SUCCESS")[1])
-        if name.startswith("upto=") and committed:
-            found.append((int(name[len("upto=") :].split("-")[0]), folder))
-    return sorted(found)
-
-
-def change_log(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every logged change still needed: the newest snapshot plus the changes logged after it."""
-    changes = spark.read.parquet(f"{output_dir}/changes")
-    snapshots = _committed_snapshots(spark, output_dir)
-    if not snapshots:
-        return changes
-    upto, folder = snapshots[-1]
-    return spark.read.parquet(folder).unionByName(changes.where(F.col(BATCH_ID) > F.lit(upto)))
-
-
-def compact_changes(spark: SparkSession, output_dir: str, keys: Sequence[str]) -> int | None:
-    """Fold the change log into a snapshot holding the latest row per key; returns the last batch covered.
-
-    The newest logged batch may still be being written by a running stream,
-    so the snapshot covers every batch before it; batches run one after
-    another, so all of those are complete. The snapshot goes to a new
-    folder and is used only once Spark has committed it; the change log
-    itself is left as it is.
+    A replayed micro-batch writes another version under its own number, and
+    readers take the newest complete one. Of the versions written by this
+    object all but the last ``keep`` are removed, which leaves readers time to
+    finish with an older one.
     """
-    log = change_log(spark, output_dir)
-    newest = log.agg(F.max(BATCH_ID)).first()[0]
-    if newest is None or newest < 1:
-        return None
-    upto = int(newest) - 1
-    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_ID).desc())
-    latest = (
-        log.where(F.col(BATCH_ID) <= F.lit(upto))
-        .withColumn("__latest", F.row_number().over(window))
-        .where("__latest = 1")
-        .drop("__latest")
-    )
-    latest.write.mode("errorifexists").parquet(f"{output_dir}/{SNAPSHOTS}/upto={upto}-{uuid.uuid4().hex[:8]}")
-    return upto
-
 
-def latest_rows(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The most recent row per key of a change log, without the batch id.
+    def __init__(self, folder: str, keep: int = 3) -> None:
+        self.folder = folder
+        self.keep = keep
+        self.written: list[str] = []
+
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
+        """The table as the micro-batches before ``batch_id`` left it."""
+        earlier = [path for number, path in _versions(spark, self.folder) if number < batch_id]
+        return spark.read.parquet(earlier[-1]) if earlier else None
+
+    def write(self, table: DataFrame, batch_id: int) -> DataFrame:
+        """Write the version of ``batch_id``; the table as read back."""
+        spark = table.sparkSession
+        path = f"{self.folder}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        table.write.parquet(path)
+        self.written.append(path)
+        while len(self.written) > self.keep:
+            filesystem, old = hadoop_path(spark, self.written.pop(0))
+            filesystem.delete(old, True)
+        return spark.read.schema(table.schema).parquet(path)
+
+
+def _keep_totals(
+    running: DataFrame,
+    keys: Sequence[str],
+    output_dir: str,
+    checkpoint_dir: str,
+    available_now: bool,
+    publish: Callable[[DataFrame, int], object] | None = None,
+) -> StreamingQuery:
+    """Merge the totals that each micro-batch changed into ``output_dir/totals``, then publish from them.
 
-    Keys compare null-safe (a null key is a key). Rows of one batch for one
-    key are identical, so any of them will do.
+    A micro-batch reads the last totals and its own rows, however many came before it.
     """
-    window = Window.partitionBy(*[F.col(k) for k in keys]).orderBy(F.col(BATCH_ID).desc())
-    return log.withColumn("__latest", F.row_number().over(window)).where("__latest = 1").drop("__latest", BATCH_ID)
+    totals = VersionedTable(f"{output_dir}/totals")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        # The batch is written once first, since the merge reads it twice.
+        changed = batch.checkpoint()
+        current = totals.write(merge_by_key(changed, totals.before(batch.sparkSession, batch_id), keys), batch_id)
+        if publish:
+            publish(current, batch_id)
+
+    shared_work_dir(running.sparkSession)
+    writer = running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    return _trigger(writer, available_now).start()
 
 
 def start_summary_stream(
@@ -140,23 +138,18 @@ def start_summary_stream(
     checkpoint_dir: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Keep the category-region summary of a sales stream in ``output_dir/changes``.
+    """Keep the category-region summary of a sales stream in ``output_dir/totals``.
 
     Every micro-batch is normalised as the batch job does; late sales count
     like any other because no time window applies.
     """
     running = summary_by_category_region(normalize_sales(sales))
-    writer = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_append_changes(f"{output_dir}/changes"))
-    )
-    return _trigger(writer, available_now).start()
+    return _keep_totals(running, SUMMARY_KEYS, output_dir, checkpoint_dir, available_now)
 
 
 def current_summary(spark: SparkSession, output_dir: str) -> DataFrame:
     """The category-region summary as of the last finished micro-batch."""
-    return latest_rows(change_log(spark, output_dir), SUMMARY_KEYS)
+    return current_table(spark, f"{output_dir}/totals")
 
 
 def start_product_totals_stream(
@@ -164,29 +157,17 @@ def start_product_totals_stream(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    publish_top: int | None = 5,
+    publish_top: int = 5,
 ) -> StreamingQuery:
-    """Keep running units and revenue per (region, product id, name) in ``output_dir/changes``.
+    """Keep running units and revenue per (region, product id, name) in ``output_dir/totals``.
 
-    With ``publish_top`` set, every micro-batch also writes the current best
-    sellers per region, ranked as the batch report ranks them, to
-    ``output_dir/top/batch_id=<id>``; :func:`published_top_products` reads
-    the newest.
+    Every micro-batch also writes the current best sellers per region, ranked
+    as the batch report ranks them; :func:`published_top_products` reads them.
     """
     running = product_totals_by_region(normalize_sales(sales))
-    changes = f"{output_dir}/changes"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        _append_changes(changes)(batch, batch_id)
-        if publish_top:
-            spark = batch.sparkSession
-            totals = latest_rows(change_log(spark, output_dir).where(F.col(BATCH_ID) <= batch_id), PRODUCT_KEYS)
-            top_products(totals, publish_top).write.mode("append").parquet(f"{output_dir}/top/{BATCH_ID}={batch_id}")
-
-    writer = (
-        running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
-    )
-    return _trigger(writer, available_now).start()
+    top = VersionedTable(f"{output_dir}/top")
+    publish = lambda totals, batch_id: top.write(top_products(totals, publish_top), batch_id)
+    return _keep_totals(running, PRODUCT_KEYS, output_dir, checkpoint_dir, available_now, publish)
 
 
 def current_top_products(spark: SparkSession, output_dir: str, k: int = 5) -> DataFrame:
@@ -195,20 +176,12 @@ def current_top_products(spark: SparkSession, output_dir: str, k: int = 5) -> Da
     A product can leave the top ``k`` when others overtake it or returns
     lower its total; only the current top ``k`` is returned.
     """
-    totals = latest_rows(change_log(spark, output_dir), PRODUCT_KEYS)
-    return top_products(totals, k)
+    return top_products(current_table(spark, f"{output_dir}/totals"), k)
 
 
 def published_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The best sellers per region as published by the last finished micro-batch.
-
-    A replayed micro-batch may have published twice; one row per region and
-    rank is kept.
-    """
-    versions = spark.read.parquet(f"{output_dir}/top")
-    last = versions.agg(F.max(BATCH_ID)).first()[0]
-    table = versions.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)
-    return keep_one_per_key(table, ("region", "rank"), [F.col("product_id").asc_nulls_last()])
+    """The best sellers per region as published by the last finished micro-batch."""
+    return current_table(spark, f"{output_dir}/top")
 
 
 def start_summary_upsert_stream(
@@ -220,43 +193,25 @@ def start_summary_upsert_stream(
 ) -> StreamingQuery:
     """Upsert the running summary into the stored summary table after every micro-batch.
 
-    Each micro-batch appends the raw running totals it changed to
-    ``output_dir/changes`` and then writes the stored table as of this batch
-    to ``output_dir/stored/batch_id=<id>``: the table read from
-    ``stored_path`` merged with every key's current totals, encoded and
-    labelled as the batch upsert does. Because the merge always starts from
-    the same stored table and the full current totals, a replayed batch
-    writes the same rows, and keys whose labels collide (null and empty)
-    are settled over all their groups.
+    The table read from ``stored_path`` is merged with every key's current
+    totals, encoded and labelled as the batch upsert does. Because the merge
+    always starts from the same stored table and the full current totals, a
+    replayed batch writes the same rows, and keys whose labels collide (null
+    and empty) are settled over all their groups.
     """
     running = summary_by_category_region(normalize_sales(sales))
-    changes = f"{output_dir}/changes"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _append_changes(changes)(batch, batch_id)
-        spark = batch.sparkSession
-        log = change_log(spark, output_dir).where(F.col(BATCH_ID) <= batch_id)
-        stored = read_stored(spark, stored_path, STORED_SUMMARY_SCHEMA)
-        merged = merge_by_key(summary_batch(latest_rows(log, SUMMARY_KEYS)), stored, SUMMARY_KEYS)
-        merged.write.mode("append").parquet(f"{output_dir}/stored/{BATCH_ID}={batch_id}")
-
-    writer = (
-        running.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(upsert)
-    )
-    return _trigger(writer, available_now).start()
+    table = VersionedTable(f"{output_dir}/stored")
 
+    def upsert(totals: DataFrame, batch_id: int) -> None:
+        stored = read_stored(totals.sparkSession, stored_path, STORED_SUMMARY_SCHEMA)
+        table.write(merge_by_key(summary_batch(totals), stored, SUMMARY_KEYS), batch_id)
 
-def current_stored_summary(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The stored summary table as written by the last finished micro-batch.
+    return _keep_totals(running, SUMMARY_KEYS, output_dir, checkpoint_dir, available_now, upsert)
 
-    A micro-batch replayed after a stop may have written its table twice;
-    exactly one row per key is kept.
-    """
-    versions = spark.read.parquet(f"{output_dir}/stored")
-    last = versions.agg(F.max(BATCH_ID)).first()[0]
-    table = versions.where(F.col(BATCH_ID) == F.lit(last)).drop(BATCH_ID)
-    preference = [F.col(c).desc_nulls_last() for c in ("total_sales", "avg_profit_margin", "total_quantity")]
-    return keep_one_per_key(table, SUMMARY_KEYS, preference)
+
+def current_stored_summary(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored summary table as written by the last finished micro-batch."""
+    return current_table(spark, f"{output_dir}/stored")
 
 
 def start_text_feed_ingest(
