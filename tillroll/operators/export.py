@@ -130,3 +130,21 @@ def top_product_items(top: DataFrame) -> DataFrame:
     """Sparse records of the top products per region as a keyed store receives them."""
     safe = labelled_top_products(top).withColumn("total_revenue", to_fixed_decimal(F.col("total_revenue")))
     return sparse_items(safe, TOP_PRODUCTS_KEYS, ["product_name", "units_sold", "total_revenue", "rank"])
+
+
+def summary_changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a summary batch changes in the stored summary: status per key, sales before and now, and the differences."""
+    keys = list(SUMMARY_KEYS)
+    side = lambda df, name: df.select(
+        *keys, F.col("total_sales").alias(f"{name}_sales"), F.col("total_quantity").alias(f"{name}_units"), F.lit(True).alias(name)
+    )
+    both = side(batch, "current").join(side(stored, "stored"), keys, "full")
+    status = F.when(F.col("stored").isNull(), "new").when(F.col("current").isNull(), "not seen").otherwise("updated")
+    return both.select(
+        *keys,
+        status.alias("status"),
+        F.col("stored_sales").cast("double").alias("stored_sales"),
+        F.col("current_sales").cast("double").alias("current_sales"),
+        (F.col("current_sales") - F.col("stored_sales")).cast("double").alias("sales_change"),
+        (F.col("current_units") - F.col("stored_units")).alias("quantity_change"),
+    )

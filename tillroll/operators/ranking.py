@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import materialize
+from tillroll.session import materialize, shared_work_dir
 
 # Offsets tables up to this many rows (a few megabytes) are broadcast; larger
 # ones are joined by a shuffle on (slice, group).
@@ -110,3 +110,43 @@ def top_products_by_region(sales: DataFrame, k: int = 5) -> DataFrame:
         F.sum("total_amount").alias("total_revenue"),
     )
     return top_products(totals, k)
+
+
+def abc_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:
+    """Products in order of units sold with their running total and class A, B or C.
+
+    A product is in class A while the products before it carry less than
+    ``a_percent`` of all positive units, in B while they carry less than
+    ``b_percent``, else in C. Products without positive units are in C.
+
+    The products are range-partitioned by rank; counts and sums per slice give
+    each slice what precedes it, so no task sees more than its own slice.
+    """
+    shared_work_dir(sales.sparkSession)
+    order = [F.col("units_sold").desc_nulls_last(), F.col("product_id").asc()]
+    totals = sales.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+    sliced = totals.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()).checkpoint()
+    positive = F.greatest("units_sold", F.lit(0))
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)  # a row per slice, not per product
+    before = sliced.groupBy("slice").agg(F.count("*").alias("products"), F.sum(positive).alias("units")).select(
+        "slice",
+        F.coalesce(F.sum("products").over(earlier), F.lit(0)).alias("products_before"),
+        F.coalesce(F.sum("units").over(earlier), F.lit(0)).alias("units_before"),
+        F.sum("units").over(Window.partitionBy()).alias("all_units"),
+    )
+    so_far = Window.partitionBy("slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    placed = sliced.join(before, "slice").select(
+        "product_id",
+        "units_sold",
+        (F.col("products_before") + F.count("*").over(so_far)).alias("position"),
+        (F.col("units_before") + F.sum(positive).over(so_far)).alias("cumulative_units"),
+        "all_units",
+    )
+    sold_before = (F.col("cumulative_units") - F.col("units_sold")) * 100
+    abc = (
+        F.when(F.coalesce(F.col("units_sold") <= 0, F.lit(True)), "C")
+        .when(sold_before < F.col("all_units") * a_percent, "A")
+        .when(sold_before < F.col("all_units") * b_percent, "B")
+        .otherwise("C")
+    )
+    return placed.select("product_id", "units_sold", "position", "cumulative_units", abc.alias("abc_class"))

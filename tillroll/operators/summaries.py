@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,3 +97,33 @@ def row_counts(tables: Mapping[str, DataFrame | None]) -> DataFrame:
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
+
+
+def summary_history(sales: DataFrame, arrival: str = "ingested_at") -> DataFrame:
+    """The category-region summary as it stood at the end of every calendar month of arrival.
+
+    Each month's sums are formed once and added up over the months, so a row of
+    sales counts in every summary from the month it arrived. Months without
+    arrivals repeat the month before.
+    """
+    month = F.trunc(F.col(arrival).cast(T.DateType()), "month")
+    latest = F.lit(sales.agg(F.trunc(F.max(arrival).cast(T.DateType()), "month")).first()[0]).cast(T.DateType())
+    arrived = sales.where(F.col(arrival).isNotNull()).groupBy("category", "region", month.alias("month")).agg(
+        F.sum("total_amount").alias("amount"),
+        F.sum("profit_margin").alias("margins"),
+        F.count("profit_margin").alias("with_margin"),
+        F.sum("quantity").alias("units"),
+    )
+    months = Window.partitionBy("category", "region").orderBy("month")  # a row per month of one group
+    so_far = months.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("month").over(months), -1), latest)
+    return arrived.select(
+        "category",
+        "region",
+        F.sum("amount").over(so_far).alias("total_sales"),
+        F.try_divide(F.sum("margins").over(so_far), F.sum("with_margin").over(so_far)).alias("avg_profit_margin"),
+        F.sum("units").over(so_far).alias("total_quantity"),
+        F.sequence("month", until, F.expr("INTERVAL 1 MONTH")).alias("months"),
+    ).select(
+        F.explode("months").alias("as_of_month"), "category", "region", "total_sales", "avg_profit_margin", "total_quantity"
+    )

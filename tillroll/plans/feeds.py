@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.parsing import text_to_double, text_to_whole_number
 from tillroll.operators import normalize as N
 from tillroll.operators import summaries, validation
 from tillroll.operators.ranking import top_products
+from tillroll.session import new_run_dir
 from tillroll.sources.readers import read_table
 
 TYPED_FEED = "sale_rows"
@@ -124,3 +126,16 @@ def unparseable_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed and numeric canonical column: rows, missing values and values that failed to convert."""
     parts = [validation.unparseable_counts(name, read_table(spark, tables_dir, name)) for name in FEEDS]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def recovered_product_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The product code behind each sale of the two feeds without one, found by product name."""
+    feeds = {feed: read_table(spark, tables_dir, feed) for feed in (TEXT_FEED, LEGACY_FEED)}
+    return validation.recovered_codes(feeds, read_table(spark, tables_dir, TYPED_FEED))
+
+
+def text_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable numbers of the text feed with the number each evidently means; readable rows are written apart."""
+    conversions = {"sale_amount": text_to_double, "quantity_sold": text_to_whole_number, "profit": text_to_double}
+    feed = read_table(spark, tables_dir, TEXT_FEED)
+    return validation.set_unreadable_aside(feed, conversions, new_run_dir(spark, "text-feed")).drop("place")

@@ -75,3 +75,9 @@ def export_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
     with WorkTables(spark) as work:
         summary = work.write(category_region_summary(spark, tables_dir), "export-summary")
         return published_table(spark, publish_datasets(chart_datasets(summary), output))
+
+
+def summary_changes_since_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What this run's summary changes in the stored one: new, updated and no longer seen keys."""
+    stored = spark.read.parquet(_snapshot_path(tables_dir, SUMMARY_SNAPSHOT))
+    return export.summary_changes(export.summary_batch(category_region_summary(spark, tables_dir)), stored)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import reports, summaries
 from tillroll.operators.normalize import normalize_sales
-from tillroll.operators.ranking import rank_products, top_products
+from tillroll.operators.ranking import abc_classes, rank_products, top_products
 from tillroll.sources.readers import read_table
 
 SALES_TABLE = "sale_rows"
@@ -131,3 +131,13 @@ def bounded_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
         columns=["region", "product_id", "units_sold"],
         order_by=order,
     )
+
+
+def product_abc_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products by units sold with class A, B or C: which few carry the sales."""
+    return abc_classes(typed_sales(spark, tables_dir))
+
+
+def summary_history_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The category-region summary as it stood at the end of every month."""
+    return summaries.summary_history(normalize_sales(read_table(spark, tables_dir, SALES_TABLE), keep=["ingested_at"]))
