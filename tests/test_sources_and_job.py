@@ -153,3 +153,19 @@ def test_a_failing_top_five_leaves_the_other_outputs_whole(spark, sf001, monkeyp
     run = report_job.run_sales_report(spark, report_job.SalesSource(table="sales_without_ranking"), new_run_dir(spark, "runs"))
     status = {r.output: r.status for r in run.status.collect()}
     assert "no ranking" in status.pop(report_job.TOP_PRODUCTS_TABLE) and set(status.values()) == {"ok"} and len(status) == 5
+
+
+def test_results_are_found_by_name_and_merged_by_the_next_run(spark, landed_csv):
+    database = f"reports_{new_run_dir(spark, 'names')[-12:]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{new_run_dir(spark, 'database')}'")
+    # Invented sale under a key that the landed exports do not have.
+    spark.createDataFrame([("Garden", "West", 12.0)], "category string, region string, total_amount double").createOrReplaceTempView("one_sale")
+    first = run_sales_report(spark, SalesSource(table="one_sale"), new_run_dir(spark, "runs"), names_in=database)
+    assert spark.table(f"{database}.sales_summary").count() == 1
+    second = run_sales_report(spark, SalesSource(csv_paths=[landed_csv]), new_run_dir(spark, "runs"), names_in=database)
+    assert first.run_dir != second.run_dir
+    merged = spark.table(f"{database}.sales_summary")
+    assert merged.where("category = 'Garden' AND region = 'West'").count() == 1
+    assert merged.count() == 1 + second.row_counts["summary_by_category_region"]
+    chart = spark.table(f"{database}.total_sales_by_category")
+    assert chart.where("category = 'Garden'").count() == 0

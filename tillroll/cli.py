@@ -4,9 +4,7 @@ Run it where a SparkSession can be created, for example::
 
     spark-submit --py-files tillroll.zip --conf spark.checkpoint.dir=hdfs:///work/tillroll \\
         tillroll/cli.py --database retail --table till_lines --csv s3://bucket/raw/ \\
-        --output s3://bucket/reports \\
-        --previous-summary s3://bucket/reports/run-.../sales_summary \\
-        --previous-top-products s3://bucket/reports/run-.../sales_top5_by_region
+        --output s3://bucket/reports --names-in reports
 
 It prints the status table and one JSON line with the run folder, where each
 output went and the row counts, and exits with 1 when any output failed.
@@ -29,6 +27,7 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--database", help="catalog database of the table")
     parser.add_argument("--csv", action="append", default=None, help="folder of landed CSV exports (repeatable)")
     parser.add_argument("--output", required=True, help="folder under which this run's folder is created")
+    parser.add_argument("--names-in", help="catalog database that shows every current result under a fixed name")
     parser.add_argument("--previous-summary", help="stored summary table of the previous run")
     parser.add_argument("--previous-top-products", help="stored top-products table of the previous run")
     parser.add_argument("--top", type=int, default=5, help="best sellers kept per region")
@@ -47,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
         args.output,
         StoredTables(args.previous_summary, args.previous_top_products),
         k=args.top,
+        names_in=args.names_in,
     )
     rows = run.status.collect()
     run.status.show(truncate=False)

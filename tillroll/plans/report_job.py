@@ -63,6 +63,7 @@ from tillroll.schema import (
 from tillroll.session import WorkTables, shared_work_dir
 from tillroll.sinks.datasets import Published, publish_datasets
 from tillroll.sinks.keyed import upsert_summary, upsert_top_products
+from tillroll.sinks.named import show_as, shown_location
 from tillroll.sources.readers import scan_with_fallback
 
 log = logging.getLogger(__name__)
@@ -183,14 +184,25 @@ def run_sales_report(
     output_root: str,
     previous: StoredTables | None = None,
     k: int = 5,
+    names_in: str | None = None,
 ) -> ReportRun:
     """Run the whole report; returns the run folder, the reader used and the status table.
 
     ``status`` has one row per output: ``output``, ``status`` (``'ok'`` or
     text naming the failure) and ``row_count``, the rows this run wrote
     there (for the keyed tables, the distinct keys of this run's batch).
+
+    With ``names_in``, a catalog database, every output is shown there under
+    its own name once it is complete, and the stored tables to merge into are
+    those that the last run left under their names, unless ``previous`` names
+    others. An output that fails or has no rows leaves its name as it was.
     """
     previous = previous or StoredTables()
+    if names_in:
+        previous = StoredTables(
+            previous.summary or shown_location(spark, f"{names_in}.{SUMMARY_TABLE}"),
+            previous.top_products or shown_location(spark, f"{names_in}.{TOP_PRODUCTS_TABLE}"),
+        )
     clock = _StepClock()
     shared_work_dir(spark)
     raw, reader = scan_with_fallback(spark, source.table, source.csv_paths, source.database)
@@ -198,7 +210,11 @@ def run_sales_report(
     run_dir = f"{output_root.rstrip('/')}/run-{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
 
     with WorkTables(spark) as work:
-        return _publish(spark, sales, reader, run_dir, previous, k, work, clock)
+        run = _publish(spark, sales, reader, run_dir, previous, k, work, clock)
+    if names_in:
+        for name, location in run.locations.items():
+            show_as(spark, f"{names_in}.{name}", location)
+    return run
 
 
 def _publish(
