@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.reports import matrix_labels
-from tillroll.session import materialize, shared_work_dir
+from tillroll.session import shared_work_dir
 
 # Widths, in standard deviations of a normal distribution, of the
 # interquartile range and of the 5th-95th percentile range.
 IQR_TO_SIGMA = 1.349
 WIDE_RANGE_TO_SIGMA = 3.29
+# Labels are hashed into so many shares of a product's profile.
+PROFILE_SLOTS = 16
 # Least spread of a group of sales lines, as a share of its median.
 LEAST_SPREAD = 0.05
 
@@ -46,14 +47,16 @@ def product_profiles(sales: DataFrame) -> DataFrame:
     One scan: a grouping-sets aggregate forms the per-product totals and the
     per-product units by folded region and by folded category together; it
     is written once to the shared work folder, and the share columns are
-    pivoted from that small table.
+    pivoted from that small table. Labels are hashed into ``PROFILE_SLOTS``
+    shares each, so a profile has the same width however many labels there are.
     """
     labelled = (
         sales.where(F.col("product_id").isNotNull())
         .withColumn("__region", _profile_label("region"))
         .withColumn("__category", _profile_label("category"))
     )
-    grouped = materialize(
+    shared_work_dir(sales.sparkSession)
+    grouped = (
         labelled.groupingSets(
             [["product_id"], ["product_id", "__region"], ["product_id", "__category"]],
             "product_id",
@@ -66,14 +69,15 @@ def product_profiles(sales: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("lines"),
             F.sum(F.abs(F.col("quantity"))).alias("moved"),
             F.grouping_id().alias("__grouping"),
-        ),
-        "product-profile-groups",
+        )
+        .checkpoint()
     )
     profile = grouped.where(F.col("__grouping") == 3).select("product_id", "units_sold", "revenue", "avg_margin", "lines")
     for column, grouping in (("__region", 1), ("__category", 2)):
         parts = grouped.where(F.col("__grouping") == grouping)
-        labels = matrix_labels(parts, column)
-        units = parts.groupBy("product_id").pivot(column, labels).agg(F.sum("moved")).na.fill(0)
+        labels = list(range(PROFILE_SLOTS))
+        slots = parts.withColumn("__slot", F.pmod(F.xxhash64(column), F.lit(PROFILE_SLOTS)).cast("int"))
+        units = slots.groupBy("product_id").pivot("__slot", labels).agg(F.sum("moved")).na.fill(0)
         named = units.toDF("product_id", *[f"share{column}_{i}" for i in range(len(labels))])
         total = sum((F.col(f"share{column}_{i}") for i in range(len(labels))), F.lit(0))
         shares = named.select(
@@ -84,9 +88,12 @@ def product_profiles(sales: DataFrame) -> DataFrame:
     return profile.na.fill(0.0)
 
 
-def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 40) -> DataFrame:
+def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 200) -> DataFrame:
     """Products grouped into ``k`` segments by sales profile (k-means on standardised features).
 
+    Passes over the products go on until the centres stay where they are; an
+    error is raised if ``max_iter`` passes do not suffice.
+
     Output: product id, segment, units sold, revenue, mean margin and the
     number of lines.
     """
@@ -110,6 +117,8 @@ def product_segments(sales: DataFrame, k: int = 4, seed: int = 7, max_iter: int
         ]
     )
     model = pipeline.fit(features)
+    if model.stages[-1].summary.numIter >= max_iter:
+        raise RuntimeError(f"the segments still moved after {max_iter} passes; allow more")
     return model.transform(features).select(
         "product_id",
         F.col("segment").cast(T.IntegerType()).alias("segment"),

@@ -22,11 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.session import materialize, shared_work_dir
-
-# Offsets tables up to this many rows (a few megabytes) are broadcast; larger
-# ones are joined by a shuffle on (slice, group).
-MAX_BROADCAST_OFFSET_ROWS = 100_000
+from tillroll.session import shared_work_dir
 
 
 def product_order() -> list[Column]:
@@ -51,17 +47,18 @@ def number_rows(
 
     The rows are range-partitioned on (group, order) and sorted inside each
     slice; the slice index and the position in the slice are written once
-    to a table in the shared work folder, so the numbers survive lost
+    to a checkpoint in the shared work folder, so the numbers survive lost
     executors and re-execution. A small table of per-(slice, group) counts gives each
     slice the number of the group's rows that precede it.
     """
     spec = [F.col(c).asc_nulls_last() for c in partition_by] + list(order)
-    sliced = materialize(
+    shared_work_dir(df.sparkSession)
+    sliced = (
         df.repartitionByRange(*spec)
         .sortWithinPartitions(*spec)
         .withColumn("__slice", F.spark_partition_id())
-        .withColumn("__pos", F.monotonically_increasing_id()),
-        "numbered-slices",
+        .withColumn("__pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
     group_alias = [f"__g{i}" for i in range(len(partition_by))]
     counts = sliced.groupBy(
@@ -74,11 +71,10 @@ def number_rows(
         "__first",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"),
     )
-    small = offsets.count() <= MAX_BROADCAST_OFFSET_ROWS
     condition = sliced["__slice"] == offsets["__slice"]
     for column, alias in zip(partition_by, group_alias):
         condition = condition & sliced[column].eqNullSafe(offsets[alias])
-    joined = sliced.join(F.broadcast(offsets) if small else offsets, condition, "inner")
+    joined = sliced.join(offsets, condition, "inner")
     number = (F.col("__before") + F.col("__pos") - F.col("__first") + F.lit(1)).cast(T.IntegerType())
     return joined.select(*[sliced[c] for c in df.columns], number.alias(name))
 

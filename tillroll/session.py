@@ -45,18 +45,6 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once as a Parquet table in the shared work folder and read it back.
-
-    Later steps read the written table instead of recomputing ``df``, and
-    the lineage is cut: a lost executor costs a re-read, not a re-run of
-    the plan that produced it.
-    """
-    path = new_run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop ``FileSystem`` and ``Path`` for ``path``, for listing and removing folders."""
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
