@@ -25,17 +25,17 @@ def _key(value):
 def test_approx_top_products_within_bounds(sales):
     got = approximate.approx_top_products(sales).collect()
     exact = (
-        sales.where((F.col("quantity") > 0) & F.col("product_id").isNotNull())
+        sales.where(F.col("quantity") > 0)
         .groupBy("region", "product_id")
         .agg(F.sum("quantity").alias("units"))
         .toPandas()
     )
-    exact["region"] = exact["region"].map(_key)
+    exact[["region", "product_id"]] = exact[["region", "product_id"]].map(_key)
     for region, group in exact.groupby("region"):
         units = group.set_index("product_id")["units"]
         n = units.sum()
         t = units.sort_values(ascending=False).iloc[min(4, len(units) - 1)]
-        returned = {r.product_id: r.units_sold for r in got if _key(r.region) == region}
+        returned = {_key(r.product_id): r.units_sold for r in got if _key(r.region) == region}
         assert 0 < len(returned) <= 5
         for product, estimate in returned.items():
             assert abs(estimate - units[product]) <= 0.001 * n
@@ -45,16 +45,12 @@ def test_approx_top_products_within_bounds(sales):
                 assert product in returned
 
 
-def test_approx_top_products_bounded_counters_still_within_bounds(spark):
-    # Many distinct products in one task force the counters to be cut back.
-    rows = spark.range(60_000).select(
-        F.lit("North").alias("region"),
-        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("P"), (F.col("id") % 20_000).cast("string"))).alias("product_id"),
-        F.lit(1).cast("long").alias("quantity"),
-    ).coalesce(1)
-    got = {r.product_id: r.units_sold for r in approximate.approx_top_products(rows, max_error=0.001).collect()}
-    assert "HOT" in got
-    assert abs(got["HOT"] - 20_000) <= 0.001 * 60_000
+def test_approx_top_products_finds_few_among_many_small_ones(spark):
+    # Made-up sales: a third of one product, a twelfth without a product id, the rest spread over 20,000 ids.
+    product = F.when(F.col("id") % 3 == 0, "HOT").when(F.col("id") % 12 != 1, F.concat(F.lit("P"), F.col("id") % 20_000))
+    rows = spark.range(60_000).select(F.lit("North").alias("region"), product.alias("product_id"), F.lit(1).cast("long").alias("quantity"))
+    got = {r.product_id: r.units_sold for r in approximate.approx_top_products(rows).collect()}
+    assert got["HOT"] == 20_000 and got[None] == 5_000
 
 
 def test_approx_distinct_within_five_percent(sales):

@@ -3,21 +3,15 @@
 * Distinct products per region: HyperLogLog++ (``approx_count_distinct``).
 * Amount quantiles per category: Greenwald-Khanna summaries
   (``percentile_approx``).
-* Best sellers per region: mergeable Misra-Gries summaries. Every task
-  keeps at most ``2m`` weighted counters per region while it reads its rows,
-  so memory per task is bounded whatever the number of products; Spark then
-  adds the summaries of all tasks by key. Each estimate undercounts a
-  product's units by at most ``N / (m + 1)``, where ``N`` is the region's
-  total (Agarwal et al., "Mergeable Summaries", PODS 2012).
+* Best sellers per region: products are counted in a fixed number of buckets
+  first, and only those in buckets that hold a notable share of a region's
+  units are counted one by one. The rest, nearly all of a long tail, never
+  enters the aggregation or its shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,73 +42,27 @@ def approx_amount_quantiles(sales: DataFrame, accuracy: int = 10_000) -> DataFra
     )
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("region", T.StringType()),
-        T.StructField("product_id", T.StringType()),
-        T.StructField("units", T.LongType()),
-    ]
-)
-
+def approx_top_products(sales: DataFrame, k: int = 5, max_error: float = 0.001, buckets: int = 8192) -> DataFrame:
+    """The ``k`` best-selling product ids per region, as far as they carry ``max_error`` of its units.
 
-def _misra_gries(counters: int):
-    """A per-task Misra-Gries pass keeping at most ``counters`` weighted counters per region.
-
-    Regions are keyed by (label, is-null) so that a null region stays a
-    region of its own without a sentinel label.
+    Rows with null or non-positive quantity are ignored; a null product id
+    competes like any other. A bucket sells at least as much as any product
+    in it, so every product with ``max_error`` of a region's units lies in a
+    bucket that has as much. Those buckets are at most ``buckets`` rows however
+    many products and regions there are. ``units_sold`` is exact; a region can
+    show other products, or fewer, only in places held by less than
+    ``max_error`` of its units.
     """
-    keys = ["region_label", "region_null", "product_id"]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: pd.Series | None = None
-        for batch in batches:
-            if batch.empty:
-                continue
-            batch = batch.assign(
-                region_null=batch["region"].isna(), region_label=batch["region"].fillna("")
-            )
-            weights = batch.groupby(keys, sort=False)["quantity"].sum()
-            kept = weights if kept is None else kept.add(weights, fill_value=0)
-            sizes = kept.groupby(level=["region_label", "region_null"]).size()
-            # Cutting back only past twice the budget keeps the error bound
-            # (each cut lowers at least counters + 1 counters by the same
-            # amount) while cutting rarely; memory stays within 2 x counters.
-            if (sizes > 2 * counters).any():
-                kept = _decrement(kept, counters)
-        if kept is not None and len(kept):
-            out = kept.rename("units").reset_index()
-            region = out["region_label"].astype(object).where(~out["region_null"], None)
-            yield pd.DataFrame(
-                {"region": region, "product_id": out["product_id"], "units": out["units"].astype("int64")}
-            )
-
-    return summarise
-
-
-def _decrement(kept: pd.Series, counters: int) -> pd.Series:
-    """Subtract each region's (counters + 1)-th largest count and drop counters that reach 0."""
-    region = ["region_label", "region_null"]
-    frame = kept.rename("units").reset_index()
-    frame["order"] = frame.groupby(region)["units"].rank(method="first", ascending=False)
-    cut = frame.loc[frame["order"] == counters + 1, [*region, "units"]].rename(columns={"units": "cut"})
-    frame = frame.merge(cut, on=region, how="left")
-    frame["units"] = frame["units"] - frame["cut"].fillna(0)
-    frame = frame.loc[frame["units"] > 0]
-    return frame.set_index([*region, "product_id"])["units"]
-
-
-def approx_top_products(sales: DataFrame, k: int = 5, max_error: float = 0.0005) -> DataFrame:
-    """Estimated ``k`` best-selling product ids per region from bounded-memory counters.
-
-    Rows with null or non-positive quantity and rows without a product id
-    are ignored. ``units_sold`` is a lower bound within ``max_error`` times
-    the region's units of the exact total.
-    """
-    counters = max(k, math.ceil(1.0 / max_error))
-    positive = sales.where(
-        (F.col("quantity") > 0) & F.col("product_id").isNotNull()
-    ).select("region", "product_id", "quantity")
-    summaries = positive.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("region", "product_id").agg(F.sum("units").alias("units_sold"))
-    order = [F.col("units_sold").desc(), F.col("product_id").asc()]
-    return top_k_within(merged, order, ("region",), k).select("region", "product_id", "units_sold", "rank")
+    positive = sales.where(F.col("quantity") > 0).select(
+        "region", "product_id", "quantity", F.pmod(F.xxhash64("product_id"), F.lit(buckets)).alias("bucket")
+    )
+    counted = positive.groupBy("region", "bucket").agg(F.sum("quantity").alias("units"))
+    share = F.col("units") / F.sum("units").over(Window.partitionBy("region"))  # at most one row per bucket
+    notable = counted.withColumn("share", share).where(F.col("share") >= max_error).select("bucket").distinct()
+    totals = (
+        positive.join(F.broadcast(notable), "bucket", "left_semi")
+        .groupBy("region", "product_id")
+        .agg(F.sum("quantity").alias("units_sold"))
+    )
+    order = [F.col("units_sold").desc(), F.col("product_id").asc_nulls_last()]
+    return top_k_within(totals, order, ("region",), k).select("region", "product_id", "units_sold", "rank")

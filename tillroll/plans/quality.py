@@ -51,7 +51,7 @@ def approx_amount_quantiles_by_category(spark: SparkSession, tables_dir: str) ->
 
 
 def approx_top_products_by_region(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate five best-selling products per region from bounded-memory counters."""
+    """The five best-selling products per region, counting one by one only those with a notable share."""
     return approximate.approx_top_products(typed_sales(spark, tables_dir))
 
 
