@@ -27,7 +27,7 @@ def expected_spans(text: str) -> list[tuple[int, int, str, int]]:
 
 def table(spark, texts=TEXTS):
     rows = [(i, t, "x", 7) for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows, "doc_id long, text string, kind string, n_chars int")
+    return spark.createDataFrame(rows, "doc_id long, text string, found string, n_chars int")
 
 
 def test_base_spans_equal_plain_matches(spark):

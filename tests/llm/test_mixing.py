@@ -35,7 +35,7 @@ def made_up_documents():
 
 def test_mix_meets_targets(spark):
     rows = made_up_documents()
-    df = spark.createDataFrame(rows, "doc_id long, text string, source string, place string").repartition(7)
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, times string").repartition(7)
     mix = mix_sources(df)
     found = {r.doc_id: r for r in mix.collect()}
     sizes, most, taken = defaultdict(int), defaultdict(int), defaultdict(int)

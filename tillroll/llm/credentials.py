@@ -81,10 +81,6 @@ def _by_text(spans: DataFrame) -> DataFrame:
     return spans.groupBy(F.col("doc_id").alias("found_doc"), F.col("text_hash").alias("found_hash")).agg(listed.alias("found"))
 
 
-def _of_own_text() -> Column:
-    return F.col("doc_id").eqNullSafe(F.col("found_doc")) & (F.xxhash64(_text()) == F.col("found_hash"))
-
-
 def credential_report(documents: DataFrame) -> DataFrame:
     """Per document: ``doc_id, n_assign, n_access, n_hex, base_sha256, spans``.
 
@@ -116,17 +112,21 @@ def without_credentials(documents: DataFrame, mark: str = "[REDACTED]") -> DataF
     spans = _by_text(credential_spans(documents)).withColumn(
         "found", F.transform("found", lambda s: F.struct(s["start"].cast("int").alias("start"), s["end"].cast("int").alias("end")))
     )
+    # The documents' own columns stay inside one column, so that none can clash with those of the spans.
+    text, n_chars = F.col("row.text"), F.col("row.n_chars")
+    own = F.col("row.doc_id").eqNullSafe(F.col("found_doc")) & (F.xxhash64(_text("row.text")) == F.col("found_hash"))
     begin = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
     cut = lambda done, span: F.struct(
         F.when(span["start"] < done["at"], done["text"])
-        .otherwise(F.concat(done["text"], F.substring("text", done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).alias("text"),
+        .otherwise(F.concat(done["text"], F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(mark))).alias("text"),
         F.greatest(done["at"], span["end"]).alias("at"),
     )
-    rest = lambda done: F.concat(done["text"], F.substring("text", done["at"] + 1, F.length("text")))
-    cleaned = documents.where(suspect).join(spans, _of_own_text(), "left")
-    new = {"text": F.when(F.col("found").isNull(), F.col("text")).otherwise(F.aggregate("found", begin, cut, rest))}
-    cleaned = cleaned.withColumns(new)
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
+    cleaned = documents.where(suspect).select(F.struct("*").alias("row")).join(spans, own, "left")
+    cleaned = cleaned.select("row", F.when(F.col("found").isNull(), text).otherwise(F.aggregate("found", begin, cut, rest)).alias("new"), "found")
+    new = {"text": F.col("new")}
     if "n_chars" in documents.columns:
-        kind = documents.schema["n_chars"].dataType
-        cleaned = cleaned.withColumn("n_chars", F.when(F.col("found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))
-    return documents.where(~suspect).union(cleaned.select(*documents.columns))
+        length = F.length("new").cast(documents.schema["n_chars"].dataType)
+        new["n_chars"] = F.when(F.col("found").isNull(), n_chars).otherwise(length)
+    columns = [new.get(c, F.col("row").getField(c)).alias(c) for c in documents.columns]
+    return documents.where(~suspect).union(cleaned.select(*columns))

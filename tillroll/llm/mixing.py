@@ -99,5 +99,7 @@ def take_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
     least taken of them.
     """
     copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("copies").alias("times"))
-    taken = documents.join(copies, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(documents["*"])
+    # The documents' own columns stay inside one column, so that none can clash with the counts.
+    rows = documents.select(F.struct("*").alias("row"))
+    taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("times")))).select("row.*")
