@@ -122,9 +122,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end_id: i
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     ordered = (
-        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id")
+        documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.monotonically_increasing_id().alias("row"))
+        .repartitionByRange("doc_id", "row")  # the row splits an id that very many rows share
+        .sortWithinPartitions("doc_id", "row")
         .select("doc_id", "text", F.spark_partition_id().alias("slice"))
     )
     ordered.mapInArrow(encoded, FILE).write.option("compression", "none").parquet(path)
