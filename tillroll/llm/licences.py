@@ -140,9 +140,12 @@ def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.
     result.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    # One line of a document, for as many documents as needed, gives the examples; their order is a hash.
-    lines = texts.where("text IS NOT NULL").select(
-        F.xxhash64("doc_id", F.lit("sample")).alias("order"), F.element_at(F.split("text", "\n"), -1).substr(1, 2000).alias("line")
+    # One line of a document, for as many documents as needed, gives the examples. A hash orders the documents and
+    # leaves a few times more than are needed, so that tasks send the driver few lines however many there are.
+    order, parts = F.xxhash64("doc_id", "text"), 1 << 40
+    few = F.pmod(order, F.lit(parts)) < int(min(1, 4 * sample / max(documents.count(), 1)) * parts)
+    lines = texts.where(F.col("text").isNotNull() & few).select(
+        order.alias("order"), F.element_at(F.split("text", "\n"), -1).substr(1, 2000).alias("line")
     )
     others = [row.line for row in lines.orderBy("order", "line").limit(sample).collect()]
     model = train([line for line in others if line.strip() and best_match(line) < match / 2])
