@@ -35,7 +35,7 @@ def test_quality_on_documents_held_out(spark, sf01):
 
 
 def test_quality_without_labels_or_documents(spark):
-    documents = spark.createDataFrame([(1, "a", 2), (None, None, 3), (1, "a", 2)], "doc_id long, text string, score int")
+    documents = spark.createDataFrame([(1, "a", 2), (None, None, 3), (1, "a", 2)], "doc_id long, text string, id int")
     labels = spark.createDataFrame([(1, None)], "doc_id long, quality int")
     assert [r.score for r in quality_scores(documents, labels).collect()] == [0.5] * 3
     assert quality_scores(documents.limit(0), labels).count() == 0

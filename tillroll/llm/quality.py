@@ -88,20 +88,32 @@ def isotonic(raw: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return scores / count, total / count
 
 
+def _of_hash(salt: int, parts: int) -> Column:
+    return F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(parts))
+
+
+def known_labels(labels: DataFrame, learn_from: Column, most_documents: int = 100_000, seed: int = 0) -> DataFrame:
+    """``id, label`` (0 or 1) of the documents to learn from.
+
+    ``most_documents`` bounds them; if more are labelled, a hash of the id chooses.
+    """
+    known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int").alias("label"))
+    known = known.where(F.col("id").isNotNull() & F.col("label").isin(0, 1) & learn_from).distinct()
+    share = min(1, most_documents / max(known.count(), 1))
+    return known.where(_of_hash(seed, 1 << 40) < int(share * (1 << 40))).checkpoint()
+
+
 def fit_quality(
-    statistics: DataFrame, kernel_features: int = 384, width: float = 4.0, ridge: float = 0.3, most_rows: int = 100_000, seed: int = 0
+    statistics: DataFrame, labels: DataFrame, kernel_features: int = 384, width: float = 4.0, ridge: float = 0.3, seed: int = 0
 ) -> QualityModel:
-    """Fit on rows of ``id, statistics, label`` (0 or 1).
+    """Fit on ``id, statistics`` of the documents in ``labels``, a table of bounded size (see ``known_labels``).
 
-    ``most_rows`` bounds the rows learned from, chosen by a hash of the id when
-    there are more. Four fifths of them give the weights: every task sums the
-    normal equations of its rows, and only these sums meet. The rest
-    calibrates the scores. Without rows every score is 0.5.
+    Four fifths of them give the weights: every task sums the normal equations
+    of its rows, and only these sums meet. The rest calibrates the scores. A
+    repeated document counts once. Without rows every score is 0.5.
     """
-    of_hash = lambda salt, parts: F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(parts))
-    rows = statistics.count()
-    chosen = statistics.where(of_hash(seed, 1_000_000) < int(1e6 * min(1, most_rows / max(rows, 1))))
-    chosen = chosen.withColumn("calibrates", of_hash(seed + 1, 5) == 0).repartition(max(1, min(rows, most_rows) // 5000)).checkpoint()
+    chosen = statistics.join(F.broadcast(labels), "id").groupBy("id", "label").agg(F.min("statistics").alias("statistics"))
+    chosen = chosen.withColumn("calibrates", _of_hash(seed + 1, 5) == 0).repartition(max(1, labels.count() // 5000)).checkpoint()
     columns = [F.col("statistics")[i] for i in range(N_STATISTICS)]
     spread = chosen.select(*(f(c) for c in columns for f in (F.avg, F.stddev_pop))).first()
     rng = np.random.default_rng(seed)
@@ -132,7 +144,7 @@ def fit_quality(
     equations = np.array([row.sums for row in sums.orderBy("place").collect()]).reshape(-1, size + 1)  # fixed size
     if len(equations) and equations[-1, -2] > 0:
         model.weights = np.linalg.solve(equations[:, :-1] + ridge * np.eye(size), equations[:, -1])
-        held = chosen.where("calibrates").select("statistics", "label").toPandas()  # a fifth of most_rows at most
+        held = chosen.where("calibrates").select("statistics", "label").toPandas()  # a fifth of a bounded table
         if len(held):
             model.raw, model.calibrated = isotonic(
                 model.features(np.stack(held["statistics"])) @ model.weights, held["label"].to_numpy(float)
@@ -153,12 +165,6 @@ def document_statistics(documents: DataFrame) -> DataFrame:
     return texts.mapInArrow(measured, "id long, statistics array<double>")
 
 
-def labelled(statistics: DataFrame, labels: DataFrame, learn_from: Column) -> DataFrame:
-    """Statistics joined with the labels 0 and 1 of the documents to learn from."""
-    known = labels.select(F.col("doc_id").cast("long").alias("id"), F.col("quality").cast("int").alias("label"))
-    return statistics.join(known.where(F.col("label").isin(0, 1) & learn_from), "id")
-
-
 def held_out(id_column: str) -> Column:
     """A fixed fifth of all documents, whose labels are never learned from."""
     return F.crc32(F.col(id_column).cast("string")) % 5 == 0
@@ -174,7 +180,7 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
     """
     shared_work_dir(documents.sparkSession)
     statistics = document_statistics(documents).checkpoint()
-    model = fit_quality(labelled(statistics, labels, ~held_out("id")))
+    model = fit_quality(statistics, known_labels(labels, ~held_out("id")))
     score = F.pandas_udf(lambda s: pd.Series(model.score(np.stack(s)) if len(s) else [], dtype=float), "double")
     scored = statistics.select(F.col("id").alias("doc_id"), score("statistics").alias("score"))
     return scored.select(
@@ -185,6 +191,10 @@ def quality_scores(documents: DataFrame, labels: DataFrame, threshold: float = 0
 def good_documents(documents: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose quality score reaches ``threshold``, with their own columns."""
     shared_work_dir(documents.sparkSession)
-    model = fit_quality(labelled(document_statistics(documents), labels, ~held_out("id")))
+    known = known_labels(labels, ~held_out("id"))
+    examples = documents.select(F.col("doc_id").cast("long"), "text").join(
+        F.broadcast(known.select(F.col("id").alias("doc_id"))), "doc_id", "left_semi"
+    )
+    model = fit_quality(document_statistics(examples), known)
     score = F.pandas_udf(lambda texts: pd.Series(model.score(statistics_of(texts)), dtype=float), "double")
     return documents.where(score(F.col("text").cast("string")) >= threshold)
