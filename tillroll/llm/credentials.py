@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import shared_work_dir
+
 #: By kind, in the order of reports: what to look for, the group whose length counts, and its least length.
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -51,11 +53,13 @@ def credential_spans(documents: DataFrame, scope: int = 300) -> DataFrame:
     ``COMPLEMENTS``): starts are dealt into cells of that width, and candidates
     join the parts in their own and the adjacent cells.
     """
+    shared_work_dir(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), _text().alias("text")).where(F.col("text").rlike(_ANY))
     own = ["doc_id", "text_hash", "kind"]
     each = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(*map(_matches, KINDS))).alias("matches"))
     each = each.select("doc_id", "text_hash", F.posexplode("matches").alias("place", "match"))
     each = each.where("match.length IS NOT NULL").select("doc_id", "text_hash", "place", "match.*").distinct()
+    each = each.checkpoint()  # a few numbers per match, read three times below, so that texts are searched once
     so_far = Window.partitionBy(*own).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("length")).over(so_far)
     spans = each.select(*own, (end - F.col("length")).alias("start"), end.alias("end"), "counts").where("counts").drop("counts")
