@@ -23,8 +23,8 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of every group of near copies."""
-    groups = similar_documents(docs, words=3, percent=90)
+    """Keep one document, that with the smallest id, of every group linked by at least 80% equal five-word shingles."""
+    groups = similar_documents(docs, words=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 

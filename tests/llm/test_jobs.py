@@ -49,3 +49,10 @@ def test_pipeline_runs_its_stages_in_order(spark, data_root):
         docs = stage(spark, docs, folder).checkpoint()
         assert docs.columns == columns and {r.doc_id for r in docs.select("doc_id").collect()} <= ids
     assert corpus_pipeline.run(spark, folder).agg({"length": "max"}).first()[0] <= 4096
+
+
+def test_pipeline_keeps_one_of_texts_with_a_few_changed_words(spark, data_root):
+    words = [f"w{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 70) else w for i, w in enumerate(words)]  # 88% of three-word shingles are equal, 81% of five-word ones
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, data_root).collect()) == [1, 3]
