@@ -60,6 +60,15 @@ def test_cleaned_texts_hold_no_credentials(spark):
     assert found[7].text == "[REDACTED] with [REDACTED] at [REDACTED]"
 
 
+def test_secret_right_after_an_equals_sign(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY40}\n"  # made up for this test
+    df, start = table(spark, [text, f"AWS_SECRET_ACCESS_KEY={KEY40}"]), text.index(KEY40)
+    spans = {r.doc_id: r.spans for r in credential_report(df).collect()}
+    assert spans == {0: f"access:18:38,secret:{start}:{start + 40}", 1: ""}
+    cleaned = {r.doc_id: r.text for r in without_credentials(df).collect()}
+    assert cleaned[0] == "AWS_ACCESS_KEY_ID=[REDACTED]\nAWS_SECRET_ACCESS_KEY=[REDACTED]\n"
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     rows = [(1, "password=12345678"), (1, "password=12345678"), (None, "password=12345678"), (1, "other")]
     df = spark.createDataFrame(rows, "doc_id long, text string")

@@ -15,7 +15,7 @@ STRONG = {
 }
 #: Too common to report alone.
 WEAK = {
-    "secret": (r"(?<![A-Za-z0-9+/=_-])(?=[^a-z]{0,39}[a-z])(?=[^A-Z]{0,39}[A-Z])(?=[^0-9]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
+    "secret": (r"(?<![A-Za-z0-9+/_-])(?=[^a-z]{0,39}[a-z])(?=[^A-Z]{0,39}[A-Z])(?=[^0-9]{0,39}[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=_-])", 0, 40),
     "endpoint": (r"""\b[a-z][a-z0-9+.-]{1,20}://[^\x00-\x20"'<>]{4,}""", 0, 8),
 }
 #: The parts that make a weak candidate of this kind worth reporting.
