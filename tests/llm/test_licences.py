@@ -24,5 +24,28 @@ def test_notices_are_found_and_prose_is_left_alone(spark, data_root):
     assert own == {k: f for k, line in lines.items() for f, w in word.items() if w in line}
 
 
+def licences_of(spark, data_root, texts):
+    """The line and licence of every notice in each text, found beside ordinary documents."""
+    documents = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    rows = spark.createDataFrame([(10_000_000 + i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    found = licence_notices(documents.union(rows)).where("doc_id >= 10000000").collect()
+    return [sorted((r.paragraph, r.licence) for r in found if r.doc_id == 10_000_000 + i) for i in range(len(texts))]
+
+
+def test_notices_wrapped_over_lines(spark, data_root):
+    gpl = """# Counts tills.
+#
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+#
+# You should have received a copy of the GNU General Public License
+# along with this program."""
+    mit = " * Permission is hereby granted, free of charge, to\n * any person obtaining a copy of this\n * software and associated\n * documentation files"
+    texts = [gpl, mit, "Licensed under the\nApache License,\nVersion 2.0.", "words\nAll rights\nreserved."]
+    assert licences_of(spark, data_root, texts) == [[(3, "gpl-3.0")], [(0, "mit")], [(1, "apache-2.0")], [(1, "all-rights-reserved")]]
+
+
 def test_no_documents(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0

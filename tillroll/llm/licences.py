@@ -1,7 +1,8 @@
-"""Finding licence notices: a classifier trained on paragraphs proposes a family, its template confirms it."""
+"""Finding licence notices: names of licences, confirmed by usual wordings and by a classifier trained on them."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,40 +14,56 @@ from pyspark.sql import functions as F
 from tillroll.llm.batches import portions
 from tillroll.llm.shingles import mixed, word_hashes
 
-#: Usual wordings of the notices of each licence family.
-TEMPLATES = {
-    "apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "mit": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "gpl-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
-        "SPDX-License-Identifier: GPL-3.0-or-later",
-    ],
-    "bsd-3-clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted.",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "cc-by-nc-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "cc-by-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "all-rights-reserved": ["All rights reserved.", "Copyright by the authors. All rights reserved."],
+_LICENCE = "licen[sc]es?"
+#: By licence: the words that name it or open its text, names that notices use for it, and usual wordings beside ``FRAMES``.
+#: Words are lower-case and stand one space apart, without punctuation.
+LICENCES = {
+    "gpl": (
+        rf"(?:gnu )?general public {_LICENCE}|(?:gnu )?gpl",
+        ["gnu general public license", "gnu general public license version 3", "gnu general public license version 2", "gpl 3 0"],
+        ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"],
+    ),
+    "apache": (
+        rf"apache (?:software )?{_LICENCE}|apache(?= v?[0-9])",
+        ["apache license version 2 0", "apache 2 0", "apache software license version 1 1"],
+        ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"],
+    ),
+    "mit": (
+        rf"(?:mit|expat|x11) {_LICENCE}|(?<=identifier )mit|(?<=licensed under )mit|permission is hereby granted free of charge",
+        ["mit license", "mit"],
+        ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
+    ),
+    "bsd": (
+        rf"(?:bsd )?(?:[0-9]|two|three|four) clause bsd(?: {_LICENCE})?|bsd (?:[0-9]|two|three|four) clause(?: {_LICENCE})?|bsd {_LICENCE}|redistribution and use in source and binary forms",
+        ["bsd 3 clause license", "bsd 2 clause license", "bsd license", "bsd 3 clause"],
+        ["redistribution and use in source and binary forms with or without modification are permitted"],
+    ),
+    "cc": (
+        r"(?:cc by|creative commons attribution)(?: nc| non ?commercial)?(?: sa| nd| share ?alike| no ?deriv\w*)?",
+        ["cc by nc 4 0", "cc by 4 0", "cc by sa 4 0", "creative commons attribution 4 0 international license",
+         "creative commons attribution noncommercial 4 0 international license", "creative commons attribution sharealike 3 0 unported license"], [],
+    ),
+    "all-rights-reserved": (r"all rights (?:are )?reserved", [], ["all rights reserved", "copyright by the authors all rights reserved"]),
 }
-FAMILIES = list(TEMPLATES)
+FAMILIES = list(LICENCES)
+FRAMES = [
+    *(f"{verb} under {rest}{{}}" for verb in ("licensed", "released", "distributed", "published", "available", "provided", "used", "it")
+      for rest in ("", "the ", "a ", "the terms of the ")),
+    "covered by the {}", "governed by the {}", "subject to the {}", "subject to the terms of the {}", "spdx license identifier {}",
+]
+NAMED = re.compile("|".join(rf"(?P<{family.replace('-', '_')}>\b(?:{words}))(?![a-uw-z])" for family, (words, _, _) in LICENCES.items()))
+#: Licences that come in versions; the number may follow after a few words, or stand before the name.
+VERSIONED = {"gpl", "apache", "cc"}
+_NUMBER = r"([0-9])(?: ([0-9]))?\b"
+AFTER = re.compile(rf" ?v?(?: ?){_NUMBER}|(?:(?! version | v ?[0-9]| licen[sc]e[sd] | \w*pl | apache | mit | bsd | or the ) \w+){{0,10}}? (?:version |v ?){_NUMBER}")
+BEFORE = re.compile(rf"(?:version |v){_NUMBER}(?: \w+)? of (?:the )?$")
+#: No document without one of these holds a name or a notice.
+HINTS = ("licen", "gpl", "reserved", "redistribution", "permission", "apache", "commons", "bsd", "unencumbered")
+SHORT = re.compile(r"\b(?:cc|cc0|[em]plv?[0-9]*)\b")
+#: After a name: the sentence only points to the text of a licence that a notice before it grants.
+POINTER = re.compile(" for more details| along with this")
 FEATURES = 1 << 15
+WORD = re.compile(r"[^\W_]+")
 
 
 def features(paragraphs: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -72,7 +89,8 @@ class LicenceModel:
         sums = np.zeros((len(bounds) - 1, self.weights.shape[1]))
         full = np.flatnonzero(np.diff(bounds))
         if len(full):
-            sums[full] = np.add.reduceat(self.weights[found], bounds[full], axis=0)
+            for column in range(sums.shape[1]):  # one by one, which takes less memory
+                sums[full, column] = np.add.reduceat(self.weights[:, column].take(found), bounds[full])
         return sums / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None]
 
     def probabilities(self, paragraphs: list[str]) -> np.ndarray:
@@ -84,19 +102,83 @@ def softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=1, keepdims=True)
 
 
-def template_match(paragraph: str, family: str) -> float:
-    """The largest share of a template's words that the paragraph repeats in order, as word pairs."""
-    pairs = lambda text: set(zip(*(lambda w: (w, w[1:]))(text.lower().replace(",", " ").replace(".", " ").split())))
-    own = pairs(paragraph)
-    return max(len(own & pairs(template)) / len(pairs(template)) for template in TEMPLATES[family])
+@dataclass
+class Notice:
+    """A place that names a licence: its line, the licence, the words around it and how well they match a usual wording."""
+
+    line: int
+    family: str
+    licence: str
+    words: str
+    match: float
+
 
+def plain(text: str) -> str:
+    """A text's words in lower case, one space apart; punctuation, comment marks and line ends are gone."""
+    return " ".join(WORD.findall(text)).lower()
 
-def best_match(paragraph: str) -> float:
-    return max(template_match(paragraph, family) for family in FAMILIES)
 
+def pairs(words: list[str]) -> set[tuple[str, str]]:
+    return set(zip(words, words[1:], strict=False))
 
-def train(others: list[str], rounds: int = 150, copies: int = 60, seed: int = 0) -> LicenceModel:
-    """Fit on varied templates and on ``others``, paragraphs without a licence.
+
+def template_match(words: list[str], first: int, last: int, family: str) -> tuple[float, int, int]:
+    """The largest share of a usual wording's word pairs found where it would stand around a name, and that place.
+
+    The name is ``words[first:last]``.
+    """
+    name, found = " ".join(words[first:last]), []
+    for template in [frame.format(name) for frame in FRAMES if family != "all-rights-reserved"] + LICENCES[family][2]:
+        own = template.split()
+        at = template.find(name) if name in template else NAMED.search(template).start()
+        begin = first - template.count(" ", 0, at)
+        low, high = max(0, begin - 3), begin + len(own) + 3 + len(own) // 4
+        found.append((len(pairs(words[low:high]) & pairs(own)) / len(pairs(own)), low, high))
+    return max(found, key=lambda x: (x[0], x[1] - x[2]))
+
+
+def exact_licence(family: str, text: str, start: int, end: int) -> str:
+    """The licence with its version or variant, as far as the words at ``text[start:end]`` and around them tell."""
+    name = text[start:end]
+    if family == "bsd":
+        if number := re.search("[0-9]|two|three|four", name):
+            return f"bsd-{dict(two=2, three=3, four=4).get(number[0], number[0])}-clause"
+        rest = text[end : end + 1500]
+        if "redistribution and use" in name and "redistributions in binary form" in rest:
+            return "bsd-3-clause" if "neither the name" in rest else "bsd-2-clause"
+        return family
+    if family == "cc":
+        family = "cc-by" + "-nc" * bool(re.search(r" nc\b| non ?comm", name)) + "-sa" * bool(re.search(r" sa\b| share", name))
+        family += "-nd" * bool(re.search(r" nd\b| no ?deriv", name))
+    elif family not in VERSIONED:
+        return family
+    number = AFTER.match(text, end) or BEFORE.search(text[max(0, start - 40) : start])
+    digits = [d for d in number.groups() if d] if number else []
+    return f"{family}-{digits[0]}.{digits[1] if len(digits) > 1 else 0}" if digits else family
+
+
+def named_licences(text: str, match: float) -> list[Notice]:
+    """Every place in a text that names a licence in a usual wording, however its lines are wrapped."""
+    low = text.lower()
+    if not (any(hint in low for hint in HINTS) or SHORT.search(low)):
+        return []
+    joined = plain(text)
+    places = [(*m.span(), m.lastgroup.replace("_", "-")) for m in NAMED.finditer(joined) if not POINTER.match(joined, m.end())]
+    if not places:
+        return []
+    words, starts, notices = joined.split(" "), [m.start() for m in WORD.finditer(text)], []
+    first = line = at = seen = 0
+    for start, end, family in sorted(places):
+        first, at = first + joined.count(" ", at, start), start
+        line, seen = line + text.count("\n", seen, starts[first]), starts[first]
+        alike, low, high = template_match(words, first, first + joined.count(" ", start, end) + 1, family)
+        if alike >= match:
+            notices.append(Notice(line, family, exact_licence(family, joined, start, end), " ".join(words[low:high]), alike))
+    return notices
+
+
+def train(others: list[str], rounds: int = 150, copies: int = 150, seed: int = 0) -> LicenceModel:
+    """Fit on ``copies`` varied templates of each family and on ``others``, words without a licence.
 
     Varied templates lose some words and gain some from ``others`` around
     them. A fifth of all examples sets the temperature that makes the
@@ -105,21 +187,23 @@ def train(others: list[str], rounds: int = 150, copies: int = 60, seed: int = 0)
     rng, examples, labels = np.random.default_rng(seed), list(others), [len(FAMILIES)] * len(others)
     spare = " ".join(others[:500]).split() or ["the"]
     for label, family in enumerate(FAMILIES):
-        for template in TEMPLATES[family] * copies:
-            words = [w for w in template.split() if rng.random() > 0.08]
+        _, names, texts = LICENCES[family]
+        templates = [frame.format(name) for name in names for frame in FRAMES] + texts * max(1, len(names))
+        for number in rng.permutation(max(copies, len(templates)))[:copies]:
+            words = [w for w in templates[number % len(templates)].split() if rng.random() > 0.08]
             around = [" ".join(rng.choice(spare, rng.integers(0, 6))) for _ in range(2)]
             examples.append(f"{around[0]} {' '.join(words)} {around[1]}")
             labels.append(label)
     y, held = np.eye(len(FAMILIES) + 1)[labels], rng.random(len(labels)) < 0.2
     fit, check = (features([e for e, h in zip(examples, held, strict=True) if h == part]) for part in (False, True))
-    model, target = LicenceModel(np.zeros((FEATURES, y.shape[1]))), y[~held]
+    model, target = LicenceModel(np.zeros((FEATURES, y.shape[1]), order="F")), y[~held]
     counts = np.diff(fit[1])
     scale, owner = 1 / np.sqrt(np.maximum(counts, 1)), np.repeat(np.arange(len(counts)), counts)
     share = 1 / np.maximum(target.sum(axis=0), 1)  # every class weighs the same
     for _ in range(rounds):
-        error = (target - softmax(model.raw(*fit))) * (target @ share * scale)[:, None]
+        error = np.asfortranarray((target - softmax(model.raw(*fit))) * (target @ share * scale)[:, None])
         for column in range(y.shape[1]):
-            model.weights[:, column] += 20 * np.bincount(fit[0], error[owner, column], FEATURES)
+            model.weights[:, column] += 20 * np.bincount(fit[0], error[:, column].take(owner), FEATURES)
         model.weights *= 0.999
     raw = model.raw(*check)
     loss = lambda t: -np.log((softmax(raw / t) * y[held]).sum(axis=1) + 1e-12).mean()
@@ -129,11 +213,15 @@ def train(others: list[str], rounds: int = 150, copies: int = 60, seed: int = 0)
 def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.5, match: float = 0.6) -> DataFrame:
     """Every licence notice: ``doc_id, paragraph, licence, probability, match``.
 
-    Paragraphs are a text's lines, numbered from 0. All are classified; a
-    family needs probability ``least`` and at least ``match`` of the word pairs
-    of one of its templates. The class for paragraphs without a licence is
-    learned from at most ``sample`` lines of the documents, chosen by hash,
-    that resemble no template.
+    A notice may run over several lines, with or without comment marks;
+    ``paragraph`` is the line, counted from 0, on which the licence's name or
+    the opening of its text begins. The words there decide which licence and
+    version it can be: one that states no version is reported without. The classifier must give the words
+    around it at least probability ``least`` of being such a notice rather
+    than none, and they must hold at least ``match`` of the word pairs of a usual
+    wording. What no licence looks like is learned from the first words, as
+    many as a notice has, of at most ``sample`` lines of the documents, chosen
+    by hash, that resemble no notice.
 
     Null, empty and blank texts have no notices; repeated rows and rows
     without an id are reported like any other. An empty table gives an empty
@@ -148,22 +236,19 @@ def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.
         order.alias("order"), F.element_at(F.split("text", "\n"), -1).substr(1, 2000).alias("line")
     )
     others = [row.line for row in lines.orderBy("order", "line").limit(sample).collect()]
-    model = train([line for line in others if line.strip() and best_match(line) < match / 2])
+    model = train([" ".join(plain(line).split()[:40]) for line in others if line.strip() and not named_licences(line, match / 2)])
     columns = ["doc_id", "paragraph", "licence", "probability", "match"]
     kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portions(batches, 500):
-            split, rows = [(text or "").split("\n") for text in batch["text"].to_pylist()], []
-            where = [(d, i) for d, own in zip(batch["doc_id"].to_pylist(), split, strict=True) for i in range(len(own))]
-            paragraphs = [line for own in split for line in own]
-            chance = model.probabilities(paragraphs)
-            best = chance[:, :-1].argmax(axis=1)
-            for i in np.flatnonzero(chance[np.arange(len(best)), best] >= least):
-                family = FAMILIES[best[i]]
-                if (alike := template_match(paragraphs[i], family)) >= match:
-                    rows.append((*where[i], family, float(chance[i, best[i]]), alike))
-            values = zip(*rows, strict=True) if rows else [[]] * 5
+            texts_of, rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True), {}
+            named = [(row, doc_id, n) for row, (doc_id, text) in enumerate(texts_of) for n in named_licences(text or "", match)]
+            for (row, doc_id, n), chance in zip(named, model.probabilities([n.words for _, _, n in named]), strict=True):
+                own = chance[FAMILIES.index(n.family)]
+                if (probability := float(own / (own + chance[-1]))) >= least:
+                    rows.setdefault((row, n.line, n.licence), (doc_id, n.line, n.licence, probability, n.match))
+            values = zip(*rows.values(), strict=True) if rows else [[]] * 5
             yield pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], columns)
 
     return texts.mapInArrow(found, "doc_id long, paragraph int, licence string, probability double, match double")
