@@ -47,5 +47,21 @@ def test_notices_wrapped_over_lines(spark, data_root):
     assert licences_of(spark, data_root, texts) == [[(3, "gpl-3.0")], [(0, "mit")], [(1, "apache-2.0")], [(1, "all-rights-reserved")]]
 
 
+def test_licences_and_versions_are_told_apart(spark, data_root):
+    notices = {
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl-3.0",
+        "This work is licensed under the GNU General Public License, version 2.": "gpl-2.0",
+        "This file is released under the terms of version 2 of the GNU General Public License.": "gpl-2.0",
+        "Licensed under the GNU GPL.": "gpl",
+        "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0.": "mpl-2.0",
+        "SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
+        "Licensed under CC BY-SA 3.0.": "cc-by-sa-3.0",
+        "Released under the Harbour Lantern License.": "unknown",
+        "SPDX-License-Identifier: OFL-1.1": "unknown",
+    }
+    plain = ["He was released under a bridge where a dog lost its licence", "distributed under the License is distributed on an AS IS basis. See the License"]
+    assert licences_of(spark, data_root, [*notices, *plain]) == [*([(0, licence)] for licence in notices.values()), [], []]
+
+
 def test_no_documents(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,6 +19,14 @@ _LICENCE = "licen[sc]es?"
 #: By licence: the words that name it or open its text, names that notices use for it, and usual wordings beside ``FRAMES``.
 #: Words are lower-case and stand one space apart, without punctuation.
 LICENCES = {
+    "agpl": (
+        rf"(?:gnu )?affero (?:general public {_LICENCE}|gpl)|(?:gnu )?agpl",
+        ["gnu affero general public license", "gnu affero general public license version 3", "agpl 3 0"], [],
+    ),
+    "lgpl": (
+        rf"(?:gnu )?(?:lesser|library) (?:general public {_LICENCE}|gpl)|(?:gnu )?lgpl",
+        ["gnu lesser general public license", "gnu lesser general public license version 2 1", "gnu library general public license", "lgpl 3 0"], [],
+    ),
     "gpl": (
         rf"(?:gnu )?general public {_LICENCE}|(?:gnu )?gpl",
         ["gnu general public license", "gnu general public license version 3", "gnu general public license version 2", "gpl 3 0"],
@@ -28,24 +37,46 @@ LICENCES = {
         ["apache license version 2 0", "apache 2 0", "apache software license version 1 1"],
         ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"],
     ),
+    "mpl": (rf"mozilla public {_LICENCE}|mpl", ["mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"], [
+        "this source code form is subject to the terms of the mozilla public license v 2 0",
+    ]),
+    "epl": (rf"eclipse public {_LICENCE}|epl", ["eclipse public license version 2 0", "epl 2 0"], [
+        "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
+    ]),
     "mit": (
         rf"(?:mit|expat|x11) {_LICENCE}|(?<=identifier )mit|(?<=licensed under )mit|permission is hereby granted free of charge",
         ["mit license", "mit"],
         ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
     ),
+    "isc": (
+        rf"isc {_LICENCE}|(?<=identifier )isc|permission to use copy modify and (?:or )?distribute this software",
+        ["isc license", "isc"],
+        ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
+    ),
     "bsd": (
         rf"(?:bsd )?(?:[0-9]|two|three|four) clause bsd(?: {_LICENCE})?|bsd (?:[0-9]|two|three|four) clause(?: {_LICENCE})?|bsd {_LICENCE}|redistribution and use in source and binary forms",
         ["bsd 3 clause license", "bsd 2 clause license", "bsd license", "bsd 3 clause"],
         ["redistribution and use in source and binary forms with or without modification are permitted"],
     ),
+    "cc0": (r"cc0|creative commons (?:cc0|zero)", ["cc0 1 0", "creative commons zero"], []),
     "cc": (
         r"(?:cc by|creative commons attribution)(?: nc| non ?commercial)?(?: sa| nd| share ?alike| no ?deriv\w*)?",
         ["cc by nc 4 0", "cc by 4 0", "cc by sa 4 0", "creative commons attribution 4 0 international license",
          "creative commons attribution noncommercial 4 0 international license", "creative commons attribution sharealike 3 0 unported license"], [],
     ),
+    "unlicense": (r"unlicense|free and unencumbered software released into the public domain", ["unlicense"], [
+        "this is free and unencumbered software released into the public domain",
+    ]),
     "all-rights-reserved": (r"all rights (?:are )?reserved", [], ["all rights reserved", "copyright by the authors all rights reserved"]),
 }
-FAMILIES = list(LICENCES)
+#: A notice of some licence, known or not, with the licence's name.
+OTHER = re.compile(
+    r"\b(?:(?:licensed|released|distributed|published|available|provided|used) under|it under|(?:covered|governed) by|subject to) "
+    r"(?:the )?(?:terms (?:and conditions )?of )?(?:the |an? )?"
+    rf"(?P<name>(?!(?:{_LICENCE}|the|same|following|above) )(?:(?!(?:under|an?|its|his|her|their|our|this|that|is|are|was|where|which|see|with|on|at|in) )\w+ ){{1,8}}?{_LICENCE})\b"
+    r"|\blicense identifier (?P<id>\w+(?: [0-9]+)*)"
+)
+FAMILIES = [*LICENCES, "unknown"]
 FRAMES = [
     *(f"{verb} under {rest}{{}}" for verb in ("licensed", "released", "distributed", "published", "available", "provided", "used", "it")
       for rest in ("", "the ", "a ", "the terms of the ")),
@@ -53,7 +84,7 @@ FRAMES = [
 ]
 NAMED = re.compile("|".join(rf"(?P<{family.replace('-', '_')}>\b(?:{words}))(?![a-uw-z])" for family, (words, _, _) in LICENCES.items()))
 #: Licences that come in versions; the number may follow after a few words, or stand before the name.
-VERSIONED = {"gpl", "apache", "cc"}
+VERSIONED = {"agpl", "lgpl", "gpl", "apache", "mpl", "epl", "cc", "cc0"}
 _NUMBER = r"([0-9])(?: ([0-9]))?\b"
 AFTER = re.compile(rf" ?v?(?: ?){_NUMBER}|(?:(?! version | v ?[0-9]| licen[sc]e[sd] | \w*pl | apache | mit | bsd | or the ) \w+){{0,10}}? (?:version |v ?){_NUMBER}")
 BEFORE = re.compile(rf"(?:version |v){_NUMBER}(?: \w+)? of (?:the )?$")
@@ -128,7 +159,7 @@ def template_match(words: list[str], first: int, last: int, family: str) -> tupl
     The name is ``words[first:last]``.
     """
     name, found = " ".join(words[first:last]), []
-    for template in [frame.format(name) for frame in FRAMES if family != "all-rights-reserved"] + LICENCES[family][2]:
+    for template in [frame.format(name) for frame in FRAMES if family != "all-rights-reserved"] + LICENCES.get(family, ("", [], []))[2]:
         own = template.split()
         at = template.find(name) if name in template else NAMED.search(template).start()
         begin = first - template.count(" ", 0, at)
@@ -164,6 +195,9 @@ def named_licences(text: str, match: float) -> list[Notice]:
         return []
     joined = plain(text)
     places = [(*m.span(), m.lastgroup.replace("_", "-")) for m in NAMED.finditer(joined) if not POINTER.match(joined, m.end())]
+    begins, ends = [start for start, _, _ in places], [end for _, end, _ in places]
+    known = lambda start, end: (before := bisect_left(begins, end)) > 0 and ends[before - 1] > start
+    places += [(*m.span(m.lastgroup), "unknown") for m in OTHER.finditer(joined) if not known(*m.span())]
     if not places:
         return []
     words, starts, notices = joined.split(" "), [m.start() for m in WORD.finditer(text)], []
@@ -180,14 +214,14 @@ def named_licences(text: str, match: float) -> list[Notice]:
 def train(others: list[str], rounds: int = 150, copies: int = 150, seed: int = 0) -> LicenceModel:
     """Fit on ``copies`` varied templates of each family and on ``others``, words without a licence.
 
-    Varied templates lose some words and gain some from ``others`` around
+    Licences that are not in the table have made-up names. Varied templates lose some words and gain some from ``others`` around
     them. A fifth of all examples sets the temperature that makes the
     probabilities, that of no licence included, fit what was held back.
     """
     rng, examples, labels = np.random.default_rng(seed), list(others), [len(FAMILIES)] * len(others)
     spare = " ".join(others[:500]).split() or ["the"]
     for label, family in enumerate(FAMILIES):
-        _, names, texts = LICENCES[family]
+        _, names, texts = LICENCES.get(family, ("", [" ".join([*rng.choice(spare, 2), "license"]) for _ in range(copies)], []))
         templates = [frame.format(name) for name in names for frame in FRAMES] + texts * max(1, len(names))
         for number in rng.permutation(max(copies, len(templates)))[:copies]:
             words = [w for w in templates[number % len(templates)].split() if rng.random() > 0.08]
@@ -201,7 +235,10 @@ def train(others: list[str], rounds: int = 150, copies: int = 150, seed: int = 0
     scale, owner = 1 / np.sqrt(np.maximum(counts, 1)), np.repeat(np.arange(len(counts)), counts)
     share = 1 / np.maximum(target.sum(axis=0), 1)  # every class weighs the same
     for _ in range(rounds):
-        error = np.asfortranarray((target - softmax(model.raw(*fit))) * (target @ share * scale)[:, None])
+        missing = target - softmax(model.raw(*fit))
+        if (missing * target).sum(axis=1).mean() < 0.005:
+            break  # nearly all examples have their class
+        error = np.asfortranarray(missing * (target @ share * scale)[:, None])
         for column in range(y.shape[1]):
             model.weights[:, column] += 20 * np.bincount(fit[0], error[:, column].take(owner), FEATURES)
         model.weights *= 0.999
@@ -216,7 +253,8 @@ def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.
     A notice may run over several lines, with or without comment marks;
     ``paragraph`` is the line, counted from 0, on which the licence's name or
     the opening of its text begins. The words there decide which licence and
-    version it can be: one that states no version is reported without. The classifier must give the words
+    version it can be: one that states no version is reported without, and one
+    of a licence not in ``LICENCES`` as "unknown". The classifier must give the words
     around it at least probability ``least`` of being such a notice rather
     than none, and they must hold at least ``match`` of the word pairs of a usual
     wording. What no licence looks like is learned from the first words, as
