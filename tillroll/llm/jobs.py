@@ -1,7 +1,7 @@
 """The operators of this package applied to a folder of tables, each over the whole of its table.
 
 Every function takes the session and a folder that holds ``documents``,
-``embeddings``, ``labels`` and ``conversations`` as ``<name>.parquet``. The
+``embeddings``, ``benchmark``, ``labels`` and ``conversations`` as ``<name>.parquet``. The
 tokenizer file comes from the folder named by ``TOKENIZER_DIR``.
 """
 
@@ -12,15 +12,18 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.conversations import chat_texts
 from tillroll.llm.credentials import credential_report
+from tillroll.llm.forest import near_duplicates
 from tillroll.llm.inner_products import largest_inner_products
 from tillroll.llm.licences import licence_notices
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.neighbours import nearest_neighbours
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import quality_scores
+from tillroll.llm.ranked_search import ranked_documents
 from tillroll.llm.similar_texts import similar_documents
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokens import default_tokenizer
+from tillroll.llm.whitening import whitened_vectors
 from tillroll.session import new_run_dir
 
 
@@ -78,3 +81,19 @@ def training_chats(spark: SparkSession, folder: str) -> DataFrame:
 def document_credentials(spark: SparkSession, folder: str) -> DataFrame:
     """The credentials found in every document."""
     return credential_report(_read(spark, folder, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 documents that fit every benchmark item best."""
+    return ranked_documents(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), k=10)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents grouped by links of at least 85% equal three-word shingles, and which one of each group to keep."""
+    return near_duplicates(_read(spark, folder, "documents"), words=3, percent=85)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the first four principal components; a deviation beyond 64 bits is null."""
+    whitened = whitened_vectors(_read(spark, folder, "embeddings"), components=4, steps=256)
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
