@@ -21,7 +21,7 @@ ORDERS = 16
 DEPTHS = (3, 5, 8, 12)
 CROWDED = 64
 _FACTORS = np.random.default_rng(12).integers(0, 2**63, HASHES).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-SIGNED = "id long, n_shingles long, low long, high long, parity binary, prefixes array<long>"
+SIGNED = "id long, n_shingles long, low long, high long, parity binary, bits array<long>, prefixes array<long>"
 
 
 def min_hashes(sets: list[np.ndarray]) -> np.ndarray:
@@ -59,7 +59,9 @@ def signed_texts(texts: DataFrame, words: int) -> DataFrame:
             low, high = (np.array([f(s).sum(dtype=np.uint64) for s in sets], np.uint64) for f in (np.copy, lambda s: mixed(s + np.uint64(1))))
             lists = pa.ListArray.from_arrays(ends.astype(np.int32), pa.array(prefixes.ravel().view(np.int64)))
             columns = [batch["id"], pa.array([len(s) for s in sets], pa.int64()), pa.array(low.view(np.int64)), pa.array(high.view(np.int64))]
-            yield pa.record_batch([*columns, pa.array(parity, pa.binary()), lists], [column.split()[0] for column in SIGNED.split(", ")])
+            bits = pa.FixedSizeListArray.from_arrays(pa.array(np.frombuffer(b"".join(parity), np.int64)), PARITY_BITS // 64)
+            columns += [pa.array(parity, pa.binary()), bits.cast(pa.list_(pa.int64())), lists]
+            yield pa.record_batch(columns, [column.split()[0] for column in SIGNED.split(", ")])
 
     return texts.mapInArrow(signed, SIGNED)
 
@@ -85,6 +87,21 @@ def regions(signed: DataFrame) -> DataFrame:
     return done
 
 
+def plausible_pairs(rows: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of one region and different components whose parity bits allow a link.
+
+    Sets differ in at least as many shingles as their bits do. The bits are
+    part of the join's condition, so only plausible pairs leave it.
+    """
+    words = [F.get("bits", F.lit(i)).alias(f"bits_{i}") for i in range(PARITY_BITS // 64)]
+    rows = rows.select("region", "id", "component").join(signed.select("id", "n_shingles", *words), "id").checkpoint()
+    one, other = rows.alias("one"), rows.alias("other")
+    differ = sum(F.bit_count(F.col(f"one.bits_{i}").bitwiseXOR(F.col(f"other.bits_{i}"))) for i in range(len(words)))
+    alike = (100 + percent) * differ <= (100 - percent) * (F.col("one.n_shingles") + F.col("other.n_shingles"))
+    pairs = one.join(other, (F.col("one.region") == F.col("other.region")) & (F.col("one.component") < F.col("other.component")) & alike)
+    return pairs.select(F.least("one.id", "other.id").alias("a"), F.greatest("one.id", "other.id").alias("b")).distinct()
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents by links between similar texts: ``doc_id, n_shingles, component_id, kept``.
 
@@ -96,8 +113,9 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Equal sets are handled as one. The others are sorted by their MinHash
     signatures in 16 orders; those with the longest prefixes in common are
     candidates (see ``regions``), and every link is confirmed on the full sets.
-    In each region all documents are first compared with the one of smallest
-    id, then those that this leaves in different components with each other.
+    In each region all documents are first compared with one of them, another
+    one in every order, so that a group of near copies soon is one component;
+    then those that this leaves in different components with each other.
     Two sets that are 85% alike miss each other in every order with a
     probability of 3 in 10 million, or of 1 in 200 where all their regions are cut at depth 8.
 
@@ -114,17 +132,15 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     members = with_words.select("id", *same).join(first, same).select("id", "first").distinct().checkpoint()
     shared = regions(with_words.join(members.where("id = first").select("id"), "id", "left_semi"))
 
-    leads = shared.groupBy("region").agg(F.min("id").alias("a"))
-    stars = shared.join(leads, "region").where("a < id").select("a", F.col("id").alias("b")).distinct()
+    leads = shared.groupBy("region").agg(F.min_by("id", F.xxhash64("region", "id")).alias("lead"))
+    stars = shared.join(leads, "region").where("id != lead")
+    stars = stars.select(F.least("id", "lead").alias("a"), F.greatest("id", "lead").alias("b")).distinct()
     links = linked(stars, texts, signed, words, percent)
 
     grouped = shared.join(components(links), "id", "left").withColumn("component", F.coalesce("component", "id"))
     parts = grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    apart = grouped.join(parts.where("low < high").select("region"), "region", "left_semi").checkpoint()
-    others = apart.select("region", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    across = apart.join(others, "region").where("component < other_component")
-    across = across.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-    links = links.union(linked(across, texts, signed, words, percent))
+    apart = grouped.join(parts.where("low < high").select("region"), "region", "left_semi")
+    links = links.union(linked(plausible_pairs(apart, signed, percent), texts, signed, words, percent))
 
     named = members.join(components(links).withColumnRenamed("id", "first"), "first", "left")
     named = named.groupBy("id").agg(F.min(F.coalesce("component", "first")).alias("component"))
