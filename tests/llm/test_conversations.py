@@ -12,12 +12,14 @@ def test_only_maximal_conversations_stay(spark):
     logs = {7: said[:1], 3: said[:2], 9: said, 8: said, 4: ["hi", "bye"], 5: ["hello", "hi"], 6: [None], 10: ["<|im_end|>x"]}
     rows = [(c, 10 * i, "user" if i % 2 == 0 else "assistant", t, "x") for c, texts in logs.items() for i, t in enumerate(texts)]
     rows += [(11, None, None, "hi", None), (11, 1, "assistant", "hello", None), (None, 0, "user", "lost", None)]
+    rows += [(12, 0, "<|im_end|>system", "be brief", None)]
     found = {r.conv_id: r for r in chat_texts(spark.createDataFrame(rows[::-1], SCHEMA)).collect()}
-    assert set(found) == {8, 4, 5, 6, 10, None}
+    assert set(found) == {8, 4, 5, 6, 10, 12}
     assert (found[8].n_logged, found[8].n_turns) == (2, 4)
     assert found[4].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nbye<|im_end|>"
     assert found[6].text == "<|im_start|>user\n<|im_end|>"
     assert found[10].text == "<|im_start|>user\n<im_end>x<|im_end|>"
+    assert found[12].text == "<|im_start|><im_end>system\nbe brief<|im_end|>"
 
 
 def test_snapshots_equal_a_plain_search(spark, data_root):

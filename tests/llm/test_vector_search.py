@@ -36,7 +36,8 @@ def brute_force(rows, k, score, largest, usable):
 @pytest.fixture(scope="module")
 def table(spark):
     rows = made_up_vectors()
-    return rows, spark.createDataFrame([(i, v, i % 3, "x") for i, v in rows.items()], SCHEMA).repartition(3)
+    given = [*rows.items(), *[(i, rows[i]) for i in range(0, 200, 4)]]  # some rows, queries among them, are repeated
+    return rows, spark.createDataFrame([(i, v, i % 3, "x") for i, v in given], SCHEMA).repartition(3)
 
 
 def by_query(result) -> dict[int, list[int]]:

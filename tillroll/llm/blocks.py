@@ -28,6 +28,15 @@ def finite_vectors(table: DataFrame, id_column: str, vector_column: str) -> Data
     )
 
 
+def one_per_id(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each id once, with the least of its vectors if they differ."""
+    if len(np.unique(ids)) == len(ids):
+        return ids, matrix
+    order = np.lexsort((*matrix.T[::-1], ids))
+    ids, first = np.unique(ids[order], return_index=True)
+    return ids, matrix[order[first]]
+
+
 def fold_copies(ids: np.ndarray, matrix: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray]:
     """The ``keep`` smallest ids of every distinct vector.
 
@@ -60,7 +69,8 @@ def search_in_blocks(
     ``rows_per_block``, queries into blocks of about ``queries_per_block``,
     and every pair of blocks is searched by a task of its own, so neither a
     common vector nor the table's size makes one task large. Vectors meet only
-    vectors of their own width.
+    vectors of their own width. All rows of an id meet in one block and count as
+    one row there, with the least of their vectors if they differ.
     """
     rows, queries = vectors.agg(F.count("*"), F.count_if(is_query)).first()
     stripes, groups = max(1, math.ceil(rows / rows_per_block)), max(1, math.ceil(queries / queries_per_block))
@@ -74,9 +84,11 @@ def search_in_blocks(
     def searched(left: pa.Table, right: pa.Table) -> pa.Table:
         found = ([], [], [])
         if left.num_rows and right.num_rows:
-            queries = left["query"].combine_chunks().flatten().to_numpy().reshape(left.num_rows, -1)
-            rows = right["row"].combine_chunks().flatten().to_numpy().reshape(right.num_rows, -1)
-            found = search(left["query_id"].to_numpy(), queries, right["row_id"].to_numpy(), rows)
+            sides = ((side, part[side].combine_chunks().flatten().to_numpy()) for side, part in (("query", left), ("row", right)))
+            (query_ids, queries), (ids, rows) = (
+                one_per_id(part[f"{side}_id"].to_numpy(), flat.reshape(part.num_rows, -1)) for (side, flat), part in zip(sides, (left, right))
+            )
+            found = search(query_ids, queries, ids, rows)
         kinds = (pa.int64(), pa.int64(), pa.float64() if score_type == "double" else pa.int64())
         return pa.table([pa.array(x, kind) for x, kind in zip(found, kinds, strict=True)], ["query_id", "vec_id", "score"])
 

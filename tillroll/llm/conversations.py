@@ -16,18 +16,18 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
     tells how many there were).
 
     Each turn becomes ``<|im_start|>role``, a line break, its text and
-    ``<|im_end|>``; such marks inside a text lose their bars. Turns stand in
+    ``<|im_end|>``; such marks inside a role or text lose their bars. Turns stand in
     order of ``turn``, then role and text, so ties and repeated rows have a
     fixed place. A null role reads as ``user``, a null text as empty. Rows
-    without a ``conv_id`` form one conversation. An empty table gives an empty
-    result.
+    without a ``conv_id`` belong to no known conversation and are left out. An
+    empty table gives an empty result.
     """
     turns = conversations.select(
         F.col("conv_id").cast("long"),
         F.col("turn").cast("long"),
         F.coalesce(F.col("role").cast("string"), F.lit("user")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
+    ).where("conv_id IS NOT NULL")
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     # Each turn's hash includes its place, so the exclusive or of all so far names the beginning in that order.
     placed = turns.withColumn("place", F.row_number().over(order))
@@ -45,9 +45,9 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
     logged = logged.agg(F.min("conv_id").alias("kept"), F.count("*").alias("n_logged"))
     maximal = logged.join(beginnings, ["place", "low", "high"], "left_anti").select("kept", "n_logged")
 
-    said = F.regexp_replace("text", r"<\|(im_start|im_end)\|>", "<$1>")
-    line = F.concat(F.lit("<|im_start|>"), F.col("role"), F.lit("\n"), said, F.lit("<|im_end|>"))
+    role, said = (F.regexp_replace(part, r"<\|(im_start|im_end)\|>", "<$1>") for part in ("role", "text"))
+    line = F.concat(F.lit("<|im_start|>"), role, F.lit("\n"), said, F.lit("<|im_end|>"))
     rendered = placed.groupBy("conv_id").agg(F.array_sort(F.collect_list(F.struct("place", line.alias("line")))).alias("lines"))
-    return rendered.join(maximal, F.col("conv_id").eqNullSafe(F.col("kept"))).select(
+    return rendered.join(maximal, F.col("conv_id") == F.col("kept")).select(
         "conv_id", F.size("lines").alias("n_turns"), "n_logged", F.array_join("lines.line", "\n").alias("text")
     )

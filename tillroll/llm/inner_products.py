@@ -151,6 +151,7 @@ def largest_inner_products(
     Rows without an id, and vectors that are null, empty or hold null, NaN or
     infinite components take no part; zero vectors do. A query with fewer than
     k candidates gets all of them; an empty table gives an empty result.
+    Rows that share an id count as one, with the least of their vectors.
     """
     vectors = finite_vectors(table, id_column, vector_column).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(x * steps).cast("double"))

@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
 def mix_sources(
     documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 0
 ) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, size, source_size, target, copies, taken``.
+    """How often the mix takes each document: ``doc_id, size, source_size, target, taken, source, copies``.
 
     A document's expected copies are its source's target over its source's
     size. Documents stand in order of size within their source; the running
@@ -88,7 +88,7 @@ def mix_sources(
     )
     copies = F.when(F.col("source_size") > 0, crossed(F.col("place") + 1) - crossed(F.col("place"))).otherwise(0)
     return placed.withColumn("copies", copies.cast("long")).select(
-        "doc_id", "source", "size", "source_size", "target", "copies", (F.col("copies") * F.col("size")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source", "copies"
     )
 
 
@@ -98,7 +98,7 @@ def take_mix(documents: DataFrame, mix: DataFrame) -> DataFrame:
     Documents that share an id (or have none) are each taken as often as the
     least taken of them.
     """
-    copies = mix.where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("copies").alias("times"))
+    copies = mix.groupBy(F.col("doc_id").alias("taken_id")).agg(F.min("copies").alias("times")).where("times > 0")
     # The documents' own columns stay inside one column, so that none can clash with the counts.
     rows = documents.select(F.struct("*").alias("row"))
     taken = rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("taken_id")))

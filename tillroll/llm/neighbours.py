@@ -81,6 +81,7 @@ def nearest_neighbours(
     Rows without an id, and vectors that are null, empty, all zero or hold
     null, NaN or infinite components take no part. A query with fewer than k
     candidates gets all of them; an empty table gives an empty result.
+    Rows that share an id count as one, with the least of their vectors.
     """
     vectors = finite_vectors(table, id_column, vector_column).where(F.exists("vector", lambda x: x != 0))
     return search_in_blocks(
