@@ -57,6 +57,17 @@ def test_exported_datasets_round_trip(spark, data_root):
     assert heat.columns[0] == "region"
 
 
+def test_exported_datasets_replace_earlier_ones_by_name(spark, tmp_path):
+    schema = "sale_id long, category string, region string, product_id string, product_name string, total_amount double, quantity long, profit_margin double"
+    for sales in ([(1, "Home.Garden", "North", "p", "n", 5.0, 1, 1.0)], [(2, "Toys", "South", "p", "n", 7.0, 1, None)], [(3, None, None, "p", "n", 7.0, 1, None)]):
+        folder = tmp_path / str(sales[0][0])
+        spark.createDataFrame(sales, schema).write.parquet(f"{folder}/sale_rows.parquet")
+        keyed_tables.export_report_datasets(spark, str(folder))
+        shown = spark.table("default.total_sales_by_category").collect()
+        assert [(r.category, r.total_sales) for r in shown] == [(sales[0][1], sales[0][5])]
+    assert [tuple(r) for r in spark.table("default.heatmap_region_category").collect()] == [("South", 7.0)]
+
+
 def test_report_run_outputs_match_reference_sql(spark, data_root):
     from tillroll.plans.report_job import SalesSource, StoredTables, run_sales_report
     from tillroll.session import new_run_dir

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tillroll.session import new_run_dir
 from tillroll.operators import reports, summaries
 from tillroll.operators.ranking import number_rows, product_order, rank_products, top_products
 
@@ -86,6 +87,25 @@ def test_sales_matrix_drops_null_keys_and_fills_zero(sales):
     assert [tuple(r) for r in matrix.collect()] == [("North", 190.0, 0.0, 200.0), ("South", 200.0, 0.0, 0.0)]
 
 
+def test_sales_matrix_takes_any_label(spark):
+    labels = ["Home.Garden", "`quoted`", "a`b", "x, y; {z} (1)=\t", "región", "cell_0"]
+    long = spark.createDataFrame([("North", label, float(i + 1)) for i, label in enumerate(labels)] + [("South", "a`b", None)], "region string, category string, total_sales double")
+    path = new_run_dir(spark, "test-grid")
+    reports.sales_matrix(long).write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert stored.columns == ["region", *sorted(labels)]
+    north, south = sorted(stored.collect())
+    assert {label: north[label] for label in labels} == {label: i + 1.0 for i, label in enumerate(labels)}
+    assert list(south)[1:] == [0.0] * len(labels)
+
+
+def test_sales_matrix_refuses_too_many_labels(spark, monkeypatch):
+    monkeypatch.setattr(reports, "MOST_COLUMNS", 2)
+    long = spark.createDataFrame([("North", c, 1.0) for c in "abc"], "region string, category string, total_sales double")
+    with pytest.raises(ValueError, match="at most 2 columns"):
+        reports.sales_matrix(long)
+
+
 def test_sales_matrix_keeps_labels_that_differ_in_case(spark):
     long = spark.createDataFrame(
         [("N", "Books", 1.0), ("N", "BOOKS", 2.0), ("N", "", float("nan"))], "region string, category string, total_sales double"

@@ -35,6 +35,18 @@ def test_csv_strings_keep_text(spark, landed_csv):
     assert rows["003"].sale_region is None
 
 
+@pytest.mark.parametrize("scan", [scan_csv_strings, scan_csv_inferred])
+def test_columns_go_by_each_files_own_header(spark, tmp_path, scan):
+    folder = tmp_path / "two exports"
+    folder.mkdir()
+    (folder / "a.csv").write_text("sale_id,category,sale_region\n1,Books,North\n")
+    (folder / "b.csv").write_text("sale_region,sale_id,category\nSouth,2,Toys\n")
+    (folder / "c.csv").write_text("category,sale_id,item.name\nGames,x3,Kite\n")
+    (folder / "d.csv").write_text("")
+    rows = scan(spark, str(folder)).select("sale_id", "category", "sale_region", "`item.name`").collect()
+    assert sorted(map(tuple, rows)) == [("1", "Books", "North", None), ("2", "Toys", "South", None), ("x3", "Games", None, "Kite")]
+
+
 def test_csv_inferred_turns_ids_into_numbers(spark, landed_csv):
     df = scan_csv_inferred(spark, landed_csv)
     assert sorted(r.sale_id for r in df.collect()) == [1, 2, 3]

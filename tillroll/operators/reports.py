@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Labels that the region-by-category grid can have as columns.
+MOST_COLUMNS = 5000
+
 
 def _missing_last(value: str, descending: bool) -> list[Column]:
     """Order on a double measure with null and NaN after every number."""
@@ -70,9 +73,12 @@ def matrix_labels(long_sales: DataFrame, column: str = "category") -> list[str]:
     """The distinct non-null labels of ``column`` in code-point order.
 
     These become column names of the matrix, so they are part of its schema
-    and have to be known when the plan is built.
+    and have to be known when the plan is built. More than ``MOST_COLUMNS`` are
+    refused; the long form takes any number.
     """
-    rows = long_sales.where(F.col(column).isNotNull()).select(column).distinct().collect()
+    rows = long_sales.where(F.col(column).isNotNull()).select(column).distinct().limit(MOST_COLUMNS + 1).collect()
+    if len(rows) > MOST_COLUMNS:
+        raise ValueError(f"a grid has at most {MOST_COLUMNS} columns; use the long form for more labels")
     return sorted(str(r[0]) for r in rows)
 
 
@@ -110,8 +116,9 @@ def sales_matrix(long_sales: DataFrame, categories: Sequence[str] | None = None)
     else:
         cell = F.nanvl(F.col("total_sales").cast(T.DoubleType()), F.lit(0.0))
         grid = labelled.groupBy("region").pivot("category", labels).agg(F.sum(cell))
-        names = column_names(labels)
-        grid = grid.toDF("region", *names).na.fill(0.0, names)
+        places = [f"cell_{place}" for place in range(len(labels))]
+        cells = (F.coalesce(place, F.lit(0.0)).alias(name) for place, name in zip(places, column_names(labels), strict=True))
+        grid = grid.toDF("region", *places).select("region", *cells)
     # One row per region: the grid is as small as the region labels, so it is
     # sorted in a single partition rather than range-partitioned.
     return grid.coalesce(1).sortWithinPartitions(F.col("region").asc())

@@ -17,6 +17,7 @@ from tillroll.schema import TOP_PRODUCTS_KEYS
 from tillroll.session import WorkTables, new_run_dir
 from tillroll.sinks import keyed
 from tillroll.sinks.datasets import published_table, publish_datasets
+from tillroll.sinks.named import show_as
 
 SUMMARY_SNAPSHOT = "summary_snapshot"
 TOP_PRODUCTS_SNAPSHOT = "top_products_snapshot"
@@ -69,12 +70,21 @@ def stale_top_product_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.stale_items(stored, batch, TOP_PRODUCTS_KEYS).select("region", "product_id", "product_name", "rank")
 
 
-def export_report_datasets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the four chart datasets of the typed feed into a fresh folder; one row per dataset written."""
+def export_report_datasets(spark: SparkSession, tables_dir: str, names_in: str = "default") -> DataFrame:
+    """Publish the four chart datasets of the typed feed; one row per dataset written.
+
+    Each goes to a new folder and is then shown under its own name in the
+    catalog database ``names_in``, in place of an earlier one. A dataset
+    without rows is skipped and its name keeps showing the earlier one.
+    """
     output = new_run_dir(spark, "report_datasets")
     with WorkTables(spark) as work:
         summary = work.write(category_region_summary(spark, tables_dir), "export-summary")
-        return published_table(spark, publish_datasets(chart_datasets(summary), output))
+        published = publish_datasets(chart_datasets(summary), output)
+    for dataset in published:
+        if dataset.location:
+            show_as(spark, f"{names_in}.{dataset.dataset}", dataset.location)
+    return published_table(spark, published)
 
 
 def summary_changes_since_last_run(spark: SparkSession, tables_dir: str) -> DataFrame:

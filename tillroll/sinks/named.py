@@ -22,4 +22,4 @@ def shown_location(spark: SparkSession, name: str) -> str | None:
     """Where the table that ``name`` shows lies; None if nothing has been shown under it yet."""
     if not spark.catalog.tableExists(name):
         return None
-    return {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}[_LOCATION]
+    return {row.key: row.value for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}.get(_LOCATION)

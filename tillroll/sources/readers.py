@@ -8,9 +8,15 @@ when a report runs.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.session import hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +46,46 @@ def scan_catalog_table(spark: SparkSession, table: str, database: str | None = N
     return df
 
 
+def _header_line(spark: SparkSession, file: str) -> tuple[str, str | None]:
+    """The path of a text file given as URI, compressed or not, and its first line; None if it is empty."""
+    hadoop, java = spark.sparkContext._jvm.org.apache.hadoop, spark.sparkContext._jvm.java
+    filesystem, path = hadoop_path(spark, java.net.URI(file))
+    stream = filesystem.open(path)
+    try:
+        codec = hadoop.io.compress.CompressionCodecFactory(spark.sparkContext._jsc.hadoopConfiguration()).getCodec(path)
+        text = codec.createInputStream(stream) if codec else stream
+        return path.toString(), java.io.BufferedReader(java.io.InputStreamReader(text, "UTF-8")).readLine()
+    finally:
+        stream.close()
+
+
+def _read_by_header(spark: SparkSession, paths: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+    """Headed CSV with every value under its own file's header name.
+
+    Spark takes the column order of one file for all it reads together, so
+    files are read in groups of equal header lines, of which there are as many
+    as exports changed their layout. Only first lines are read for this. A
+    column that a file lacks is null there; one that groups infer to be of
+    different types is text.
+    """
+    together = spark.read.options(**options).csv(list(paths))
+    groups: dict[str, list[str]] = defaultdict(list)
+    with ThreadPoolExecutor(32) as pool:
+        for file, header in pool.map(lambda file: _header_line(spark, file), together.inputFiles()):
+            if header is not None:
+                groups[header].append(file)
+    if len(groups) < 2:
+        return together
+    parts = [spark.read.options(**options).csv(group) for _, group in sorted(groups.items())]
+    types = defaultdict(set)
+    for part in parts:
+        for name, kind in part.dtypes:
+            types[name].add(kind)
+    mixed = {name for name, kinds in types.items() if len(kinds) > 1}
+    as_text = lambda part: part.select(*(F.col(f"`{c}`").cast("string").alias(c) if c in mixed else F.col(f"`{c}`") for c in part.columns))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(as_text, parts))
+
+
 def scan_csv_strings(
     spark: SparkSession, paths: str | Sequence[str], sep: str = ",", keep_empty_strings: bool = True
 ) -> DataFrame:
@@ -48,23 +94,21 @@ def scan_csv_strings(
     Leading zeros, white space and accents are kept. An unquoted empty field
     reads as null and a quoted one (``""``) as an empty string, so an export
     that tells them apart keeps them apart; with ``keep_empty_strings`` off
-    both read as null. No inference pass runs over the data.
+    both read as null. Columns go by each file's own header, in whatever order
+    it has them. No inference pass runs over the data.
     """
     options = {**CSV_OPTIONS, "sep": sep, **(KEEP_EMPTY_STRINGS if keep_empty_strings else {})}
-    df = spark.read.options(**options).option("inferSchema", "false").csv(_paths(paths))
-    df.schema
-    return df
+    return _read_by_header(spark, _paths(paths), options)
 
 
 def scan_csv_inferred(spark: SparkSession, paths: str | Sequence[str], sep: str = ",") -> DataFrame:
     """Headed CSV with each column's type inferred from its values.
 
     Inference reads the data once more before the query, and it turns
-    identifiers such as ``007`` into numbers, so it is the last resort.
+    identifiers such as ``007`` into numbers, so it is the last resort. Columns
+    go by each file's own header.
     """
-    df = spark.read.options(**{**CSV_OPTIONS, "sep": sep}).option("inferSchema", "true").csv(_paths(paths))
-    df.schema
-    return df
+    return _read_by_header(spark, _paths(paths), {**CSV_OPTIONS, "sep": sep, "inferSchema": "true"})
 
 
 def scan_with_fallback(

@@ -45,14 +45,16 @@ def sales_file_stream(
     """A stream of the sales rows in files landing under ``source`` (a folder or glob).
 
     The schema is fixed up front, so no file is read to infer it and a file
-    with other columns cannot change the stream's shape.
+    with other columns cannot change the stream's shape. A CSV file whose
+    header has other columns, or the same in another order, stops the stream
+    with an error instead of filling the wrong columns.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(files_per_trigger))
     if file_format == "csv":
         options = {**CSV_OPTIONS, **(KEEP_EMPTY_STRINGS if keep_empty_strings else {})}
-        return reader.options(**options).csv(source)
+        return reader.options(**options, enforceSchema="false").csv(source)
     return reader.format(file_format).load(source)
 
 
