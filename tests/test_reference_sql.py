@@ -8,9 +8,9 @@ import pytest
 
 import tillroll.plans
 from tests.compare import assert_same_rows, duckdb_rows
-from tillroll.plans import feeds, keyed_tables, quality, typed_feed
+from tillroll.plans import feeds, history, keyed_tables, quality, typed_feed
 
-PLAN_MODULES = (typed_feed, feeds, keyed_tables, quality)
+PLAN_MODULES = (typed_feed, feeds, keyed_tables, quality, history)
 SQL_FILES = sorted(Path(tillroll.plans.__file__).parent.glob("*.sql"))
 
 
