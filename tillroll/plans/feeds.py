@@ -11,10 +11,12 @@ rankings rank single sales.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.parsing import text_to_double, text_to_whole_number
 from tillroll.operators import normalize as N
 from tillroll.operators import summaries, validation
+from tillroll.operators.ledger import sales_ledger
 from tillroll.operators.ranking import top_products
 from tillroll.session import new_run_dir
 from tillroll.sources.readers import read_table
@@ -139,3 +141,19 @@ def text_feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     conversions = {"sale_amount": text_to_double, "quantity_sold": text_to_whole_number, "profit": text_to_double}
     feed = read_table(spark, tables_dir, TEXT_FEED)
     return validation.set_unreadable_aside(feed, conversions, new_run_dir(spark, "text-feed")).drop("place")
+
+
+def clean_sales_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sale of the three feeds once, with repaired numbers and comparable labels and margins.
+
+    The ledger is written as a table; ``deliveries`` beside it tells how many
+    rows each feed delivered and how many sales were kept.
+    """
+    folder = new_run_dir(spark, "ledger")
+    feeds = [read_table(spark, tables_dir, name) for name in FEEDS]
+    sales_ledger(*feeds, names=FEEDS).write.parquet(f"{folder}/sales")
+    ledger = spark.read.parquet(f"{folder}/sales")
+    delivered = [feed.groupBy(F.lit(name).alias("feed")).agg(F.count("*").alias("rows_delivered")) for name, feed in zip(FEEDS, feeds, strict=True)]
+    kept = ledger.groupBy("feed").agg(F.count("*").alias("sales_kept"))
+    delivered[0].unionByName(delivered[1]).unionByName(delivered[2]).join(kept, "feed", "left").write.parquet(f"{folder}/deliveries")
+    return ledger
