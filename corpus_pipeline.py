@@ -6,7 +6,7 @@ the folder of tables, and is written as Parquet before the next one reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.credentials import without_credentials
@@ -23,21 +23,20 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return good_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``doc_id, text, source, row``: every document under a number of its own, its columns in ``row``.
+def numbered(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """These columns of every document, with a number of its own as ``doc_id``.
 
     The steps below tell documents apart by ``doc_id``; with these numbers they
     do so even where the documents' own ids are missing or shared.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.struct("*").alias("row"))
-    return rows.select("doc_id", "row.text", "row.source", "row")
+    return docs.select(F.monotonically_increasing_id().alias("doc_id"), *columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of every group linked by at least 80% equal five-word shingles."""
-    rows = numbered(docs)
-    copies = similar_documents(rows, words=5, percent=80).where("component_id < doc_id").select("doc_id")
-    return rows.join(copies, "doc_id", "left_anti").select("row.*")
+    groups = similar_documents(numbered(docs, "text"), words=5, percent=80)
+    copies = groups.where("component_id < doc_id").select("doc_id")
+    return numbered(docs, F.struct("*").alias("row")).join(copies, "doc_id", "left_anti").select("row.*")
 
 
 def remove_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +46,8 @@ def remove_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that sources take their share of the corpus."""
-    rows = numbered(docs)
-    return take_mix(rows, mix_sources(rows)).select("row.*")
+    mixed = mix_sources(numbered(docs, "text", "source"))
+    return take_mix(numbered(docs, F.struct("*").alias("row")), mixed).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
