@@ -6,13 +6,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 
 def portions(batches: Iterator[pa.RecordBatch], rows: int = 1000, size: int = 1 << 25) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows`` rows and ``size`` bytes of ``text``, but one row at least."""
     for batch in batches:
-        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        text = batch["text"]
+        wide = pa.types.is_large_string(text.type) or pa.types.is_large_binary(text.type)
+        places = np.frombuffer(text.buffers()[1] or b"", np.int64 if wide else np.int32)[text.offset : text.offset + len(text) + 1]
+        ends = places[1:].astype(np.int64) - places[:1]
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
