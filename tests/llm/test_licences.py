@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tillroll.llm.licences import licence_notices
+from tillroll.llm.licences import licence_notices, plain, worded_notices
 
 
 def test_notices_are_found_and_prose_is_left_alone(spark, data_root):
@@ -63,5 +63,26 @@ def test_licences_and_versions_are_told_apart(spark, data_root):
     assert licences_of(spark, data_root, [*notices, *plain]) == [*([(0, licence)] for licence in notices.values()), [], []]
 
 
+def test_headings_labels_and_choices_of_licences(spark, data_root):
+    texts = [
+        "SPDX-License-Identifier: Apache-2.0 OR MIT",
+        "MIT License\n\nCopyright (c) 2020 A. Person",
+        "Apache License\nVersion 2.0, January 2004",
+        "License: MIT",
+        "Er kam mit dem Zug und ging mit ihr. The General Public License was the topic of a long talk.",
+    ]
+    expected = [[(0, "apache-2.0"), (0, "mit")], [(0, "mit")], [(0, "apache-2.0")], [(0, "mit")], []]
+    assert licences_of(spark, data_root, texts) == expected
+
+
+def test_the_classifier_misses_no_worded_notice(spark, data_root):
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    long = "word " * 200_000 + "\nLicensed under the Apache License, Version 2.0.\n" + "other " * 5
+    documents = documents.union(spark.createDataFrame([(-1, long), (-2, long)], "doc_id long, text string"))
+    plainly = {(r.doc_id, n.line, n.licence) for r in documents.collect() for n in worded_notices(r.text or "", plain(r.text or ""), 0.6)}
+    found = {(r.doc_id, r.paragraph, r.licence) for r in licence_notices(documents).collect()}
+    assert found == plainly and (-1, 1, "apache-2.0") in found
+
+
 def test_no_documents(spark):
     assert licence_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0

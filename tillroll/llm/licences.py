@@ -1,4 +1,4 @@
-"""Finding licence notices: names of licences, confirmed by usual wordings and by a classifier trained on them."""
+"""Finding licence notices: a trained classifier names the family of every paragraph, usual wordings confirm it."""
 
 from __future__ import annotations
 
@@ -30,12 +30,15 @@ LICENCES = {
     "gpl": (
         rf"(?:gnu )?general public {_LICENCE}|(?:gnu )?gpl",
         ["gnu general public license", "gnu general public license version 3", "gnu general public license version 2", "gpl 3 0"],
-        ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"],
+        ["you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+         "gnu general public license version 3 29 june 2007 copyright c 2007 free software foundation",
+         "gnu general public license version 2 june 1991 copyright c 1989 1991 free software foundation"],
     ),
     "apache": (
         rf"apache (?:software )?{_LICENCE}|apache(?= v?[0-9])",
         ["apache license version 2 0", "apache 2 0", "apache software license version 1 1"],
-        ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license"],
+        ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
+         "apache license version 2 0 january 2004 http www apache org"],
     ),
     "mpl": (rf"mozilla public {_LICENCE}|mpl", ["mozilla public license version 2 0", "mozilla public license v 2 0", "mpl 2 0"], [
         "this source code form is subject to the terms of the mozilla public license v 2 0",
@@ -44,12 +47,12 @@ LICENCES = {
         "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0",
     ]),
     "mit": (
-        rf"(?:mit|expat|x11) {_LICENCE}|(?<=identifier )mit|(?<=licensed under )mit|permission is hereby granted free of charge",
+        rf"(?:mit|expat|x11) {_LICENCE}|(?:(?<=identifier )|(?<=licen[sc]e )|(?<=under )|(?<= or )|(?<= and ))mit|permission is hereby granted free of charge",
         ["mit license", "mit"],
         ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"],
     ),
     "isc": (
-        rf"isc {_LICENCE}|(?<=identifier )isc|permission to use copy modify and (?:or )?distribute this software",
+        rf"isc {_LICENCE}|(?:(?<=identifier )|(?<=licen[sc]e )|(?<=under )|(?<= or )|(?<= and ))isc|permission to use copy modify and (?:or )?distribute this software",
         ["isc license", "isc"],
         ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"],
     ),
@@ -81,6 +84,7 @@ FRAMES = [
     *(f"{verb} under {rest}{{}}" for verb in ("licensed", "released", "distributed", "published", "available", "provided", "used", "it")
       for rest in ("", "the ", "a ", "the terms of the ")),
     "covered by the {}", "governed by the {}", "subject to the {}", "subject to the terms of the {}", "spdx license identifier {}",
+    "license {}", "{} copyright",
 ]
 NAMED = re.compile("|".join(rf"(?P<{family.replace('-', '_')}>\b(?:{words}))(?![a-uw-z])" for family, (words, _, _) in LICENCES.items()))
 #: Licences that come in versions; the number may follow after a few words, or stand before the name.
@@ -88,12 +92,15 @@ VERSIONED = {"agpl", "lgpl", "gpl", "apache", "mpl", "epl", "cc", "cc0"}
 _NUMBER = r"([0-9])(?: ([0-9]))?\b"
 AFTER = re.compile(rf" ?v?(?: ?){_NUMBER}|(?:(?! version | v ?[0-9]| licen[sc]e[sd] | \w*pl | apache | mit | bsd | or the ) \w+){{0,10}}? (?:version |v ?){_NUMBER}")
 BEFORE = re.compile(rf"(?:version |v){_NUMBER}(?: \w+)? of (?:the )?$")
-#: No document without one of these holds a name or a notice.
-HINTS = ("licen", "gpl", "reserved", "redistribution", "permission", "apache", "commons", "bsd", "unencumbered")
-SHORT = re.compile(r"\b(?:cc|cc0|[em]plv?[0-9]*)\b")
+#: Between two licences that one notice names together, as in "apache 2 0 or mit".
+JOINED = re.compile(r" (?:license |version |v?[0-9]+ |only |or later )*(?:or|and) (?:the )?")
 #: After a name: the sentence only points to the text of a licence that a notice before it grants.
 POINTER = re.compile(" for more details| along with this")
 FEATURES = 1 << 15
+#: The classifier looks at paragraphs of so many words, one beginning every ``STEP`` words, however the lines are wrapped.
+PARAGRAPH, STEP = 16, 4
+#: A paragraph may name several families; each must be at least this likely beside the likeliest.
+RIVAL = 0.02
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -124,8 +131,23 @@ class LicenceModel:
                 sums[full, column] = np.add.reduceat(self.weights[:, column].take(found), bounds[full])
         return sums / np.sqrt(np.maximum(np.diff(bounds), 1))[:, None]
 
-    def probabilities(self, paragraphs: list[str]) -> np.ndarray:
-        return softmax(self.raw(*features(paragraphs)) / self.temperature)
+    def paragraphs(self, texts: list[str]) -> list[np.ndarray]:
+        """Each text's paragraphs in order, with the probability of every class."""
+        hashes, bounds = word_hashes(texts)
+        lengths = np.diff(bounds)
+        several = np.where(lengths > 0, 1 + -(-np.maximum(lengths - PARAGRAPH, 0) // STEP), 0)
+        last = np.cumsum(several)
+        starts = np.repeat(bounds[:-1], several) + STEP * (np.arange(several.sum()) - np.repeat(last - several, several))
+        ends = np.minimum(starts + PARAGRAPH, np.repeat(bounds[1:], several))
+        words = (hashes % np.uint64(FEATURES)).astype(np.int32)
+        both = (mixed(hashes[:-1] * np.uint64(3) + hashes[1:]) % np.uint64(FEATURES)).astype(np.int32)
+        sums = np.zeros((len(starts), self.weights.shape[1]))
+        for column, weights in enumerate(self.weights.T):
+            for found, stops in ((words, ends), (both, ends - 1)):
+                running = np.concatenate([np.zeros(1), np.cumsum(weights.take(found))])
+                sums[:, column] += running[stops] - running[starts]
+        chances = softmax(sums / np.sqrt(np.maximum(2 * (ends - starts) - 1, 1))[:, None] / self.temperature)
+        return np.split(chances, last[:-1])
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -135,12 +157,13 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Notice:
-    """A place that names a licence: its line, the licence, the words around it and how well they match a usual wording."""
+    """A place that names a licence: its line, the licence, the name's first word and the one after it, and how well a usual wording matches."""
 
     line: int
     family: str
     licence: str
-    words: str
+    first: int
+    last: int
     match: float
 
 
@@ -153,19 +176,21 @@ def pairs(words: list[str]) -> set[tuple[str, str]]:
     return set(zip(words, words[1:], strict=False))
 
 
-def template_match(words: list[str], first: int, last: int, family: str) -> tuple[float, int, int]:
-    """The largest share of a usual wording's word pairs found where it would stand around a name, and that place.
+def template_match(words: list[str], first: int, last: int, family: str) -> float:
+    """The largest share of a usual wording's word pairs found where it would stand around a name.
 
-    The name is ``words[first:last]``.
+    The name is ``words[first:last]``. Where a wording fits any licence, the name's own word pairs do not count.
     """
-    name, found = " ".join(words[first:last]), []
-    for template in [frame.format(name) for frame in FRAMES if family != "all-rights-reserved"] + LICENCES.get(family, ("", [], []))[2]:
+    name, inside, found = " ".join(words[first:last]), pairs(words[first:last]), []
+    frames = [(frame.format(name), inside) for frame in FRAMES if family != "all-rights-reserved"]
+    for template, known in frames + [(text, set()) for text in LICENCES.get(family, ("", [], []))[2]]:
         own = template.split()
         at = template.find(name) if name in template else NAMED.search(template).start()
         begin = first - template.count(" ", 0, at)
         low, high = max(0, begin - 3), begin + len(own) + 3 + len(own) // 4
-        found.append((len(pairs(words[low:high]) & pairs(own)) / len(pairs(own)), low, high))
-    return max(found, key=lambda x: (x[0], x[1] - x[2]))
+        asked = pairs(own) - known
+        found.append(len(pairs(words[low:high]) & asked) / len(asked))
+    return max(found)
 
 
 def exact_licence(family: str, text: str, start: int, end: int) -> str:
@@ -188,45 +213,81 @@ def exact_licence(family: str, text: str, start: int, end: int) -> str:
     return f"{family}-{digits[0]}.{digits[1] if len(digits) > 1 else 0}" if digits else family
 
 
-def named_licences(text: str, match: float) -> list[Notice]:
-    """Every place in a text that names a licence in a usual wording, however its lines are wrapped."""
-    low = text.lower()
-    if not (any(hint in low for hint in HINTS) or SHORT.search(low)):
-        return []
-    joined = plain(text)
-    places = [(*m.span(), m.lastgroup.replace("_", "-")) for m in NAMED.finditer(joined) if not POINTER.match(joined, m.end())]
+def surroundings(joined: str, chosen: np.ndarray) -> list[tuple[int, int]]:
+    """Where the chosen paragraphs of a plain text, with as many words again on either side, begin and end."""
+    starts, spans = np.cumsum([0, *(len(word) + 1 for word in joined.split(" "))]).tolist(), []
+    for first in (chosen * STEP).tolist():
+        low, high = starts[max(0, first - PARAGRAPH)], starts[min(len(starts) - 1, first + 2 * PARAGRAPH)] - 1
+        if spans and low <= spans[-1][1]:
+            low = spans.pop()[0]
+        spans.append((low, high))
+    return spans
+
+
+def worded_notices(text: str, joined: str, match: float, spans: list[tuple[int, int]] | None = None) -> list[Notice]:
+    """Every place in a text, or in these ``spans`` of it, that names a licence in a usual wording.
+
+    ``joined`` is the text made ``plain``, which the spans refer to.
+    """
+    every = lambda pattern: (m for span in spans or [(0, len(joined))] for m in pattern.finditer(joined, *span))
+    places = [(*m.span(), m.lastgroup.replace("_", "-")) for m in every(NAMED) if not POINTER.match(joined, m.end())]
     begins, ends = [start for start, _, _ in places], [end for _, end, _ in places]
     known = lambda start, end: (before := bisect_left(begins, end)) > 0 and ends[before - 1] > start
-    places += [(*m.span(m.lastgroup), "unknown") for m in OTHER.finditer(joined) if not known(*m.span())]
+    places += [(*m.span(m.lastgroup), "unknown") for m in every(OTHER) if not known(*m.span())]
     if not places:
         return []
     words, starts, notices = joined.split(" "), [m.start() for m in WORD.finditer(text)], []
-    first = line = at = seen = 0
+    first = line = at = seen = before = 0
+    alike = 0.0
     for start, end, family in sorted(places):
         first, at = first + joined.count(" ", at, start), start
         line, seen = line + text.count("\n", seen, starts[first]), starts[first]
-        alike, low, high = template_match(words, first, first + joined.count(" ", start, end) + 1, family)
+        last = first + joined.count(" ", start, end) + 1
+        if not (alike >= match and JOINED.fullmatch(joined, before, start)):  # else the wording of the licence before holds for both
+            alike = template_match(words, first, last, family)
+        before = end
         if alike >= match:
-            notices.append(Notice(line, family, exact_licence(family, joined, start, end), " ".join(words[low:high]), alike))
+            notices.append(Notice(line, family, exact_licence(family, joined, start, end), first, last, alike))
     return notices
 
 
-def train(others: list[str], rounds: int = 150, copies: int = 150, seed: int = 0) -> LicenceModel:
+def probability(chances: np.ndarray, notice: Notice) -> float:
+    """That of the notice's family rather than no licence, in the paragraph around its name where it is highest.
+
+    It is 0 where the classifier finds other families far likelier.
+    """
+    around = chances[max(0, -(-(notice.last - PARAGRAPH) // STEP)) : notice.first // STEP + 1]
+    around = around if len(around) else chances[-1:]
+    own = around[:, FAMILIES.index(notice.family)]
+    return float((own / (own + around[:, -1]) * (own >= RIVAL * around[:, :-1].max(axis=1))).max())
+
+
+#: Names of all licences in the table.
+KNOWN = [name for _, names, _ in LICENCES.values() for name in names]
+
+
+def train(others: list[str], rounds: int = 50, copies: int = 150, seed: int = 0) -> LicenceModel:
     """Fit on ``copies`` varied templates of each family and on ``others``, words without a licence.
 
-    Licences that are not in the table have made-up names. Varied templates lose some words and gain some from ``others`` around
-    them. A fifth of all examples sets the temperature that makes the
-    probabilities, that of no licence included, fit what was held back.
+    Licences that are not in the table have made-up names. Some templates name
+    a second licence besides. Varied templates lose some words and gain some
+    from ``others`` around them. A fifth of all examples sets the temperature
+    that makes the probabilities, that of no licence included, fit what was
+    held back.
     """
     rng, examples, labels = np.random.default_rng(seed), list(others), [len(FAMILIES)] * len(others)
     spare = " ".join(others[:500]).split() or ["the"]
     for label, family in enumerate(FAMILIES):
-        _, names, texts = LICENCES.get(family, ("", [" ".join([*rng.choice(spare, 2), "license"]) for _ in range(copies)], []))
+        _, names, texts = LICENCES.get(family, ("", [f"{a} {b} license" for a, b in rng.choice(spare, (copies, 2))], []))
+        texts = texts if family in LICENCES else [f"spdx license identifier {a} {b} {c}" for a in spare[:20] for b, c in [rng.integers(0, 5, 2)]]
         templates = [frame.format(name) for name in names for frame in FRAMES] + texts * max(1, len(names))
+        templates += [frame.format(f"{a} or {b}") for name in names for frame in FRAMES for a, b in [rng.permutation([name, rng.choice(KNOWN)])]]
         for number in rng.permutation(max(copies, len(templates)))[:copies]:
             words = [w for w in templates[number % len(templates)].split() if rng.random() > 0.08]
-            around = [" ".join(rng.choice(spare, rng.integers(0, 6))) for _ in range(2)]
-            examples.append(f"{around[0]} {' '.join(words)} {around[1]}")
+            at = rng.integers(0, max(1, len(words) - PARAGRAPH + 1))
+            words = words[at : at + PARAGRAPH]
+            before, after = np.diff([0, *np.sort(rng.integers(0, PARAGRAPH - len(words) + 1, 2))])
+            examples.append(" ".join([*rng.choice(spare, before), *words, *rng.choice(spare, after)]))
             labels.append(label)
     y, held = np.eye(len(FAMILIES) + 1)[labels], rng.random(len(labels)) < 0.2
     fit, check = (features([e for e, h in zip(examples, held, strict=True) if h == part]) for part in (False, True))
@@ -250,16 +311,16 @@ def train(others: list[str], rounds: int = 150, copies: int = 150, seed: int = 0
 def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.5, match: float = 0.6) -> DataFrame:
     """Every licence notice: ``doc_id, paragraph, licence, probability, match``.
 
-    A notice may run over several lines, with or without comment marks;
-    ``paragraph`` is the line, counted from 0, on which the licence's name or
-    the opening of its text begins. The words there decide which licence and
-    version it can be: one that states no version is reported without, and one
-    of a licence not in ``LICENCES`` as "unknown". The classifier must give the words
-    around it at least probability ``least`` of being such a notice rather
-    than none, and they must hold at least ``match`` of the word pairs of a usual
-    wording. What no licence looks like is learned from the first words, as
-    many as a notice has, of at most ``sample`` lines of the documents, chosen
-    by hash, that resemble no notice.
+    The classifier reads every text in overlapping paragraphs of ``PARAGRAPH``
+    words, without comment marks and however the lines are wrapped, and names
+    the licence families that are there with at least probability ``least``
+    rather than no licence. A usual wording then has to confirm each of them:
+    at least ``match`` of its word pairs must stand around the licence's name.
+    ``paragraph`` is the line, counted from 0, on which that name or the opening
+    of the licence's text begins. The words there also tell the version; a
+    notice that states none is reported without, and one of a licence not in
+    ``LICENCES`` as "unknown". What no licence looks like is learned from at most
+    ``sample`` lines of the documents, chosen by hash, that resemble no notice.
 
     Null, empty and blank texts have no notices; repeated rows and rows
     without an id are reported like any other. An empty table gives an empty
@@ -274,18 +335,22 @@ def licence_notices(documents: DataFrame, sample: int = 5_000, least: float = 0.
         order.alias("order"), F.element_at(F.split("text", "\n"), -1).substr(1, 2000).alias("line")
     )
     others = [row.line for row in lines.orderBy("order", "line").limit(sample).collect()]
-    model = train([" ".join(plain(line).split()[:40]) for line in others if line.strip() and not named_licences(line, match / 2)])
+    others = [plain(line) for line in others if not worded_notices(line, plain(line), match / 2)]
+    model = train([" ".join(part) for line in others for at in (0, PARAGRAPH) if (part := line.split()[at : at + PARAGRAPH])])
     columns = ["doc_id", "paragraph", "licence", "probability", "match"]
     kinds = (pa.int64(), pa.int32(), pa.string(), pa.float64(), pa.float64())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches, 500):
-            texts_of, rows = zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True), {}
-            named = [(row, doc_id, n) for row, (doc_id, text) in enumerate(texts_of) for n in named_licences(text or "", match)]
-            for (row, doc_id, n), chance in zip(named, model.probabilities([n.words for _, _, n in named]), strict=True):
-                own = chance[FAMILIES.index(n.family)]
-                if (probability := float(own / (own + chance[-1]))) >= least:
-                    rows.setdefault((row, n.line, n.licence), (doc_id, n.line, n.licence, probability, n.match))
+        for batch in portions(batches, 500, 1 << 22):
+            ids, texts_of, rows = batch["doc_id"].to_pylist(), [text or "" for text in batch["text"].to_pylist()], {}
+            joined = [plain(text) for text in texts_of]
+            for row, chances in enumerate(model.paragraphs(joined)):
+                likely = np.flatnonzero((chances[:, :-1] >= least * (chances[:, :-1] + chances[:, -1:])).any(axis=1))
+                if not len(likely):
+                    continue
+                for n in worded_notices(texts_of[row], joined[row], match, surroundings(joined[row], likely)):
+                    if (chance := probability(chances, n)) >= least:
+                        rows.setdefault((row, n.line, n.licence), (ids[row], n.line, n.licence, chance, n.match))
             values = zip(*rows.values(), strict=True) if rows else [[]] * 5
             yield pa.record_batch([pa.array(v, k) for v, k in zip(values, kinds, strict=True)], columns)
 
