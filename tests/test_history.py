@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime
 from itertools import combinations
 
@@ -11,6 +12,7 @@ import pytest
 
 from tests.compare import duckdb_rows
 from tillroll.operators import history
+from tillroll.operators import names as name_search
 from tillroll.operators.names import suggested_names
 from tillroll.plans import history as reports
 
@@ -86,3 +88,37 @@ def test_names_of_few_letters_and_moved_parts(spark):
         ("abd", "abc"): 1, ("té 750 ml", None): None, ("te 250ml", "té 250 ml"): 2, ("b", "a"): 1, ("b", ""): 1,
         ("cafe solo grandes", "café solo grande"): 2, ("solo café grande", None): None, ("xyz" * 899 + "xy", "xyz" * 900): 1, ("12", None): None,
     }
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_suggestions_equal_a_comparison_of_all_names(spark):
+    # Invented names of few letters, so that parts repeat and move.
+    rng = random.Random(5)
+    known, sold = ({"".join(rng.choices("abé1", (6, 6, 2, 1), k=rng.randrange(12))) for _ in range(150)} for _ in range(2))
+    expected = set()
+    for name in sold - known:
+        near = {k: _edits(name, k) for k in known if k.count("1") == name.count("1")}
+        fewest = min(near.values(), default=3)
+        expected |= {(name, k, n) for k, n in near.items() if n == fewest <= 2} or {(name, None, None)}
+    frames = (spark.createDataFrame([(n,) for n in names], f"{c} string") for names, c in ((sold, "item_name"), (known, "product_name")))
+    assert {tuple(r)[:3] for r in suggested_names(*frames).collect()} == expected
+
+
+def test_long_names_are_paired_without_their_texts(spark, monkeypatch):
+    # Invented names that share a description of thousands of characters.
+    described = " — producto de uso diario, materiales resistentes" * 60
+    known = spark.createDataFrame([(f"taza {c * 5}{described}",) for c in "abcdef"], "product_name string")
+    sold = spark.createDataFrame([(f"taza {c * 4}x{described}",) for c in "abcdef"] * 50, "item_name string")
+    paired, candidates = [], name_search.candidates
+    monkeypatch.setattr(name_search, "candidates", lambda *args: paired.append(candidates(*args)) or paired[-1])
+    found = suggested_names(sold, known).collect()
+    assert {(r.item_name[5:9], r.suggested_name[5:9], r.edits, r.row_count) for r in found} == {(c * 4, c * 4, 1, 50) for c in "abcdef"}
+    assert dict(paired[0].dtypes) == {"item_id": "bigint", "name_id": "bigint"}
