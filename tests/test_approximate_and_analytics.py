@@ -161,6 +161,23 @@ def test_anomalies_in_small_unlabelled_and_uniform_groups(spark):
     assert {r.sale_id for r in flagged.collect()} == {1_000, 2_000, 3_000, 3_001}
 
 
+def test_lines_of_one_product_are_scored_in_many_tasks(spark):
+    # Invented lines of one product in one region and category; every tenth has an amount far from the others.
+    schema = "sale_id long, category string, region string, product_id string, total_amount double, quantity long, profit_margin double"
+    rows = [(i, "Books", "North", "SKU-1", 10.0 if i % 10 else 1e4 + i, 1, 30.0) for i in range(2_000)]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "8"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        flagged = analytics.anomalous_sales(spark.createDataFrame(rows, schema), threshold=1.0)
+        tasks = [r.n for r in flagged.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(tasks) == 200 and len(tasks) == 8 and max(tasks) < 60
+
+
 def test_forecast_keeps_groups_that_stopped_selling(spark):
     rows = [("Old", "North", datetime(2023, 1, 5), 100.0), ("Ended", "North", datetime(2025, 1, 5), 100.0)]
     rows += [("Books", "North", datetime(2025, m, 5), 10.0) for m in range(1, 13)]

@@ -10,8 +10,9 @@
   region: distance from the group median in units of a spread estimated
   from the interquartile range. Group statistics come from one pass of
   mergeable quantile sketches, so a product with a tenth of all rows is
-  summarised in every task before the shuffle, and they are joined back to
-  the lines by key once.
+  summarised in every task before the shuffle. Those of the largest groups
+  are then sent to every task, and only lines of other groups are brought
+  together by key.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ WIDE_RANGE_TO_SIGMA = 3.29
 PROFILE_SLOTS = 16
 # Least spread of a group of sales lines, as a share of its median.
 LEAST_SPREAD = 0.05
+# So many of the largest groups of sales lines are sent to every task.
+LARGEST_GROUPS = 1000
 
 
 def _profile_label(col: str) -> F.Column:
@@ -193,6 +196,23 @@ def sales_forecast(sales: DataFrame, history_months: int = 12) -> DataFrame:
     )
 
 
+def _with_quantiles(lines: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """``lines`` with ``__q``, where it is null, taken from the group of ``stats`` with the same ``keys``.
+
+    The largest groups go to every task, so their lines needn't be brought
+    together. In the join with the other groups, lines that have their
+    quantiles carry a hash in place of the first key, which spreads them evenly.
+    """
+    own = stats.select(*[F.col(k).alias(f"__of_{k}") for k in keys], F.col("__q").alias("__own"), "__lines")
+    largest = F.broadcast(own.orderBy(F.desc("__lines")).limit(LARGEST_GROUPS))
+    columns = [c for c in lines.columns if c != "__q"]
+    spread = F.when(F.col("__q").isNull(), F.col(keys[0])).otherwise(F.xxhash64(*columns).cast(T.StringType()))
+    for groups, first in ((largest, F.col(keys[0])), (own, spread)):
+        same = [key.eqNullSafe(F.col(f"__of_{k}")) for k, key in zip(keys, [first, *map(F.col, keys[1:])], strict=True)]
+        lines = lines.join(groups, same, "left").select(*columns, F.coalesce("__q", "__own").alias("__q"))
+    return lines
+
+
 def anomalous_sales(sales: DataFrame, threshold: float = 3.5, min_lines: int = 8) -> DataFrame:
     """Sales lines whose amount, units or margin sit far from what is usual for their product and region.
 
@@ -219,15 +239,13 @@ def anomalous_sales(sales: DataFrame, threshold: float = 3.5, min_lines: int = 8
     stats = sales.groupingSets(groups, "product_id", "region", "category").agg(
         F.count(F.lit(1)).alias("__lines"), quantiles.alias("__q"), F.grouping_id().alias("__grouping")
     ).checkpoint()
-    scored = sales
-    for place, (keys, grouping) in enumerate(zip(groups, (1, 3, 6), strict=True)):
-        own = stats.where(F.col("__grouping") == grouping)
-        if "product_id" in keys:
-            own = own.where((F.col("__lines") >= min_lines) & F.col("product_id").isNotNull())
-        own = own.select(*[F.col(k).alias(f"__{place}_{k}") for k in keys], F.col("__q").alias(f"__q{place}"))
-        same = [F.col(k).eqNullSafe(F.col(f"__{place}_{k}")) for k in keys]
-        scored = scored.join(own, same, "left")
-    scored = scored.withColumn("__q", F.coalesce("__q0", "__q1", "__q2"))
+    enough = (F.col("__lines") >= min_lines) & F.col("product_id").isNotNull()
+    products = stats.where((F.col("__grouping") == 3) & enough).select("product_id", F.col("__q").alias("__wider"))
+    in_region = stats.where(F.col("__grouping") == 1).drop("category").join(products, "product_id", "left")
+    in_region = in_region.withColumn("__q", F.when(enough, F.col("__q")).otherwise(F.col("__wider"))).where("__q IS NOT NULL")
+    scored = sales.withColumn("__q", F.lit(None).cast(stats.schema["__q"].dataType))
+    scored = _with_quantiles(scored, in_region, ["product_id", "region"])
+    scored = _with_quantiles(scored, stats.where(F.col("__grouping") == 6), ["category"])
     columns = {}
     for m in measures:
         q = F.col("__q")[m]
